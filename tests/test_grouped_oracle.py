@@ -1,0 +1,48 @@
+"""The grouped-dataset jobs agree with their reference SQL on the small and the odd tables."""
+
+import pytest
+
+from gemfin import jobs
+from gemfin.operators.measures import TASK_MEASURES_CTE
+from gemfin.operators.taxonomy import TASK_GROUP_TOTALS_CTE
+from gemfin.plans import grouped
+from gemfin.sources.ledger import CURRENT_LEDGER_CTE, CURRENT_LEDGER_SQL
+from tests.oracle import assert_same_rows, duckdb_frame
+
+TASK_MEASURES_SQL = (
+    "WITH " + CURRENT_LEDGER_CTE + "," + TASK_MEASURES_CTE
+    + """SELECT Jaar, Document, Gemeenten, TaakveldBalanspost, CAST(Baten AS DOUBLE) Baten,
+       CAST(Lasten AS DOUBLE) Lasten, CAST(Baten - Lasten AS DOUBLE) Saldo FROM task_measures"""
+)
+TASK_GROUP_TOTALS_SQL = (
+    "WITH " + CURRENT_LEDGER_CTE + "," + TASK_MEASURES_CTE + "," + TASK_GROUP_TOTALS_CTE
+    + """SELECT Jaar, Document, Gemeenten, Taakveld, CAST(Baten AS DOUBLE) Baten,
+       CAST(Lasten AS DOUBLE) Lasten, CAST(Baten - Lasten AS DOUBLE) Saldo FROM group_totals"""
+)
+
+CASES = {
+    "task_measures": (jobs.task_measures, TASK_MEASURES_SQL),
+    "task_group_totals": (jobs.task_group_totals, TASK_GROUP_TOTALS_SQL),
+    "grouped_dataset": (jobs.grouped_dataset, grouped.GROUPED_DATASET_SQL),
+    "grouped_dataset_sequential": (jobs.grouped_dataset_sequential, grouped.GROUPED_DATASET_SEQUENTIAL_SQL),
+    "grouped_dataset_first_release": (
+        jobs.grouped_dataset_first_release,
+        grouped.GROUPED_DATASET_FIRST_RELEASE_SQL,
+    ),
+    "grouped_dataset_no_population": (
+        jobs.grouped_dataset_no_population,
+        grouped.GROUPED_DATASET_NO_POPULATION_SQL,
+    ),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_matches_reference_sql(spark, request, name, folder):
+    path = request.getfixturevalue(folder)
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, path), duckdb_frame(path, sql))
+
+
+def test_current_ledger_matches_reference_sql(spark, tiny):
+    assert_same_rows(jobs.ingest_ledger_extracts(spark, tiny), duckdb_frame(tiny, CURRENT_LEDGER_SQL))
