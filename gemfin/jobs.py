@@ -8,14 +8,22 @@ shared work folder (``spark.checkpoint.dir``) and return what was stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from gemfin.functions import is_balance_sheet
+from gemfin.operators.enrich import attach_snapshot, snapshot_gaps
+from gemfin.operators.labels import EXACT, PREFIX, label_usage, prefix_overlaps
 from gemfin.operators.measures import finish_measures, task_measures_exact
+from gemfin.operators.rollup import DETAIL_LEVELS, parallel_rollups
 from gemfin.operators.restatement import SEQUENTIAL
 from gemfin.operators.taxonomy import group_totals_exact
+from gemfin.plans import detail as detail_plan
 from gemfin.plans import grouped as grouped_plan
+from gemfin.plans.detail import DETAIL_COLUMNS
 from gemfin.session import apply_settings, work_path
 from gemfin.sources import ledger as ledger_source
+from gemfin.sources.classes import STATIC_COLUMNS, YEARLY_COLUMNS, static_classes, write_dimension, yearly_classes
+from gemfin.sources.csv import write_csv
 from gemfin.sources.tables import LedgerTables
 
 TASK_KEY = ["Jaar", "Document", "Gemeenten", "TaakveldBalanspost"]
@@ -103,3 +111,129 @@ def grouped_dataset_no_population(spark: SparkSession, folder: str) -> DataFrame
     classes = t.municipality_classes
     return _grouped(spark, folder, classes=classes.drop(*[c for c in classes.columns if c == "Inwoners"]))
 
+
+
+# --- detail dataset -----------------------------------------------------------------------
+
+
+def _snapshots(t: LedgerTables) -> DataFrame:
+    return yearly_classes(t.yearly_classes)
+
+
+def ingest_yearly_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed yearly class snapshots, stored partitioned by Jaar."""
+    t = _tables(spark, folder)
+    out = work_path(spark, "yearly_classes")
+    write_dimension(_snapshots(t), out, ["Jaar"])
+    stored = spark.read.parquet(out)
+    return stored.select(F.col("Jaar").cast("int"), *YEARLY_COLUMNS[1:])
+
+
+def ingest_static_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The static classes as a dimension of one row per name, stored as a table."""
+    t = _tables(spark, folder)
+    out = work_path(spark, "static_classes")
+    write_dimension(static_classes(t.municipality_classes), out)
+    return spark.read.parquet(out).select(*STATIC_COLUMNS)
+
+
+def detail_year_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-label measures for every extract the detail dataset reads."""
+    t = _tables(spark, folder)
+    return detail_plan.detail_year_document(t.iv3_lines, t.document_types)
+
+
+def _detail_exact(spark: SparkSession, folder: str, match: str = PREFIX) -> DataFrame:
+    t = _tables(spark, folder)
+    return detail_plan.detail_rows_exact(t.iv3_lines, t.document_types, _snapshots(t), match)
+
+
+def detail_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The detail comparison dataset, stored partitioned by Jaar, recent years also as CSV."""
+    out = work_path(spark, "detail_dataset")
+    detail_plan.write_detail_dataset(_detail_exact(spark, folder), out, out + "_recent_csv")
+    return detail_plan.read_detail_table(spark, out)
+
+
+def detail_recent_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The recent years of the detail dataset written as CSV and read back."""
+    out = work_path(spark, "detail_recent_csv")
+    write_csv(detail_plan.recent_rows_as_text(_detail_exact(spark, folder)).select(*DETAIL_COLUMNS), out)
+    return detail_plan.read_recent_csv(spark, out)
+
+
+def detail_exact_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The detail dataset with every label summing only its own tasks."""
+    return _detail_exact(spark, folder, EXACT).withColumn("Waarde", F.col("Waarde").cast("double"))
+
+
+def task_label_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-label measures (a label absorbing longer ones) for every file, no availability limit."""
+    t = _tables(spark, folder)
+    labels = detail_plan.detail_labels_exact(t.iv3_lines, t.document_types, limit_to_available=False)
+    return finish_measures(labels).select("Jaar", "Document", "Gemeenten", "Taakveld", "Baten", "Lasten", "Saldo")
+
+
+def distinct_task_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The task labels of each extract with how many municipalities and rows use them."""
+    t = _tables(spark, folder)
+    usage = label_usage(_current(t, ["k_2ePlaatsing_2"]))
+    return usage.select(
+        "Jaar",
+        "Document",
+        "TaakveldBalanspost",
+        F.col("n_municipalities").cast("bigint"),
+        F.col("n_rows").cast("bigint"),
+        is_balance_sheet().alias("balance_sheet"),
+    )
+
+
+def label_prefix_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of one extract that are prefixes of other labels there (double counted in detail)."""
+    t = _tables(spark, folder)
+    ledger = _current(t, ["k_2ePlaatsing_2"]).where(~is_balance_sheet())
+    usage = label_usage(ledger).withColumnRenamed("n_municipalities", "n")
+    return prefix_overlaps(usage).select(
+        "Jaar", "Document", "short_label", "long_label",
+        F.col("n_short").cast("bigint"), F.col("n_long").cast("bigint"),
+    )
+
+
+def _snapshot_measures(t: LedgerTables) -> DataFrame:
+    snaps = _snapshots(t)
+    measures = detail_plan.checked_snapshot_years(_task_measures_exact(t), snaps)
+    return attach_snapshot(measures, snaps)
+
+
+def snapshot_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-task measures with the class snapshot of their year; names not in it drop."""
+    t = _tables(spark, folder)
+    return finish_measures(_snapshot_measures(t)).select(
+        *TASK_KEY, "Baten", "Lasten", "Saldo", "Provincie", "Gemeentegrootte", "Stedelijkheid", "Inwonertal"
+    )
+
+
+def four_level_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-task totals for the country, provinces, size classes and urbanisation classes."""
+    t = _tables(spark, folder)
+    rolled = parallel_rollups(
+        _snapshot_measures(t),
+        ["Jaar", "Document", "TaakveldBalanspost"],
+        DETAIL_LEVELS,
+        ["Baten", "Lasten"],
+        population="Inwonertal",
+    )
+    return finish_measures(rolled).select(
+        "level", "Gemeenten", "Jaar", "Document", "TaakveldBalanspost", "Baten", "Lasten", "Saldo", "Inwonertal"
+    )
+
+
+def snapshot_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipality-files the detail dataset drops because the name is missing from the snapshot."""
+    t = _tables(spark, folder)
+    measures = detail_plan.detail_measures_exact(t.iv3_lines, t.document_types)
+    gaps = snapshot_gaps(measures, _snapshots(t))
+    return gaps.groupBy("Jaar", "Document", "Gemeenten").agg(
+        F.count_distinct("TaakveldBalanspost").cast("bigint").alias("n_tasks"),
+        F.sum("Lasten").cast("double").alias("lasten"),
+    )

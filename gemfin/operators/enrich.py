@@ -29,12 +29,13 @@ def attach_population(facts: DataFrame, populations: DataFrame) -> DataFrame:
 
 def attach_snapshot(facts: DataFrame, snapshots: DataFrame, year: str = "Jaar") -> DataFrame:
     """Inner join with the class snapshot of the fact's year (2026 uses 2025); unmatched names drop."""
-    snap = snapshots.withColumnRenamed("Jaar", "_snapshot_year")
+    snap = snapshots.withColumnsRenamed({"Jaar": "_snapshot_year", "Gemeenten": "_snapshot_name"})
     return facts.join(
         snap,
-        (facts["Gemeenten"] == snap["Gemeenten"]) & (snapshot_year(facts[year]) == snap["_snapshot_year"]),
+        (F.col("Gemeenten") == F.col("_snapshot_name"))
+        & (snapshot_year(F.col(year)) == F.col("_snapshot_year")),
         "inner",
-    ).drop(snap["Gemeenten"]).drop("_snapshot_year")
+    ).drop("_snapshot_year", "_snapshot_name")
 
 
 def snapshot_gaps(facts: DataFrame, snapshots: DataFrame, year: str = "Jaar") -> DataFrame:

@@ -78,3 +78,17 @@ task_measures AS (
 
 
 TASK_MEASURES_CTE = task_measures_cte()
+
+
+def _task_measures_sql() -> str:
+    from gemfin.sources.ledger import CURRENT_LEDGER_CTE
+
+    return (
+        "WITH " + CURRENT_LEDGER_CTE + "," + TASK_MEASURES_CTE
+        + """SELECT Jaar, Document, Gemeenten, TaakveldBalanspost, CAST(Baten AS DOUBLE) AS Baten,
+       CAST(Lasten AS DOUBLE) AS Lasten, CAST(Baten - Lasten AS DOUBLE) AS Saldo FROM task_measures"""
+    )
+
+
+# Reference SQL (DuckDB): income, expense and balance per municipality, task and file.
+TASK_MEASURES_SQL = _task_measures_sql()

@@ -69,3 +69,18 @@ group_totals AS (
   GROUP BY m.Jaar, m.Document, m.Gemeenten, lg.group_name
 )
 """
+
+
+def _task_group_totals_sql() -> str:
+    from gemfin.operators.measures import TASK_MEASURES_CTE
+    from gemfin.sources.ledger import CURRENT_LEDGER_CTE
+
+    return (
+        "WITH " + CURRENT_LEDGER_CTE + "," + TASK_MEASURES_CTE + "," + TASK_GROUP_TOTALS_CTE
+        + """SELECT Jaar, Document, Gemeenten, Taakveld, CAST(Baten AS DOUBLE) AS Baten,
+       CAST(Lasten AS DOUBLE) AS Lasten, CAST(Baten - Lasten AS DOUBLE) AS Saldo FROM group_totals"""
+    )
+
+
+# Reference SQL (DuckDB): unrestated income, expense and balance per municipality, group and file.
+TASK_GROUP_TOTALS_SQL = _task_group_totals_sql()

@@ -1,0 +1,22 @@
+"""The detail-dataset jobs agree with their reference SQL on the small and the odd tables."""
+
+import pytest
+
+from gemfin import jobs
+from gemfin.plans import detail
+from tests.oracle import assert_same_rows, duckdb_frame
+
+CASES = {
+    "detail_dataset": (jobs.detail_dataset, detail.DETAIL_DATASET_SQL),
+    "detail_exact_labels": (jobs.detail_exact_labels, detail.DETAIL_EXACT_LABELS_SQL),
+    "detail_year_document": (jobs.detail_year_document, detail.DETAIL_YEAR_DOCUMENT_SQL),
+    "detail_recent_csv": (jobs.detail_recent_csv, detail.DETAIL_RECENT_CSV_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_matches_reference_sql(spark, request, name, folder):
+    path = request.getfixturevalue(folder)
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, path), duckdb_frame(path, sql))

@@ -3,23 +3,12 @@
 import pytest
 
 from gemfin import jobs
-from gemfin.operators.measures import TASK_MEASURES_CTE
-from gemfin.operators.taxonomy import TASK_GROUP_TOTALS_CTE
+from gemfin.operators.measures import TASK_MEASURES_SQL
+from gemfin.operators.taxonomy import TASK_GROUP_TOTALS_SQL
 from gemfin.plans import grouped
-from gemfin.sources.ledger import CURRENT_LEDGER_CTE, CURRENT_LEDGER_SQL
+from gemfin.sources.ledger import CURRENT_LEDGER_SQL
 from tests.oracle import assert_same_rows, duckdb_frame
 
-TASK_MEASURES_SQL = (
-    "WITH " + CURRENT_LEDGER_CTE + "," + TASK_MEASURES_CTE
-    + """SELECT Jaar, Document, Gemeenten, TaakveldBalanspost, CAST(Baten AS DOUBLE) Baten,
-       CAST(Lasten AS DOUBLE) Lasten, CAST(Baten - Lasten AS DOUBLE) Saldo FROM task_measures"""
-)
-TASK_GROUP_TOTALS_SQL = (
-    "WITH " + CURRENT_LEDGER_CTE + "," + TASK_MEASURES_CTE + "," + TASK_GROUP_TOTALS_CTE
-    + """SELECT Jaar, Document, Gemeenten, Taakveld, CAST(Baten AS DOUBLE) Baten,
-       CAST(Lasten AS DOUBLE) Lasten, CAST(Baten - Lasten AS DOUBLE) Saldo FROM group_totals"""
-)
-
 CASES = {
     "task_measures": (jobs.task_measures, TASK_MEASURES_SQL),
     "task_group_totals": (jobs.task_group_totals, TASK_GROUP_TOTALS_SQL),
