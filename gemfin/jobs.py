@@ -8,13 +8,37 @@ shared work folder (``spark.checkpoint.dir``) and return what was stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-
-from gemfin.functions import is_balance_sheet
-from gemfin.operators.enrich import attach_snapshot, snapshot_gaps
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+
+from gemfin.functions import conditional_sum, exact_sum, is_balance_sheet, safe_ratio
+from gemfin.operators import compare, coverage, quality
+from gemfin.operators.enrich import (
+    PER_INHABITANT,
+    TOTAL,
+    attach_population,
+    attach_snapshot,
+    snapshot_gaps,
+    with_bases,
+)
 from gemfin.operators.labels import EXACT, PREFIX, label_usage, prefix_overlaps
-from gemfin.operators.measures import finish_measures, task_measures_exact
-from gemfin.operators.rollup import DETAIL_LEVELS, parallel_rollups
+from gemfin.operators.measures import finish_measures, task_measures_exact, unpivot_measures, with_balance
+from gemfin.operators.multiplier import gross_up_multipliers
+from gemfin.operators.names import candidate_names
+from gemfin.operators.restatement import (
+    APPORTION,
+    contributions,
+    restate,
+    sequential_shortfall,
+)
+from gemfin.operators.rollup import (
+    DETAIL_LEVELS,
+    GROUPED_LEVELS,
+    basis_summary,
+    parallel_rollups,
+    rollup_per_inhabitant,
+)
+from gemfin.operators.rollup import peer_group_means as rollup_means
+from gemfin.operators.taxonomy import label_groups
 from gemfin.operators.restatement import SEQUENTIAL
 from gemfin.operators.taxonomy import group_totals_exact
 from gemfin.plans import detail as detail_plan
@@ -22,7 +46,15 @@ from gemfin.plans import grouped as grouped_plan
 from gemfin.plans.detail import DETAIL_COLUMNS
 from gemfin.session import apply_settings, work_path
 from gemfin.sources import ledger as ledger_source
-from gemfin.sources.classes import STATIC_COLUMNS, YEARLY_COLUMNS, static_classes, write_dimension, yearly_classes
+from gemfin.sources.classes import (
+    STATIC_COLUMNS,
+    YEARLY_COLUMNS,
+    known_populations,
+    static_classes,
+    write_dimension,
+    yearly_classes,
+)
+from gemfin.sources.rules import ordered_edges
 from gemfin.sources.csv import write_csv
 from gemfin.sources.tables import LedgerTables
 
@@ -237,3 +269,363 @@ def snapshot_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("TaakveldBalanspost").cast("bigint").alias("n_tasks"),
         F.sum("Lasten").cast("double").alias("lasten"),
     )
+
+
+# --- restatement --------------------------------------------------------------------------
+
+RESTATED_COLUMNS = [*TASK_KEY, "Baten", "Lasten", "Saldo"]
+
+
+def _restated_tasks(t: LedgerTables, mode: str) -> DataFrame:
+    measures = _task_measures_exact(t)
+    return restate(measures, t.boundary_changes, ["Jaar", "Document", "TaakveldBalanspost"], ["Baten", "Lasten"], mode)
+
+
+def validate_boundary_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The crosswalk's edges in application order; fails on a crosswalk restatement cannot apply."""
+    t = _tables(spark, folder)
+    return ordered_edges(t.boundary_changes)
+
+
+def restatement_apportion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-task measures restated onto later boundaries, weighted amounts moving to targets."""
+    t = _tables(spark, folder)
+    return finish_measures(_restated_tasks(t, APPORTION)).select(*RESTATED_COLUMNS)
+
+
+def restatement_sequential(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-task measures restated with rules applied one by one, losses included."""
+    t = _tables(spark, folder)
+    return finish_measures(_restated_tasks(t, SEQUENTIAL)).select(*RESTATED_COLUMNS)
+
+
+def restatement_conservation(spark: SparkSession, folder: str) -> DataFrame:
+    """Income and expense per file and task before restatement and under both modes."""
+    t = _tables(spark, folder)
+    key = ["Jaar", "Document", "TaakveldBalanspost"]
+    tagged = (
+        _task_measures_exact(t).select(*key, "Baten", "Lasten", F.lit("before").alias("_v"))
+        .unionByName(_restated_tasks(t, APPORTION).select(*key, "Baten", "Lasten", F.lit("apportion").alias("_v")))
+        .unionByName(_restated_tasks(t, SEQUENTIAL).select(*key, "Baten", "Lasten", F.lit("sequential").alias("_v")))
+    )
+    aggs = []
+    for measure in ("baten", "lasten"):
+        for version in ("before", "apportion", "sequential"):
+            src = "Baten" if measure == "baten" else "Lasten"
+            aggs.append(
+                conditional_sum(src, F.col("_v") == version).cast("double").alias(f"{measure}_{version}")
+            )
+    return tagged.groupBy(*key).agg(*aggs)
+
+
+def restatement_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each merged or split municipality moves to each target per file and task."""
+    t = _tables(spark, folder)
+    moved = contributions(_task_measures_exact(t), t.boundary_changes, ["Baten", "Lasten"])
+    return moved.select(
+        "Jaar",
+        "Document",
+        "TaakveldBalanspost",
+        F.col("_rule_no").alias("rule_no"),
+        F.col("_edge_no").alias("edge_no"),
+        F.col("_source").alias("source"),
+        F.col("_target").alias("target"),
+        F.col("_weight").alias("weight"),
+        F.col("_moved_Baten").cast("double").alias("baten"),
+        F.col("_moved_Lasten").cast("double").alias("lasten"),
+    )
+
+
+def sequential_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Amounts the one-by-one restatement drops compared with the intended one."""
+    t = _tables(spark, folder)
+    measures = _task_measures_exact(t)
+    key = ["Jaar", "Document", "TaakveldBalanspost"]
+    weights = sequential_shortfall(measures, t.boundary_changes, key)
+    lost = (F.col("active_weight") - F.col("effective_weight"))
+    return (
+        measures.join(weights, [*key, "Gemeenten"])
+        .where(F.col("active_weight") > F.col("effective_weight"))
+        .select(
+            *TASK_KEY,
+            "active_weight",
+            "effective_weight",
+            (lost * F.col("Baten")).cast("double").alias("lost_baten"),
+            (lost * F.col("Lasten")).cast("double").alias("lost_lasten"),
+        )
+    )
+
+
+def split_weight_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sources split over several targets or moved with weights below one."""
+    t = _tables(spark, folder)
+    return quality.split_weight_totals(t.boundary_changes)
+
+
+# --- grouped analyses ---------------------------------------------------------------------
+
+
+def _entities(t: LedgerTables, **kwargs) -> DataFrame:
+    return grouped_plan.enriched_entities(
+        t.iv3_lines, t.document_types, t.task_groups, t.boundary_changes, t.municipality_classes, **kwargs
+    )
+
+
+def static_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Restated task-group rows with static classes and population; unmatched names kept."""
+    t = _tables(spark, folder)
+    return grouped_plan.static_enrichment_rows(_entities(t))
+
+
+def population_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Restated task-group rows with the known population of their name."""
+    t = _tables(spark, folder)
+    rows = grouped_plan.grouped_rows_for_years(t.iv3_lines, t.document_types, t.task_groups, t.boundary_changes)
+    return attach_population(rows, known_populations(t.municipality_classes))
+
+
+def per_capita_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Restated municipality rows as totals and, where population is known, per inhabitant."""
+    t = _tables(spark, folder)
+    return _per_capita_rows(t).select(
+        "Gemeenten", "Jaar", "Stand", "Taakveld", "Document", "Categorie", "Waarde"
+    )
+
+
+def _per_capita_rows(t: LedgerTables) -> DataFrame:
+    rows = grouped_plan.static_enrichment_rows(_entities(t))
+    return with_bases(rows, "Waarde", "Inwoners")
+
+
+def _rollup_rows(t: LedgerTables) -> DataFrame:
+    rolled = grouped_plan.grouped_rollups_exact(_entities(t))
+    return unpivot_measures(
+        with_balance(rolled), ["level", "Gemeenten", "Jaar", "Document", "Taakveld", "Inwoners"]
+    ).withColumn("Jaar", F.col("Jaar").cast("string"))
+
+
+def national_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Restated task-group measures summed over all municipalities."""
+    t = _tables(spark, folder)
+    return _rollup_rows(t).where(F.col("level") == "country").select(
+        "Jaar", "Document", "Taakveld", "Categorie", F.col("Waarde").cast("double").alias("Waarde"), "Inwoners"
+    )
+
+
+def peer_group_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Restated task-group measures summed per province and per size class."""
+    t = _tables(spark, folder)
+    return _rollup_rows(t).where(F.col("level") != "country").select(
+        "level",
+        F.col("Gemeenten").alias("peer"),
+        "Jaar",
+        "Document",
+        "Taakveld",
+        "Categorie",
+        F.col("Waarde").cast("double").alias("Waarde"),
+        "Inwoners",
+    )
+
+
+def per_capita_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-inhabitant values of the country, provinces and size classes as ratios of sums."""
+    t = _tables(spark, folder)
+    return _rollup_rows(t).select(
+        "level",
+        "Gemeenten",
+        "Jaar",
+        "Document",
+        "Taakveld",
+        "Categorie",
+        rollup_per_inhabitant("Waarde", "Inwoners").alias("Waarde"),
+    )
+
+
+def peer_group_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Unweighted peer-group means of per-inhabitant rows, the fallback without population."""
+    t = _tables(spark, folder)
+    rows = _per_capita_rows(t).select(
+        "Gemeenten", "Jaar", "Stand", "Taakveld", "Document", "Categorie", "Waarde", "Provincie", "Grootteklasse"
+    )
+    levels = {k: v for k, v in GROUPED_LEVELS.items() if v}
+    means = rollup_means(rows, ["Jaar", "Stand", "Document", "Taakveld", "Categorie"], levels)
+    return means.select("level", "peer", "Jaar", "Stand", "Document", "Taakveld", "Categorie", "Waarde")
+
+
+def basis_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the per-capita rows hold only totals or also per-inhabitant values."""
+    t = _tables(spark, folder)
+    return basis_summary(_per_capita_rows(t))
+
+
+def unmatched_class_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Restated names without a static class row, with a likely intended spelling."""
+    t = _tables(spark, folder)
+    rows = grouped_plan.static_enrichment_rows(_entities(t)).where(F.col("Grootteklasse").isNull())
+    per_name = rows.groupBy("Gemeenten").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.min(F.col("Jaar").cast("int")).alias("first_year"),
+        F.max(F.col("Jaar").cast("int")).alias("last_year"),
+    )
+    candidates = candidate_names(per_name, t.municipality_classes.select("Gemeenten"))
+    return per_name.join(candidates, "Gemeenten", "left").select(
+        "Gemeenten", "n_rows", "first_year", "last_year", "candidate"
+    )
+
+
+def _grouped_stored_or_computed(spark: SparkSession, folder: str) -> DataFrame:
+    return _grouped(spark, folder)
+
+
+def budget_vs_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Grouped budget figures beside annual-account figures, with difference and ratio."""
+    rows = _grouped_stored_or_computed(spark, folder)
+    return compare.budget_vs_accounts(rows, ["level", "Gemeenten", "Jaar", "Stand", "Taakveld", "Categorie"])
+
+
+def budget_vs_accounts_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Detailed budget figures per task label beside annual-account figures."""
+    rows = _detail_exact(spark, folder).withColumn("Waarde", F.col("Waarde").cast("double"))
+    return compare.budget_vs_accounts(rows, ["level", "Gemeenten", "Jaar", "Taakveld", "Categorie"])
+
+
+def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Every grouped figure with the previous year's value on the same boundaries."""
+    rows = _grouped_stored_or_computed(spark, folder)
+    return compare.year_over_year(rows, ["level", "Gemeenten", "Stand", "Taakveld", "Document", "Categorie"])
+
+
+def peer_deviation_per_capita(spark: SparkSession, folder: str) -> DataFrame:
+    """Each municipality's per-inhabitant figures against its province and size class."""
+    t = _tables(spark, folder)
+    rows = _grouped(spark, folder).where(F.col("Stand") == PER_INHABITANT)
+    key = ["Jaar", "Document", "Taakveld", "Categorie"]
+    own = rows.where(F.col("level") == grouped_plan.ENTITY).join(
+        static_classes(t.municipality_classes).select("Gemeenten", "Provincie", "Grootteklasse"), "Gemeenten", "left"
+    )
+    province = rows.where(F.col("level") == "province").select(
+        *key, F.col("Gemeenten").alias("Provincie"), F.col("Waarde").alias("province_value")
+    )
+    size = rows.where(F.col("level") == "size_class").select(
+        *key, F.col("Gemeenten").alias("Grootteklasse"), F.col("Waarde").alias("size_value")
+    )
+    joined = own.join(province, [*key, "Provincie"], "left").join(size, [*key, "Grootteklasse"], "left")
+    return joined.select(
+        "Gemeenten", "Jaar", "Taakveld", "Document", "Categorie", "Waarde", "Provincie", "Grootteklasse",
+        "province_value", "size_value",
+        (F.col("Waarde") - F.col("province_value")).alias("province_gap"),
+        (F.col("Waarde") - F.col("size_value")).alias("size_gap"),
+    )
+
+
+def group_share_of_expense(spark: SparkSession, folder: str) -> DataFrame:
+    """Each task group's share of total expense per entity, year and document."""
+    rows = _grouped_stored_or_computed(spark, folder).where(
+        (F.col("Stand") == TOTAL) & (F.col("Categorie") == "Lasten")
+    )
+    shared = compare.share_of_total(rows, ["level", "Gemeenten", "Jaar", "Document"], total="total_lasten")
+    return shared.select("level", "Gemeenten", "Jaar", "Document", "Taakveld", "Waarde", "total_lasten", "share")
+
+
+def category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Nationwide task-group amounts per economic category, with shares of the group's expense."""
+    t = _tables(spark, folder)
+    ledger = _current(t, ["k_2ePlaatsing_2"]).where(~is_balance_sheet())
+    mapping = label_groups(ledger, t.task_groups)
+    per_cat = (
+        ledger.join(mapping, "TaakveldBalanspost")
+        .groupBy("Jaar", "Document", F.col("group_name").alias("Taakveld"), "Categorie")
+        .agg(
+            exact_sum("k_2ePlaatsing_2").alias("_amount"),
+            F.count_distinct("Gemeenten").cast("bigint").alias("n_municipalities"),
+        )
+    )
+    expense = F.col("Categorie").startswith("L")
+    group_lasten = F.sum(F.when(expense, F.col("_amount"))).over(
+        Window.partitionBy("Jaar", "Document", "Taakveld")
+    )
+    return per_cat.select(
+        "Jaar",
+        "Document",
+        "Taakveld",
+        "Categorie",
+        F.col("_amount").cast("double").alias("amount"),
+        "n_municipalities",
+        F.when(expense, safe_ratio(F.col("_amount"), group_lasten)).alias("share_of_lasten"),
+    )
+
+
+def gross_up_multiplier(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and municipality, the gross-up factor with names matched by prefix."""
+    t = _tables(spark, folder)
+    return gross_up_multipliers(_current(t, ["k_2ePlaatsing_2"]), match="prefix")
+
+
+def gross_up_multiplier_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and municipality, the gross-up factor counting only rows of exactly that name."""
+    t = _tables(spark, folder)
+    return gross_up_multipliers(_current(t, ["k_2ePlaatsing_2"]), match="exact")
+
+
+def unmapped_task_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-balance-sheet tasks in no task group, which drop out of the grouped dataset."""
+    t = _tables(spark, folder)
+    measures = _task_measures_exact(t)
+    unmapped = measures.join(label_groups(measures, t.task_groups), "TaakveldBalanspost", "left_anti")
+    return unmapped.groupBy("TaakveldBalanspost").agg(
+        F.count_distinct("Jaar", "Document").cast("bigint").alias("n_files"),
+        F.count_distinct("Gemeenten").cast("bigint").alias("n_municipalities"),
+        F.sum("Baten").cast("double").alias("baten"),
+        F.sum("Lasten").cast("double").alias("lasten"),
+    )
+
+
+# --- ledger checks ------------------------------------------------------------------------
+
+
+def ledger_file_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each extract of the current ledger summarised for reconciliation."""
+    t = _tables(spark, folder)
+    return quality.ledger_file_totals(_current(t, ["k_2ePlaatsing_2"]))
+
+
+def release_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where first- and second-release amounts differ, per municipality and file."""
+    t = _tables(spark, folder)
+    return quality.release_differences(_current(t))
+
+
+def delivery_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries that landed with repeated rows or conflicting keys."""
+    t = _tables(spark, folder)
+    return quality.delivery_duplicates(t.iv3_lines)
+
+
+def delivery_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The deliveries of each municipality-file and which one is current."""
+    t = _tables(spark, folder)
+    return quality.delivery_history(t.iv3_lines)
+
+
+def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Line-by-line changes of each redelivery against the delivery it replaced."""
+    t = _tables(spark, folder)
+    return quality.redelivery_changes(t.iv3_lines)
+
+
+def class_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Names occurring more than once in the static classes or in one yearly snapshot."""
+    t = _tables(spark, folder)
+    return quality.class_duplicates(t.municipality_classes, t.yearly_classes)
+
+
+def population_parse_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot rows whose population text is missing or not plain digits."""
+    t = _tables(spark, folder)
+    return quality.population_parse_issues(t.yearly_classes)
+
+
+def extract_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which municipality-files are present in the current ledger, against the snapshots."""
+    t = _tables(spark, folder)
+    return coverage.extract_coverage(_current(t, ["k_2ePlaatsing_2"]), _snapshots(t), t.document_types)

@@ -290,3 +290,23 @@ GROUPED_DATASET_SQL = grouped_dataset_sql()
 GROUPED_DATASET_SEQUENTIAL_SQL = grouped_dataset_sql(mode="sequential")
 GROUPED_DATASET_FIRST_RELEASE_SQL = grouped_dataset_sql(amount="k_1ePlaatsing_1")
 GROUPED_DATASET_NO_POPULATION_SQL = grouped_dataset_sql(with_population=False)
+
+
+def grouped_rows_for_years(
+    lines: DataFrame,
+    document_types: DataFrame,
+    task_groups: DataFrame,
+    boundary_changes: DataFrame,
+    years: tuple[int, int] = GROUPED_YEARS,
+) -> DataFrame:
+    """Restated task-group rows (one per measure) of both documents for the dataset's years."""
+    restated = restated_groups_exact(lines, document_types, task_groups, boundary_changes, years=years)
+    rows = unpivot_measures(with_balance(restated), ["Gemeenten", "Jaar", "Taakveld", "Document"])
+    return rows.select(
+        "Gemeenten",
+        F.col("Jaar").cast("string").alias("Jaar"),
+        "Taakveld",
+        "Document",
+        "Categorie",
+        F.col("Waarde").cast("double").alias("Waarde"),
+    )
