@@ -48,3 +48,26 @@ def gross_up_multipliers(ledger: DataFrame, amount: str = "k_2ePlaatsing_2", mat
     multiplier = F.when(~undefined, F.lit(1.0) / (F.lit(1.0) - part / total))
     return joined.select(*FILE_KEY, "Gemeenten", part.alias("part"), total.alias("total"), multiplier.alias("multiplier"))
 
+
+
+def gross_up_sql(match: str = PREFIX) -> str:
+    """Reference SQL (DuckDB): gross-up multipliers per file and name, names compared pairwise."""
+    from gemfin.sources.ledger import CURRENT_LEDGER_CTE
+    from gemfin.sql_parts import with_ctes
+
+    cond = "starts_with(o.Gemeenten, n.Gemeenten)" if match == PREFIX else "o.Gemeenten = n.Gemeenten"
+    return with_ctes(CURRENT_LEDGER_CTE) + f""",
+names AS (SELECT Jaar, Document, Gemeenten, COALESCE(SUM(k_2ePlaatsing_2), 0) AS t FROM current_ledger GROUP BY ALL),
+totals AS (SELECT Jaar, Document, SUM(t) AS total FROM names GROUP BY ALL),
+parts AS (
+  SELECT n.Jaar, n.Document, n.Gemeenten, SUM(o.t) AS part FROM names n JOIN names o
+    ON o.Jaar = n.Jaar AND o.Document = n.Document AND {cond}
+  GROUP BY ALL)
+SELECT p.Jaar, p.Document, p.Gemeenten, CAST(p.part AS DOUBLE) AS part, CAST(t.total AS DOUBLE) AS total,
+       CASE WHEN t.total = 0 OR p.part = t.total THEN NULL
+            ELSE 1.0 / (1.0 - CAST(p.part AS DOUBLE) / CAST(t.total AS DOUBLE)) END AS multiplier
+FROM parts p JOIN totals t USING (Jaar, Document)"""
+
+
+GROSS_UP_MULTIPLIER_SQL = gross_up_sql(PREFIX)
+GROSS_UP_MULTIPLIER_EXACT_SQL = gross_up_sql(EXACT)

@@ -196,3 +196,131 @@ def split_weight_totals(boundary_changes: DataFrame) -> DataFrame:
         F.min("weight").alias("_min_weight"),
     )
     return per_source.where((F.col("n_targets") >= 2) | (F.col("_min_weight") < 1)).drop("_min_weight")
+
+
+def _quality_sql() -> dict[str, str]:
+    from gemfin.operators.measures import TASK_MEASURES_CTE
+    from gemfin.sources.ledger import CURRENT_LEDGER_CTE
+    from gemfin.sql_parts import with_ctes
+
+    ledger = with_ctes(CURRENT_LEDGER_CTE)
+    return {
+        "ledger_file_totals": with_ctes(CURRENT_LEDGER_CTE, TASK_MEASURES_CTE)
+        + """
+SELECT l.Jaar, l.Document, l.n_municipalities, l.n_rows, l.n_null,
+       CAST(COALESCE(m.baten, 0) AS DOUBLE) AS baten, CAST(COALESCE(m.lasten, 0) AS DOUBLE) AS lasten
+FROM (SELECT Jaar, Document, CAST(COUNT(DISTINCT Gemeenten) AS BIGINT) AS n_municipalities,
+             CAST(COUNT(*) AS BIGINT) AS n_rows,
+             CAST(COUNT(*) FILTER (WHERE k_2ePlaatsing_2 IS NULL) AS BIGINT) AS n_null
+      FROM current_ledger GROUP BY Jaar, Document) l
+LEFT JOIN (SELECT Jaar, Document, SUM(Baten) AS baten, SUM(Lasten) AS lasten FROM task_measures
+           GROUP BY Jaar, Document) m USING (Jaar, Document)""",
+        "release_differences": ledger
+        + """
+SELECT Jaar, Document, Gemeenten,
+       CAST(COUNT(*) FILTER (WHERE k_1ePlaatsing_1 IS DISTINCT FROM k_2ePlaatsing_2) AS BIGINT) AS n_changed,
+       CAST(COALESCE(SUM(k_1ePlaatsing_1), 0) AS DECIMAL(28,3)) AS first_total,
+       CAST(COALESCE(SUM(k_2ePlaatsing_2), 0) AS DECIMAL(28,3)) AS second_total
+FROM current_ledger GROUP BY Jaar, Document, Gemeenten
+HAVING COUNT(*) FILTER (WHERE k_1ePlaatsing_1 IS DISTINCT FROM k_2ePlaatsing_2) > 0""",
+        "delivery_duplicates": """
+WITH d AS (SELECT DISTINCT * FROM iv3_lines),
+per_key AS (SELECT delivery_id, TaakveldBalanspost, Categorie, COUNT(*) AS n FROM d GROUP BY ALL),
+per_delivery AS (
+  SELECT delivery_id, MIN(source_file) AS source_file, MIN(Gemeenten) AS Gemeenten,
+         CAST(COUNT(*) AS BIGINT) AS n_rows FROM iv3_lines GROUP BY delivery_id)
+SELECT p.delivery_id, p.source_file, p.Gemeenten, p.n_rows,
+       CAST((SELECT COUNT(*) FROM d WHERE d.delivery_id = p.delivery_id) AS BIGINT) AS n_distinct,
+       CAST((SELECT COUNT(*) FROM per_key k WHERE k.delivery_id = p.delivery_id AND k.n > 1) AS BIGINT)
+         AS n_conflict_keys
+FROM per_delivery p
+WHERE p.n_rows > (SELECT COUNT(*) FROM d WHERE d.delivery_id = p.delivery_id)
+   OR EXISTS (SELECT 1 FROM per_key k WHERE k.delivery_id = p.delivery_id AND k.n > 1)""",
+        "delivery_history": """
+WITH d AS (SELECT DISTINCT * FROM iv3_lines),
+cur AS (
+  SELECT source_file, Gemeenten, delivery_id FROM (
+    SELECT DISTINCT source_file, Gemeenten, delivery_id, loaded_at,
+           row_number() OVER (PARTITION BY source_file, Gemeenten ORDER BY loaded_at DESC, delivery_id DESC) rn
+    FROM (SELECT DISTINCT source_file, Gemeenten, delivery_id, loaded_at FROM iv3_lines)) WHERE rn = 1),
+twice AS (
+  SELECT DISTINCT source_file, Gemeenten FROM (
+    SELECT *, COUNT(*) AS n FROM iv3_lines GROUP BY ALL) WHERE n > 1)
+SELECT h.source_file, h.Gemeenten, h.n_deliveries, h.first_loaded_at, h.last_loaded_at,
+       c.delivery_id AS current_delivery_id,
+       CAST((SELECT COUNT(*) FROM d WHERE d.delivery_id = c.delivery_id) AS BIGINT) AS current_rows,
+       t.source_file IS NOT NULL AS landed_twice
+FROM (SELECT source_file, Gemeenten, CAST(COUNT(DISTINCT delivery_id) AS BIGINT) AS n_deliveries,
+             MIN(loaded_at) AS first_loaded_at, MAX(loaded_at) AS last_loaded_at
+      FROM iv3_lines GROUP BY ALL) h
+JOIN cur c USING (source_file, Gemeenten)
+LEFT JOIN twice t USING (source_file, Gemeenten)""",
+        "redelivery_changes": """
+WITH deliveries AS (
+  SELECT DISTINCT source_file, Gemeenten, delivery_id, loaded_at FROM iv3_lines),
+pairs AS (
+  SELECT * FROM (
+    SELECT source_file, Gemeenten, delivery_id,
+           lag(delivery_id) OVER (PARTITION BY source_file, Gemeenten ORDER BY loaded_at, delivery_id)
+             AS previous_delivery_id
+    FROM deliveries) WHERE previous_delivery_id IS NOT NULL),
+r AS (SELECT DISTINCT delivery_id, TaakveldBalanspost, Categorie, k_2ePlaatsing_2 FROM iv3_lines),
+new_rows AS (SELECT p.*, r.TaakveldBalanspost, r.Categorie, r.k_2ePlaatsing_2 AS new_amount
+             FROM pairs p JOIN r USING (delivery_id)),
+old_rows AS (SELECT p.*, r.TaakveldBalanspost, r.Categorie, r.k_2ePlaatsing_2 AS old_amount
+             FROM pairs p JOIN r ON r.delivery_id = p.previous_delivery_id)
+SELECT COALESCE(n.delivery_id, o.delivery_id) AS delivery_id,
+       COALESCE(n.previous_delivery_id, o.previous_delivery_id) AS previous_delivery_id,
+       COALESCE(n.source_file, o.source_file) AS source_file,
+       COALESCE(n.Gemeenten, o.Gemeenten) AS Gemeenten,
+       COALESCE(n.TaakveldBalanspost, o.TaakveldBalanspost) AS TaakveldBalanspost,
+       COALESCE(n.Categorie, o.Categorie) AS Categorie,
+       CASE WHEN o.delivery_id IS NULL THEN 'added' WHEN n.delivery_id IS NULL THEN 'removed'
+            ELSE 'revised' END AS change,
+       o.old_amount, n.new_amount
+FROM new_rows n FULL OUTER JOIN old_rows o
+  ON n.delivery_id = o.delivery_id AND n.TaakveldBalanspost = o.TaakveldBalanspost
+ AND n.Categorie = o.Categorie
+WHERE o.delivery_id IS NULL OR n.delivery_id IS NULL OR o.old_amount IS DISTINCT FROM n.new_amount""",
+        "class_duplicates": """
+SELECT 'static' AS origin, '' AS file, Gemeenten, CAST(COUNT(*) AS BIGINT) AS n_rows,
+       CAST((SELECT COUNT(*) FROM (SELECT DISTINCT * FROM municipality_classes d
+                                   WHERE d.Gemeenten = m.Gemeenten)) AS BIGINT) AS n_distinct
+FROM municipality_classes m GROUP BY Gemeenten HAVING COUNT(*) >= 2
+UNION ALL
+SELECT 'yearly', source_file, Gemeenten, CAST(COUNT(*) AS BIGINT),
+       CAST((SELECT COUNT(*) FROM (SELECT DISTINCT * FROM yearly_classes d
+                                   WHERE d.Gemeenten = y.Gemeenten AND d.source_file = y.source_file))
+            AS BIGINT)
+FROM yearly_classes y GROUP BY source_file, Gemeenten HAVING COUNT(*) >= 2""",
+        "population_parse_issues": """
+SELECT CAST(substr(source_file, 1, 4) AS INTEGER) AS Jaar, Gemeenten, Inwonertal AS raw,
+       CASE WHEN Inwonertal IS NULL OR Inwonertal = '' THEN 'missing'
+            WHEN regexp_full_match(Inwonertal, '[0-9]+,[0-9]+') THEN 'decimal_comma'
+            ELSE 'invalid' END AS issue,
+       CASE WHEN regexp_full_match(Inwonertal, '[0-9]+(,[0-9]+)?')
+            THEN CAST(CAST(replace(Inwonertal, ',', '.') AS DECIMAL(38,6)) AS BIGINT) END AS parsed
+FROM (SELECT DISTINCT * FROM yearly_classes)
+WHERE Inwonertal IS NULL OR NOT regexp_full_match(Inwonertal, '[0-9]+')""",
+        "extract_coverage": with_ctes(CURRENT_LEDGER_CTE)
+        + """,
+files AS (
+  SELECT y AS Jaar, 'Begroting' AS Document FROM range(2017, 2027) t(y)
+  UNION ALL SELECT y, 'Jaarrekening' FROM range(2017, 2026) t(y)),
+snap AS (SELECT DISTINCT CAST(substr(source_file, 1, 4) AS INTEGER) AS sy, Gemeenten FROM yearly_classes),
+in_snap AS (
+  SELECT f.Jaar, f.Document, s.Gemeenten FROM files f
+  JOIN snap s ON s.sy = CASE WHEN f.Jaar = 2026 THEN 2025 ELSE f.Jaar END),
+counts AS (
+  SELECT c.Jaar, c.Document, c.Gemeenten, COUNT(*) AS n FROM current_ledger c
+  JOIN files f USING (Jaar, Document) GROUP BY ALL)
+SELECT CAST(COALESCE(i.Jaar, c.Jaar) AS INTEGER) AS Jaar, COALESCE(i.Document, c.Document) AS Document,
+       COALESCE(i.Gemeenten, c.Gemeenten) AS Gemeenten, COALESCE(c.n, 0) > 0 AS present,
+       CAST(COALESCE(c.n, 0) AS BIGINT) AS n_rows, i.Gemeenten IS NOT NULL AS in_snapshot
+FROM in_snap i FULL OUTER JOIN counts c
+  ON i.Jaar = c.Jaar AND i.Document = c.Document AND i.Gemeenten = c.Gemeenten""",
+    }
+
+
+# Reference SQL (DuckDB) for the ledger and class-file checks, by query name.
+QUALITY_SQL = _quality_sql()

@@ -169,3 +169,71 @@ def restated_cte(name: str, facts: str, key: str, mode: str = APPORTION) -> str:
   GROUP BY ALL
 )
 """
+
+
+def _restatement_sql() -> dict[str, str]:
+    from gemfin.operators.measures import TASK_MEASURES_CTE
+    from gemfin.sql_parts import with_ctes
+    from gemfin.sources.ledger import CURRENT_LEDGER_CTE
+
+    base = [CURRENT_LEDGER_CTE, TASK_MEASURES_CTE]
+    out = {}
+    for mode in MODES:
+        out[mode] = with_ctes(*base, restated_cte("restated", "task_measures", "TaakveldBalanspost", mode)) + """
+SELECT Jaar, Document, Gemeenten, TaakveldBalanspost, CAST(Baten AS DOUBLE) AS Baten,
+       CAST(Lasten AS DOUBLE) AS Lasten, CAST(Baten - Lasten AS DOUBLE) AS Saldo FROM restated"""
+    out["conservation"] = with_ctes(
+        *base,
+        restated_cte("apportioned", "task_measures", "TaakveldBalanspost", APPORTION),
+        restated_cte("sequenced", "task_measures", "TaakveldBalanspost", SEQUENTIAL),
+    ) + """
+SELECT b.Jaar, b.Document, b.TaakveldBalanspost,
+       CAST(b.baten AS DOUBLE) AS baten_before, CAST(COALESCE(a.baten, 0) AS DOUBLE) AS baten_apportion,
+       CAST(COALESCE(s.baten, 0) AS DOUBLE) AS baten_sequential,
+       CAST(b.lasten AS DOUBLE) AS lasten_before, CAST(COALESCE(a.lasten, 0) AS DOUBLE) AS lasten_apportion,
+       CAST(COALESCE(s.lasten, 0) AS DOUBLE) AS lasten_sequential
+FROM (SELECT Jaar, Document, TaakveldBalanspost, SUM(Baten) baten, SUM(Lasten) lasten
+      FROM task_measures GROUP BY ALL) b
+LEFT JOIN (SELECT Jaar, Document, TaakveldBalanspost, SUM(Baten) baten, SUM(Lasten) lasten
+           FROM apportioned GROUP BY ALL) a USING (Jaar, Document, TaakveldBalanspost)
+LEFT JOIN (SELECT Jaar, Document, TaakveldBalanspost, SUM(Baten) baten, SUM(Lasten) lasten
+           FROM sequenced GROUP BY ALL) s USING (Jaar, Document, TaakveldBalanspost)"""
+    out["contributions"] = with_ctes(*base) + """
+SELECT m.Jaar, m.Document, m.TaakveldBalanspost, e.rule_no, e.edge_no, e.source, e.target, e.weight,
+       CAST(CAST(m.Baten AS DECIMAL(30,3)) * e.weight AS DOUBLE) AS baten,
+       CAST(CAST(m.Lasten AS DECIMAL(30,3)) * e.weight AS DOUBLE) AS lasten
+FROM task_measures m JOIN boundary_changes e ON e.source = m.Gemeenten AND m.Jaar <= e.last_year"""
+    out["losses"] = with_ctes(
+        *base,
+        """
+active AS (
+  SELECT m.Jaar, m.Document, m.Gemeenten, m.TaakveldBalanspost, m.Baten, m.Lasten, e.weight,
+         row_number() OVER (PARTITION BY m.Jaar, m.Document, m.Gemeenten, m.TaakveldBalanspost
+                            ORDER BY e.rule_no, e.edge_no) AS edge_rank,
+         EXISTS (SELECT 1 FROM boundary_changes s
+                 WHERE s.source = s.target AND s.target = e.target
+                   AND (s.rule_no > e.rule_no OR (s.rule_no = e.rule_no AND s.edge_no >= e.edge_no))
+                ) AS target_deleted
+  FROM task_measures m JOIN boundary_changes e ON e.source = m.Gemeenten AND m.Jaar <= e.last_year
+)""",
+    ) + """
+SELECT Jaar, Document, Gemeenten, TaakveldBalanspost, active_weight, effective_weight,
+       CAST((active_weight - effective_weight) * Baten AS DOUBLE) AS lost_baten,
+       CAST((active_weight - effective_weight) * Lasten AS DOUBLE) AS lost_lasten
+FROM (
+  SELECT Jaar, Document, Gemeenten, TaakveldBalanspost, Baten, Lasten,
+         CAST(SUM(weight) AS DECIMAL(15,4)) AS active_weight,
+         CAST(COALESCE(SUM(CASE WHEN edge_rank = 1 AND NOT target_deleted THEN weight END), 0)
+              AS DECIMAL(15,4)) AS effective_weight
+  FROM active GROUP BY Jaar, Document, Gemeenten, TaakveldBalanspost, Baten, Lasten
+) WHERE active_weight > effective_weight"""
+    return out
+
+
+_SQL = _restatement_sql()
+# Reference SQL (DuckDB) for the restatement jobs over the landed tables.
+RESTATEMENT_APPORTION_SQL = _SQL[APPORTION]
+RESTATEMENT_SEQUENTIAL_SQL = _SQL[SEQUENTIAL]
+RESTATEMENT_CONSERVATION_SQL = _SQL["conservation"]
+RESTATEMENT_CONTRIBUTIONS_SQL = _SQL["contributions"]
+SEQUENTIAL_LOSSES_SQL = _SQL["losses"]

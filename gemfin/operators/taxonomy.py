@@ -84,3 +84,41 @@ def _task_group_totals_sql() -> str:
 
 # Reference SQL (DuckDB): unrestated income, expense and balance per municipality, group and file.
 TASK_GROUP_TOTALS_SQL = _task_group_totals_sql()
+
+
+def _taxonomy_sql() -> dict[str, str]:
+    from gemfin.operators.measures import TASK_MEASURES_CTE
+    from gemfin.sources.ledger import CURRENT_LEDGER_CTE
+    from gemfin.sql_parts import with_ctes
+
+    return {
+        "unmapped_task_codes": with_ctes(CURRENT_LEDGER_CTE, TASK_MEASURES_CTE)
+        + """
+SELECT TaakveldBalanspost, CAST(COUNT(DISTINCT (Jaar, Document)) AS BIGINT) AS n_files,
+       CAST(COUNT(DISTINCT Gemeenten) AS BIGINT) AS n_municipalities,
+       CAST(SUM(Baten) AS DOUBLE) AS baten, CAST(SUM(Lasten) AS DOUBLE) AS lasten
+FROM task_measures m
+WHERE NOT EXISTS (SELECT 1 FROM task_groups g WHERE starts_with(m.TaakveldBalanspost, g.prefix))
+GROUP BY TaakveldBalanspost""",
+        "category_mix": with_ctes(CURRENT_LEDGER_CTE)
+        + """,
+lg AS (
+  SELECT DISTINCT t.TaakveldBalanspost, g.group_name
+  FROM (SELECT DISTINCT TaakveldBalanspost FROM current_ledger) t
+  JOIN task_groups g ON starts_with(t.TaakveldBalanspost, g.prefix)),
+per_cat AS (
+  SELECT c.Jaar, c.Document, lg.group_name AS Taakveld, c.Categorie,
+         COALESCE(SUM(c.k_2ePlaatsing_2), 0) AS amount, COUNT(DISTINCT c.Gemeenten) AS n
+  FROM current_ledger c JOIN lg USING (TaakveldBalanspost)
+  WHERE NOT (starts_with(c.TaakveldBalanspost, 'A') OR starts_with(c.TaakveldBalanspost, 'P'))
+  GROUP BY ALL)
+SELECT Jaar, Document, Taakveld, Categorie, CAST(amount AS DOUBLE) AS amount, CAST(n AS BIGINT) AS n_municipalities,
+       CASE WHEN starts_with(Categorie, 'L') AND l <> 0 THEN CAST(amount AS DOUBLE) / CAST(l AS DOUBLE) END
+         AS share_of_lasten
+FROM (SELECT *, SUM(CASE WHEN starts_with(Categorie, 'L') THEN amount END)
+                  OVER (PARTITION BY Jaar, Document, Taakveld) AS l FROM per_cat)""",
+    }
+
+
+# Reference SQL (DuckDB) for the task-group checks, by query name.
+TAXONOMY_SQL = _taxonomy_sql()

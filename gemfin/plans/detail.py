@@ -269,3 +269,101 @@ DETAIL_DATASET_SQL = detail_sql()
 DETAIL_EXACT_LABELS_SQL = detail_sql("exact")
 DETAIL_YEAR_DOCUMENT_SQL = detail_sql(final="entities")
 DETAIL_RECENT_CSV_SQL = detail_sql(final="recent")
+
+
+def _detail_analysis_sql() -> dict[str, str]:
+    from gemfin.operators.measures import TASK_MEASURES_CTE
+    from gemfin.sources.ledger import CURRENT_LEDGER_CTE
+    from gemfin.sql_parts import with_ctes
+
+    snap = """
+snap AS (
+  SELECT DISTINCT CAST(substr(source_file, 1, 4) AS INTEGER) AS Jaar, Gemeenten, Provincie, Gemeentegrootte,
+         CAST(Stedelijkheid AS INTEGER) AS Stedelijkheid,
+         CASE WHEN regexp_full_match(Inwonertal, '[0-9]+(,[0-9]+)?')
+              THEN CAST(CAST(replace(Inwonertal, ',', '.') AS DECIMAL(38,6)) AS BIGINT) END AS Inwonertal
+  FROM yearly_classes
+)"""
+    enriched = """
+enriched AS (
+  SELECT m.*, s.Provincie, s.Gemeentegrootte, s.Stedelijkheid, s.Inwonertal
+  FROM task_measures m JOIN snap s
+    ON s.Gemeenten = m.Gemeenten AND s.Jaar = CASE WHEN m.Jaar = 2026 THEN 2025 ELSE m.Jaar END
+)"""
+    measures = with_ctes(CURRENT_LEDGER_CTE, TASK_MEASURES_CTE)
+    rollup_select = """
+SELECT '{level}' AS level, {label} AS Gemeenten, Jaar, Document, TaakveldBalanspost,
+       CAST(SUM(Baten) AS DOUBLE) AS Baten, CAST(SUM(Lasten) AS DOUBLE) AS Lasten,
+       CAST(SUM(Baten) - SUM(Lasten) AS DOUBLE) AS Saldo, CAST(COALESCE(SUM(Inwonertal), 0) AS BIGINT) AS Inwonertal
+FROM enriched {where} GROUP BY {group} Jaar, Document, TaakveldBalanspost"""
+    four_levels = "\nUNION ALL".join(
+        rollup_select.format(level=lvl, label=label, where=where, group=group)
+        for lvl, label, where, group in [
+            ("country", "'Nederland'", "", ""),
+            ("province", "Provincie", "WHERE Provincie IS NOT NULL", "Provincie,"),
+            ("size_class", "Gemeentegrootte", "WHERE Gemeentegrootte IS NOT NULL", "Gemeentegrootte,"),
+            ("urbanisation", "CAST(Stedelijkheid AS VARCHAR)", "WHERE Stedelijkheid IS NOT NULL", "Stedelijkheid,"),
+        ]
+    )
+    return {
+        "ingest_yearly_classes": with_ctes(snap)
+        + "SELECT Jaar, Gemeenten, Provincie, Gemeentegrootte, Stedelijkheid, Inwonertal FROM snap",
+        "ingest_static_classes": """
+SELECT DISTINCT Gemeenten, Provincie, Grootteklasse, CAST(Inwoners AS BIGINT) AS Inwoners
+FROM municipality_classes""",
+        "task_label_totals": measures
+        + """,
+file_labels AS (SELECT DISTINCT Jaar, Document, TaakveldBalanspost FROM task_measures)
+SELECT m.Jaar, m.Document, m.Gemeenten, l.TaakveldBalanspost AS Taakveld,
+       CAST(SUM(m.Baten) AS DOUBLE) AS Baten, CAST(SUM(m.Lasten) AS DOUBLE) AS Lasten,
+       CAST(SUM(m.Baten) - SUM(m.Lasten) AS DOUBLE) AS Saldo
+FROM task_measures m JOIN file_labels l
+  ON m.Jaar = l.Jaar AND m.Document = l.Document AND starts_with(m.TaakveldBalanspost, l.TaakveldBalanspost)
+GROUP BY ALL""",
+        "distinct_task_labels": with_ctes(CURRENT_LEDGER_CTE)
+        + """
+SELECT Jaar, Document, TaakveldBalanspost, CAST(COUNT(DISTINCT Gemeenten) AS BIGINT) AS n_municipalities,
+       CAST(COUNT(*) AS BIGINT) AS n_rows,
+       starts_with(TaakveldBalanspost, 'A') OR starts_with(TaakveldBalanspost, 'P') AS balance_sheet
+FROM current_ledger GROUP BY Jaar, Document, TaakveldBalanspost""",
+        "label_prefix_overlaps": with_ctes(CURRENT_LEDGER_CTE)
+        + """,
+labels AS (
+  SELECT Jaar, Document, TaakveldBalanspost, COUNT(DISTINCT Gemeenten) AS n FROM current_ledger
+  WHERE NOT (starts_with(TaakveldBalanspost, 'A') OR starts_with(TaakveldBalanspost, 'P'))
+  GROUP BY ALL)
+SELECT s.Jaar, s.Document, s.TaakveldBalanspost AS short_label, l.TaakveldBalanspost AS long_label,
+       CAST(s.n AS BIGINT) AS n_short, CAST(l.n AS BIGINT) AS n_long
+FROM labels s JOIN labels l
+  ON s.Jaar = l.Jaar AND s.Document = l.Document AND s.TaakveldBalanspost <> l.TaakveldBalanspost
+ AND starts_with(l.TaakveldBalanspost, s.TaakveldBalanspost)""",
+        "snapshot_enrichment": with_ctes(CURRENT_LEDGER_CTE, TASK_MEASURES_CTE, snap, enriched)
+        + """
+SELECT Jaar, Document, Gemeenten, TaakveldBalanspost, CAST(Baten AS DOUBLE) AS Baten,
+       CAST(Lasten AS DOUBLE) AS Lasten, CAST(Baten - Lasten AS DOUBLE) AS Saldo,
+       Provincie, Gemeentegrootte, Stedelijkheid, Inwonertal
+FROM enriched""",
+        "four_level_rollup": with_ctes(CURRENT_LEDGER_CTE, TASK_MEASURES_CTE, snap, enriched) + four_levels,
+        "snapshot_coverage_gaps": with_ctes(CURRENT_LEDGER_CTE, TASK_MEASURES_CTE, snap)
+        + """
+SELECT m.Jaar, m.Document, m.Gemeenten, CAST(COUNT(DISTINCT m.TaakveldBalanspost) AS BIGINT) AS n_tasks,
+       CAST(SUM(m.Lasten) AS DOUBLE) AS lasten
+FROM task_measures m
+WHERE m.Jaar >= 2017 AND ((m.Document = 'Begroting' AND m.Jaar <= 2026)
+                          OR (m.Document = 'Jaarrekening' AND m.Jaar <= 2024))
+  AND NOT EXISTS (SELECT 1 FROM snap s WHERE s.Gemeenten = m.Gemeenten
+                  AND s.Jaar = CASE WHEN m.Jaar = 2026 THEN 2025 ELSE m.Jaar END)
+GROUP BY m.Jaar, m.Document, m.Gemeenten""",
+        "budget_vs_accounts_detail": f"""
+SELECT level, Gemeenten, Jaar, Taakveld, Categorie, begroting, jaarrekening,
+       jaarrekening - begroting AS difference,
+       CASE WHEN begroting = 0 THEN NULL ELSE jaarrekening / begroting END AS ratio
+FROM (SELECT level, Gemeenten, Jaar, Taakveld, Categorie,
+             MAX(CASE WHEN Document = 'Begroting' THEN Waarde END) AS begroting,
+             MAX(CASE WHEN Document = 'Jaarrekening' THEN Waarde END) AS jaarrekening
+      FROM ({DETAIL_DATASET_SQL}) GROUP BY ALL)""",
+    }
+
+
+# Reference SQL (DuckDB) for the detail-side jobs, by query name.
+DETAIL_ANALYSIS_SQL = _detail_analysis_sql()

@@ -220,36 +220,23 @@ def write_grouped_dataset(df: DataFrame, table_path: str, csv_path: str | None =
         write_csv(df.sparkSession.read.parquet(table_path).select(*GROUPED_COLUMNS), csv_path)
 
 
-def grouped_dataset_sql(
+def grouped_ctes(
     amount: str = DEFAULT_AMOUNT, mode: str = APPORTION, with_population: bool = True, years=GROUPED_YEARS
-) -> str:
-    """Reference SQL (DuckDB) for the grouped dataset over the landed tables."""
+) -> list[str]:
+    """Reference SQL (DuckDB) CTEs of the grouped dataset: ``entities``, ``wide`` and ``measure_rows``."""
     from gemfin.operators.measures import task_measures_cte
     from gemfin.operators.restatement import restated_cte
     from gemfin.operators.taxonomy import TASK_GROUP_TOTALS_CTE
     from gemfin.sources.ledger import CURRENT_LEDGER_CTE
 
     pop = "CAST(Inwoners AS BIGINT)" if with_population else "CAST(NULL AS BIGINT)"
-    per_inwoner = (
-        """
-UNION ALL
-SELECT level, Gemeenten, CAST(Jaar AS VARCHAR), 'Per inwoner', Taakveld, Document, Categorie,
-       CASE WHEN Inwoners = 0 THEN NULL ELSE 1000 * CAST(W AS DOUBLE) / Inwoners END
-FROM measure_rows WHERE level <> 'municipality' OR Inwoners IS NOT NULL"""
-        if with_population
-        else ""
-    )
     first, last = years
-    return (
-        "WITH "
-        + CURRENT_LEDGER_CTE
-        + ","
-        + task_measures_cte(amount)
-        + ","
-        + TASK_GROUP_TOTALS_CTE
-        + ","
-        + restated_cte("restated", "group_totals", "Taakveld", mode)
-        + f""",
+    return [
+        CURRENT_LEDGER_CTE,
+        task_measures_cte(amount),
+        TASK_GROUP_TOTALS_CTE,
+        restated_cte("restated", "group_totals", "Taakveld", mode),
+        f"""
 classes AS (
   SELECT DISTINCT Gemeenten, Provincie, Grootteklasse, {pop} AS Inwoners FROM municipality_classes
 ),
@@ -278,7 +265,28 @@ measure_rows AS (
   SELECT level, Gemeenten, Jaar, Document, Taakveld, Inwoners, 'Lasten', Lasten FROM wide
   UNION ALL
   SELECT level, Gemeenten, Jaar, Document, Taakveld, Inwoners, 'Saldo', Baten - Lasten FROM wide
-)
+)""",
+    ]
+
+
+def grouped_dataset_sql(
+    amount: str = DEFAULT_AMOUNT, mode: str = APPORTION, with_population: bool = True, years=GROUPED_YEARS
+) -> str:
+    """Reference SQL (DuckDB) for the grouped dataset over the landed tables."""
+    from gemfin.sql_parts import with_ctes
+
+    per_inwoner = (
+        """
+UNION ALL
+SELECT level, Gemeenten, CAST(Jaar AS VARCHAR), 'Per inwoner', Taakveld, Document, Categorie,
+       CASE WHEN Inwoners = 0 THEN NULL ELSE 1000 * CAST(W AS DOUBLE) / Inwoners END
+FROM measure_rows WHERE level <> 'municipality' OR Inwoners IS NOT NULL"""
+        if with_population
+        else ""
+    )
+    return (
+        with_ctes(*grouped_ctes(amount, mode, with_population, years))
+        + """
 SELECT level, Gemeenten, CAST(Jaar AS VARCHAR) AS Jaar, 'Totaal' AS Stand, Taakveld, Document, Categorie,
        CAST(W AS DOUBLE) AS Waarde
 FROM measure_rows"""
@@ -310,3 +318,110 @@ def grouped_rows_for_years(
         "Categorie",
         F.col("Waarde").cast("double").alias("Waarde"),
     )
+
+
+def _analysis_sql() -> dict[str, str]:
+    from gemfin.sql_parts import unpivot_rows, with_ctes
+
+    ctes = grouped_ctes()
+    g = f"({GROUPED_DATASET_SQL})"
+    enrichment = (
+        "SELECT Gemeenten, CAST(Jaar AS VARCHAR) AS Jaar, Taakveld, Document, Categorie, CAST(W AS DOUBLE) AS Waarde,"
+        " Provincie, Grootteklasse, Inwoners FROM ("
+        + unpivot_rows("entities", "Gemeenten, Jaar, Taakveld, Document, Provincie, Grootteklasse, Inwoners")
+        + ")"
+    )
+    per_capita = f"""
+SELECT Gemeenten, Jaar, 'Totaal' AS Stand, Taakveld, Document, Categorie, Waarde, Provincie, Grootteklasse
+FROM ({enrichment})
+UNION ALL
+SELECT Gemeenten, Jaar, 'Per inwoner', Taakveld, Document, Categorie,
+       CASE WHEN Inwoners = 0 THEN NULL ELSE 1000 * Waarde / Inwoners END, Provincie, Grootteklasse
+FROM ({enrichment}) WHERE Inwoners IS NOT NULL"""
+    out = {
+        "static_enrichment": with_ctes(*ctes) + enrichment,
+        "per_capita_values": with_ctes(*ctes)
+        + f"SELECT Gemeenten, Jaar, Stand, Taakveld, Document, Categorie, Waarde FROM ({per_capita})",
+        "population_lookup": with_ctes(*ctes)
+        + """
+SELECT r.Gemeenten, CAST(r.Jaar AS VARCHAR) AS Jaar, r.Taakveld, r.Document, r.Categorie,
+       CAST(r.W AS DOUBLE) AS Waarde, p.Inwoners
+FROM ("""
+        + unpivot_rows("restated", "Gemeenten, Jaar, Taakveld, Document")
+        + """) r
+LEFT JOIN (SELECT DISTINCT Gemeenten, CAST(Inwoners AS BIGINT) AS Inwoners FROM municipality_classes
+           WHERE Inwoners IS NOT NULL) p USING (Gemeenten)
+WHERE r.Jaar BETWEEN 2017 AND 2024""",
+        "national_totals": with_ctes(*ctes)
+        + """
+SELECT CAST(Jaar AS VARCHAR) AS Jaar, Document, Taakveld, Categorie, CAST(W AS DOUBLE) AS Waarde,
+       CAST(Inwoners AS BIGINT) AS Inwoners
+FROM measure_rows WHERE level = 'country'""",
+        "peer_group_totals": with_ctes(*ctes)
+        + """
+SELECT level, Gemeenten AS peer, CAST(Jaar AS VARCHAR) AS Jaar, Document, Taakveld, Categorie,
+       CAST(W AS DOUBLE) AS Waarde, CAST(Inwoners AS BIGINT) AS Inwoners
+FROM measure_rows WHERE level IN ('province', 'size_class')""",
+        "per_capita_rollups": with_ctes(*ctes)
+        + """
+SELECT level, Gemeenten, CAST(Jaar AS VARCHAR) AS Jaar, Document, Taakveld, Categorie,
+       CASE WHEN Inwoners = 0 THEN NULL ELSE 1000 * CAST(W AS DOUBLE) / Inwoners END AS Waarde
+FROM measure_rows WHERE level <> 'municipality'""",
+        "peer_group_means": with_ctes(*ctes)
+        + f"""
+SELECT 'province' AS level, Provincie AS peer, Jaar, Stand, Document, Taakveld, Categorie, AVG(Waarde) AS Waarde
+FROM ({per_capita}) WHERE Provincie IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'size_class', Grootteklasse, Jaar, Stand, Document, Taakveld, Categorie, AVG(Waarde)
+FROM ({per_capita}) WHERE Grootteklasse IS NOT NULL GROUP BY ALL""",
+        "basis_check": with_ctes(*ctes)
+        + f"""
+SELECT CAST(COUNT(DISTINCT Stand) AS BIGINT) AS n_bases,
+       COALESCE(BOOL_AND(Stand = 'Totaal'), false) AND COUNT(*) > 0 AS only_totaal,
+       CAST(COUNT(*) AS BIGINT) AS n_rows
+FROM ({per_capita})""",
+        "unmatched_class_names": with_ctes(*ctes)
+        + f"""
+SELECT u.Gemeenten, u.n_rows, u.first_year, u.last_year, c.candidate
+FROM (SELECT Gemeenten, CAST(COUNT(*) AS BIGINT) AS n_rows, MIN(CAST(Jaar AS INTEGER)) AS first_year,
+             MAX(CAST(Jaar AS INTEGER)) AS last_year
+      FROM ({enrichment}) WHERE Grootteklasse IS NULL GROUP BY Gemeenten) u
+LEFT JOIN (SELECT lower(strip_accents(nfc_normalize(Gemeenten))) AS k, MIN(Gemeenten) AS candidate
+           FROM municipality_classes GROUP BY 1) c
+  ON c.k = lower(strip_accents(nfc_normalize(u.Gemeenten)))""",
+        "budget_vs_accounts": f"""
+SELECT level, Gemeenten, Jaar, Stand, Taakveld, Categorie, begroting, jaarrekening,
+       jaarrekening - begroting AS difference,
+       CASE WHEN begroting = 0 THEN NULL ELSE jaarrekening / begroting END AS ratio
+FROM (SELECT level, Gemeenten, Jaar, Stand, Taakveld, Categorie,
+             MAX(CASE WHEN Document = 'Begroting' THEN Waarde END) AS begroting,
+             MAX(CASE WHEN Document = 'Jaarrekening' THEN Waarde END) AS jaarrekening
+      FROM {g} GROUP BY ALL)""",
+        "year_over_year_change": f"""
+SELECT a.*, b.Waarde AS previous, a.Waarde - b.Waarde AS change
+FROM {g} a LEFT JOIN {g} b
+  ON a.level = b.level AND a.Gemeenten = b.Gemeenten AND a.Stand = b.Stand AND a.Taakveld = b.Taakveld
+ AND a.Document = b.Document AND a.Categorie = b.Categorie
+ AND CAST(b.Jaar AS INTEGER) = CAST(a.Jaar AS INTEGER) - 1""",
+        "peer_deviation_per_capita": f"""
+SELECT m.Gemeenten, m.Jaar, m.Taakveld, m.Document, m.Categorie, m.Waarde, c.Provincie, c.Grootteklasse,
+       p.Waarde AS province_value, s.Waarde AS size_value,
+       m.Waarde - p.Waarde AS province_gap, m.Waarde - s.Waarde AS size_gap
+FROM (SELECT * FROM {g} WHERE level = 'municipality' AND Stand = 'Per inwoner') m
+LEFT JOIN (SELECT DISTINCT Gemeenten, Provincie, Grootteklasse FROM municipality_classes) c USING (Gemeenten)
+LEFT JOIN (SELECT * FROM {g} WHERE level = 'province' AND Stand = 'Per inwoner') p
+  ON p.Gemeenten = c.Provincie AND p.Jaar = m.Jaar AND p.Document = m.Document
+ AND p.Taakveld = m.Taakveld AND p.Categorie = m.Categorie
+LEFT JOIN (SELECT * FROM {g} WHERE level = 'size_class' AND Stand = 'Per inwoner') s
+  ON s.Gemeenten = c.Grootteklasse AND s.Jaar = m.Jaar AND s.Document = m.Document
+ AND s.Taakveld = m.Taakveld AND s.Categorie = m.Categorie""",
+        "group_share_of_expense": f"""
+SELECT level, Gemeenten, Jaar, Document, Taakveld, Waarde, total_lasten,
+       CASE WHEN total_lasten = 0 THEN NULL ELSE Waarde / total_lasten END AS share
+FROM (SELECT *, SUM(Waarde) OVER (PARTITION BY level, Gemeenten, Jaar, Document) AS total_lasten
+      FROM {g} WHERE Stand = 'Totaal' AND Categorie = 'Lasten')""",
+    }
+    return out
+
+
+ANALYSIS_SQL = _analysis_sql()

@@ -102,3 +102,21 @@ def sequential_edges(edges: DataFrame) -> DataFrame:
         )
         .drop("_self_target", "_self_pos")
     )
+
+
+# Reference SQL (DuckDB): the crosswalk's edges in application order with self flag and target count.
+VALIDATE_BOUNDARY_RULES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY rule_no, edge_no) AS BIGINT) AS ord, rule_no, target, last_year,
+       edge_no, source, weight, source = target AS is_self,
+       CAST(COUNT(DISTINCT target) OVER (PARTITION BY source) AS BIGINT) AS n_targets
+FROM boundary_changes
+"""
+
+# Reference SQL (DuckDB): sources split over several targets or moved with a weight below one.
+SPLIT_WEIGHT_TOTALS_SQL = """
+SELECT source, CAST(COUNT(DISTINCT target) AS BIGINT) AS n_targets,
+       CAST(SUM(weight) AS DECIMAL(15,4)) AS weight_total,
+       list_sort(list(DISTINCT last_year)) AS last_years
+FROM boundary_changes GROUP BY source
+HAVING COUNT(DISTINCT target) >= 2 OR MIN(weight) < 1
+"""

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -33,6 +34,8 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in (v.tolist() if isinstance(v, np.ndarray) else v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
