@@ -24,6 +24,7 @@ from gemfin.operators.labels import EXACT, PREFIX, label_usage, prefix_overlaps
 from gemfin.operators.measures import finish_measures, task_measures_exact, unpivot_measures, with_balance
 from gemfin.operators.multiplier import gross_up_multipliers
 from gemfin.operators.names import candidate_names
+from gemfin.operators.pivot import category_pivot
 from gemfin.operators.restatement import (
     APPORTION,
     contributions,
@@ -55,7 +56,9 @@ from gemfin.sources.classes import (
     yearly_classes,
 )
 from gemfin.sources.rules import ordered_edges
-from gemfin.sources.csv import write_csv
+from gemfin.plans.store import CurrentLedgerStore, upsert_in_arrival_order
+from gemfin.sources.csv import read_csv_text, write_csv
+from gemfin.streaming.ledger_stream import as_glob, maintain_current_ledger, read_group_totals
 from gemfin.sources.tables import LedgerTables
 
 TASK_KEY = ["Jaar", "Document", "Gemeenten", "TaakveldBalanspost"]
@@ -629,3 +632,53 @@ def extract_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which municipality-files are present in the current ledger, against the snapshots."""
     t = _tables(spark, folder)
     return coverage.extract_coverage(_current(t, ["k_2ePlaatsing_2"]), _snapshots(t), t.document_types)
+
+
+# --- exports, pivots and maintained tables -------------------------------------------------
+
+
+def grouped_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The grouped dataset written as CSV with a header and read back as text, Waarde as double."""
+    out = work_path(spark, "grouped_csv")
+    write_csv(_grouped(spark, folder).select(*grouped_plan.GROUPED_COLUMNS), out)
+    text = read_csv_text(spark, out, grouped_plan.GROUPED_COLUMNS)
+    return text.withColumn("Waarde", F.col("Waarde").cast("double"))
+
+
+def wide_category_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The current ledger with one row per municipality and task and one column per category code."""
+    t = _tables(spark, folder)
+    return category_pivot(_current(t, ["k_2ePlaatsing_2"]))
+
+
+def upsert_ledger_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The current-ledger table built by merging the landed lines in arrival-year batches."""
+    t = _tables(spark, folder)
+    store = CurrentLedgerStore(spark, work_path(spark, "upserted_ledger"), t.document_types)
+    return upsert_in_arrival_order(store, t.iv3_lines)
+
+
+def stream_ledger_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The current-ledger table maintained by a stream over the landed lines, once caught up."""
+    t = _tables(spark, folder)
+    out = work_path(spark, "streamed_ledger")
+    store = maintain_current_ledger(
+        spark, as_glob(t.path("iv3_lines")), t.document_types, out, out + "_checkpoint"
+    )
+    return store.read()
+
+
+def stream_group_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Unrestated task-group totals maintained by a stream over the landed lines, once caught up."""
+    t = _tables(spark, folder)
+    out = work_path(spark, "streamed_totals")
+    maintain_current_ledger(
+        spark,
+        as_glob(t.path("iv3_lines")),
+        t.document_types,
+        out + "_ledger",
+        out + "_checkpoint",
+        task_groups=t.task_groups,
+        totals_path=out,
+    )
+    return read_group_totals(spark, out)

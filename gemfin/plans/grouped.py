@@ -339,6 +339,10 @@ SELECT Gemeenten, Jaar, 'Per inwoner', Taakveld, Document, Categorie,
        CASE WHEN Inwoners = 0 THEN NULL ELSE 1000 * Waarde / Inwoners END, Provincie, Grootteklasse
 FROM ({enrichment}) WHERE Inwoners IS NOT NULL"""
     out = {
+        "grouped_year_document": with_ctes(*ctes[:4])
+        + "SELECT Gemeenten, CAST(Jaar AS VARCHAR) AS Jaar, Taakveld, Document, Categorie, CAST(W AS DOUBLE) AS Waarde"
+        + " FROM (" + unpivot_rows("restated", "Gemeenten, Jaar, Taakveld, Document") + ")",
+        "grouped_csv_export": GROUPED_DATASET_SQL,
         "static_enrichment": with_ctes(*ctes) + enrichment,
         "per_capita_values": with_ctes(*ctes)
         + f"SELECT Gemeenten, Jaar, Stand, Taakveld, Document, Categorie, Waarde FROM ({per_capita})",

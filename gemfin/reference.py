@@ -16,6 +16,9 @@ from gemfin.sources.ledger import CURRENT_LEDGER_SQL
 
 REFERENCE_SQL: dict[str, str] = {
     "ingest_ledger_extracts": CURRENT_LEDGER_SQL,
+    "upsert_ledger_deliveries": CURRENT_LEDGER_SQL,
+    "stream_ledger_deliveries": CURRENT_LEDGER_SQL,
+    "stream_group_totals": taxonomy.TASK_GROUP_TOTALS_SQL,
     "task_measures": TASK_MEASURES_SQL,
     "task_group_totals": taxonomy.TASK_GROUP_TOTALS_SQL,
     "grouped_dataset": grouped.GROUPED_DATASET_SQL,
