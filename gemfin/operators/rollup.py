@@ -32,27 +32,35 @@ def parallel_rollups(
     sums: list[str],
     population: str | None = None,
     label: str = "Gemeenten",
+    entity_level: str | None = None,
 ) -> DataFrame:
     """Sum ``sums`` per ``base_keys`` for every level; one row per level, label and key.
 
     ``levels`` maps a level name to its class column (None for the country). The class
     value becomes ``label`` (as text); the country row is labelled ``Nederland``. With
-    ``population`` its known values are summed too, 0 when none is known.
+    ``population`` its known values are summed too, 0 when none is known. With
+    ``entity_level`` the members themselves (rows of one ``label``) come out as one more
+    grouping set of the same aggregation, keeping their own population (null if unknown),
+    so members and rollups share one pass over the input.
     """
     class_cols = [c for c in levels.values() if c]
     sets = [base_keys + ([c] if c else []) for c in levels.values()]
+    group_cols = [*base_keys, *class_cols]
+    if entity_level:
+        sets = [base_keys + [label], *sets]
+        group_cols = [*base_keys, label, *class_cols]
     aggs = [F.sum(s).alias(s) for s in sums]
     if population:
-        aggs.append(F.coalesce(F.sum(population), F.lit(0)).cast("bigint").alias(population))
-    aggs += [F.grouping(c).alias(f"_g_{c}") for c in class_cols]
-    rolled = df.groupingSets(sets, *base_keys, *class_cols).agg(*aggs)
+        aggs.append(F.sum(population).cast("bigint").alias("_pop"))
+    aggs += [F.grouping(c).alias(f"_g_{c}") for c in ([label] if entity_level else []) + class_cols]
+    rolled = df.groupingSets(sets, *group_cols).agg(*aggs)
 
     level: Column = F.lit(None).cast("string")
     name: Column = F.lit(None).cast("string")
     for lvl, c in levels.items():
         if c is None:
             in_level = F.lit(True)
-            for other in class_cols:
+            for other in class_cols + ([label] if entity_level else []):
                 in_level = in_level & (F.col(f"_g_{other}") == 1)
             value = F.lit(COUNTRY_NAME)
         else:
@@ -60,9 +68,18 @@ def parallel_rollups(
             value = F.col(c).cast("string")
         level = F.when(in_level, F.lit(lvl)).otherwise(level)
         name = F.when(in_level, value).otherwise(name)
+    if entity_level:
+        is_entity = F.col(f"_g_{label}") == 0
+        level = F.when(is_entity, F.lit(entity_level)).otherwise(level)
+        name = F.when(is_entity, F.col(label)).otherwise(name)
     out_cols = [level.alias("level"), name.alias(label), *base_keys, *sums]
     if population:
-        out_cols.append(population)
+        pop = F.col("_pop")
+        if entity_level:
+            pop = F.when(F.col(f"_g_{label}") == 0, pop).otherwise(F.coalesce(pop, F.lit(0).cast("bigint")))
+        else:
+            pop = F.coalesce(pop, F.lit(0).cast("bigint"))
+        out_cols.append(pop.alias(population))
     return rolled.select(*out_cols).where(F.col(label).isNotNull())
 
 

@@ -106,13 +106,10 @@ def detail_rows_exact(
     """Entities and the four parallel rollups as rows per measure, Waarde still exact."""
     entities = enriched_labels(lines, document_types, snapshots, match)
     base = ["Jaar", "Document", "Taakveld"]
-    wide = entities.select(
-        F.lit("municipality").alias("level"), "Gemeenten", *base, "Baten", "Lasten", "Inwonertal"
-    )
-    rollups = parallel_rollups(entities, base, DETAIL_LEVELS, ["Baten", "Lasten"], population="Inwonertal")
-    rows = unpivot_measures(
-        with_balance(wide.unionByName(rollups)), ["level", "Gemeenten", *base, "Inwonertal"]
+    wide = parallel_rollups(
+        entities, base, DETAIL_LEVELS, ["Baten", "Lasten"], population="Inwonertal", entity_level="municipality"
     )
+    rows = unpivot_measures(with_balance(wide), ["level", "Gemeenten", *base, "Inwonertal"])
     return rows.select(
         "level",
         "Gemeenten",

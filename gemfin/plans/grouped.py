@@ -155,15 +155,22 @@ def grouped_rollups_exact(entities: DataFrame, with_population: bool = True) ->
 def grouped_dataset_from_entities(
     entities: DataFrame, with_population: bool = True, with_rollups: bool = True
 ) -> DataFrame:
-    """Entities plus rollups, as rows per measure and basis."""
-    wide = entities.select(
-        F.lit(ENTITY).alias("level"), "Gemeenten", "Jaar", "Document", "Taakveld", "Baten", "Lasten", "Inwoners"
+    """Entities plus rollups, as rows per measure and basis.
+
+    Entities are one more grouping set of the rollup aggregation, so the restated rows
+    are computed once and feed every level.
+    """
+    levels = GROUPED_LEVELS if with_rollups else {}
+    wide = parallel_rollups(
+        entities,
+        ["Jaar", "Document", "Taakveld"],
+        levels,
+        ["Baten", "Lasten"],
+        population="Inwoners" if with_population else None,
+        entity_level=ENTITY,
     )
-    if with_rollups:
-        rollups = grouped_rollups_exact(entities, with_population)
-        if not with_population:
-            rollups = rollups.withColumn("Inwoners", F.lit(None).cast("bigint"))
-        wide = wide.unionByName(rollups)
+    if not with_population:
+        wide = wide.withColumn("Inwoners", F.lit(None).cast("bigint"))
     rows = unpivot_measures(
         with_balance(wide), ["level", "Gemeenten", "Jaar", "Document", "Taakveld", "Inwoners"]
     )

@@ -10,14 +10,17 @@ Plan shape, chosen for very large ledgers:
 
 1. The latest delivery per (source_file, Gemeenten) is a max over a struct,
    computed from a narrow scan (four columns) with map-side partial
-   aggregation, so a municipality with many rows never lands in one task.
+   aggregation, first per delivery, so a municipality with many rows never
+   lands in one task.
 2. File names are parsed on the distinct files only and mapped to a document
-   through ``document_types``; the small delivery table is joined back to the
-   lines on (source_file, Gemeenten, delivery_id). Spark's adaptive execution
+   through ``document_types``; the small table of current deliveries is joined
+   back to the lines on the numeric ``delivery_id`` (one delivery is one
+   municipality's submission of one file). Spark's adaptive execution
    broadcasts it when its measured size allows, else it sort-merge joins with
    skew splitting.
-3. Exact repeat rows collapse in one hash aggregation keyed by the whole row
-   identity (partial aggregation absorbs heavily repeated rows), which also
+3. Exact repeat rows collapse in one hash aggregation keyed by (delivery_id,
+   TaakveldBalanspost, Categorie) (partial aggregation absorbs heavily
+   repeated rows, and a hot delivery spreads over its tasks), which also
    detects a key holding two different rows, and fails the job on it.
 """
 
@@ -43,12 +46,11 @@ ROW_KEY = ["TaakveldBalanspost", "Categorie"]
 AMOUNT_COLUMNS = ["k_1ePlaatsing_1", "k_2ePlaatsing_2"]
 
 
-def extract_files(lines: DataFrame, document_types: DataFrame) -> DataFrame:
-    """Distinct extract file names with their year and document; null for malformed names.
+def parse_extract_files(files: DataFrame, document_types: DataFrame) -> DataFrame:
+    """Year and document of distinct extract file names; null for malformed names.
 
     A name is valid when it is four digits, a code listed in ``document_types`` and ``.csv``.
     """
-    files = lines.select("source_file").distinct()
     parsed = files.select(
         "source_file",
         year_of_extract().alias("Jaar"),
@@ -61,9 +63,23 @@ def extract_files(lines: DataFrame, document_types: DataFrame) -> DataFrame:
     )
 
 
+def extract_files(lines: DataFrame, document_types: DataFrame) -> DataFrame:
+    """Distinct extract file names of ``lines`` with their year and document."""
+    return parse_extract_files(lines.select("source_file").distinct(), document_types)
+
+
 def latest_deliveries(lines: DataFrame) -> DataFrame:
-    """The current delivery of every (source_file, Gemeenten): latest loaded_at, ties to larger id."""
-    latest = lines.groupBy(*DELIVERY_KEY).agg(
+    """The current delivery of every (source_file, Gemeenten): latest loaded_at, ties to larger id.
+
+    Lines are first reduced to one row per delivery on the numeric delivery key (cheap to
+    hash, partially aggregated), then to one row per municipality-file.
+    """
+    deliveries = lines.groupBy("delivery_id").agg(
+        F.first("source_file").alias("source_file"),
+        F.first("Gemeenten").alias("Gemeenten"),
+        F.max("loaded_at").alias("loaded_at"),
+    )
+    latest = deliveries.groupBy(*DELIVERY_KEY).agg(
         F.max(F.struct("loaded_at", "delivery_id")).alias("latest")
     )
     return latest.select(
@@ -74,8 +90,9 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def _current_deliveries(lines: DataFrame, document_types: DataFrame) -> DataFrame:
-    files = extract_files(lines, document_types)
-    return latest_deliveries(lines).join(files, "source_file", "left")
+    latest = latest_deliveries(lines)
+    files = parse_extract_files(latest.select("source_file").distinct(), document_types)
+    return latest.join(files, "source_file", "left")
 
 
 def current_extract_rows(
@@ -92,10 +109,12 @@ def current_extract_rows(
     (TaakveldBalanspost, Categorie).
     """
     amounts = amount_columns or AMOUNT_COLUMNS
-    current = _current_deliveries(lines, document_types).where(F.col("Document").isNotNull())
-    kept = lines.select(*DELIVERY_KEY, *ROW_KEY, *amounts, "delivery_id").join(
-        current, [*DELIVERY_KEY, "delivery_id"]
+    current = (
+        _current_deliveries(lines, document_types)
+        .where(F.col("Document").isNotNull())
+        .select("delivery_id", "Jaar", "Document", "loaded_at")
     )
+    kept = lines.select("delivery_id", "Gemeenten", *ROW_KEY, *amounts).join(current, "delivery_id")
     aggregates = []
     conflicts = []
     for a in amounts:
@@ -108,9 +127,16 @@ def current_extract_rows(
             F.col(a) != F.col(f"_max_{a}"),
             (F.col(f"_n_{a}") > 0) & (F.col(f"_n_{a}") < F.col("_n")),
         ]
-    grouped = kept.groupBy(
-        "Jaar", "Document", "Gemeenten", *ROW_KEY, "delivery_id", "loaded_at"
-    ).agg(F.count(F.lit(1)).alias("_n"), *aggregates)
+    # One delivery is one municipality's submission of one file, so the delivery key and the
+    # row key identify a row; the other columns are constant per delivery and ride along.
+    grouped = kept.groupBy("delivery_id", *ROW_KEY).agg(
+        F.first("Jaar").alias("Jaar"),
+        F.first("Document").alias("Document"),
+        F.first("Gemeenten").alias("Gemeenten"),
+        F.first("loaded_at").alias("loaded_at"),
+        F.count(F.lit(1)).alias("_n"),
+        *aggregates,
+    )
     if validate:
         conflict = conflicts[0]
         for c in conflicts[1:]:
