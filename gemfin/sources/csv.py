@@ -34,6 +34,10 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
     "mode": "FAILFAST",
+    # A field equal to nullValue reads as null. With a character that never occurs in text,
+    # only an unquoted empty field (how the writer stores a null) becomes null, while a
+    # quoted empty field stays an empty string.
+    "nullValue": "\u0000",
 }
 # Text a spreadsheet export uses for a missing number; read as null.
 MISSING_TOKENS = ("", "NA", "NaN", "nan", "N/A", "NULL", "null")
@@ -71,8 +75,7 @@ def read_ledger_extracts(
     frames = []
     for path in paths:
         header = spark.read.option("header", "true").csv(path).columns
-        cols = ["Gemeenten", "TaakveldBalanspost", "Categorie", *[a for a in amount_columns if a in header]]
-        raw = read_csv_text(spark, path, cols)
+        raw = read_csv_text(spark, path, header)
         frames.append(
             raw.select(
                 F.col("_metadata.file_name").alias("source_file"),
