@@ -66,11 +66,12 @@ def read_ledger_extracts(
     paths: list[str],
     amount_columns: tuple[str, ...] = ("k_1ePlaatsing_1", "k_2ePlaatsing_2"),
 ) -> DataFrame:
-    """Read ``<year><code>.csv`` ledger extracts into ledger lines with year and code.
+    """Read ``<year><code>.csv`` ledger extracts into landed-line form, with year and code.
 
     Each path is read on its own header, then the files are stacked by column name, so
     extracts with differently ordered columns line up. A missing path raises. Columns
-    beyond the key and the amounts are ignored; an absent amount column is null.
+    beyond the key and the amounts are ignored; an absent amount column is null. Every
+    file counts as one delivery per municipality, loaded when the file was last written.
     """
     frames = []
     for path in paths:
@@ -79,6 +80,7 @@ def read_ledger_extracts(
         frames.append(
             raw.select(
                 F.col("_metadata.file_name").alias("source_file"),
+                F.col("_metadata.file_modification_time").alias("loaded_at"),
                 "Gemeenten",
                 "TaakveldBalanspost",
                 "Categorie",
@@ -91,7 +93,14 @@ def read_ledger_extracts(
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.withColumns({"Jaar": year_of_extract(), "code": code_of_extract()})
+    # Each extract file is one complete delivery per municipality, received when it was written.
+    return out.withColumns(
+        {
+            "delivery_id": F.xxhash64("source_file", "Gemeenten"),
+            "Jaar": year_of_extract(),
+            "code": code_of_extract(),
+        }
+    )
 
 
 def detect_separator(spark: SparkSession, path: str, candidates: str = ",;\t|") -> str:

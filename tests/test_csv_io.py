@@ -97,3 +97,37 @@ def test_recent_csv_prints_exactly_four_decimals(spark, folder):
     write_csv(detail.recent_rows_as_text(rows).select(*detail.DETAIL_COLUMNS), folder)
     back = detail.read_recent_csv(spark, folder).collect()
     assert [(r["Waarde"], r["Taakveld"], r["Inwonertal"]) for r in back] == [("-0.0310", "0.1 ", None)]
+
+
+def test_grouped_dataset_from_csv_folders(spark, folder):
+    from tests import builders as b
+    from gemfin.plans.files import build_grouped_from_csv
+
+    extracts = os.path.join(folder, "extracts")
+    os.makedirs(extracts)
+    for year in range(2017, 2025):
+        for code in ("000", "005"):
+            with open(os.path.join(extracts, f"{year}{code}.csv"), "w", encoding="utf-8") as f:
+                f.write("Gemeenten,TaakveldBalanspost,Categorie,k_2ePlaatsing_2\n")
+                f.write(f"Aa,0.1 Bestuur,L1.1,{year - 2000}\n")
+    classes = os.path.join(folder, "classes.csv")
+    with open(classes, "w", encoding="utf-8") as f:
+        f.write("Gemeenten,Provincie,Grootteklasse,Inwoners\nAa,P1,klein,2000\n")
+    groups = b.task_groups(spark, [("Bestuur", "0.1 ")])
+    out = build_grouped_from_csv(
+        spark, extracts, classes, groups, b.no_crosswalk(spark), b.document_types(spark), os.path.join(folder, "out")
+    )
+    per = out.where("level = 'country' AND Stand = 'Per inwoner' AND Categorie = 'Lasten' AND Jaar = '2020'")
+    assert [r["Waarde"] for r in per.collect()] == [10.0, 10.0]
+    assert os.path.isdir(os.path.join(folder, "out", "csv"))
+
+
+def test_missing_extract_in_a_run_raises(spark, folder):
+    from tests import builders as b
+    from gemfin.plans.files import build_grouped_from_csv
+
+    with pytest.raises(AnalysisException):
+        build_grouped_from_csv(
+            spark, folder, os.path.join(folder, "none.csv"), b.task_groups(spark, [("x", "0")]),
+            b.no_crosswalk(spark), b.document_types(spark), os.path.join(folder, "out"),
+        ).collect()
