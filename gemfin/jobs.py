@@ -682,3 +682,28 @@ def stream_group_totals(spark: SparkSession, folder: str) -> DataFrame:
         totals_path=out,
     )
     return read_group_totals(spark, out)
+
+
+def per_capita_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipalities ranked within their province by per-inhabitant value, per year, file, group and measure."""
+    t = _tables(spark, folder)
+    rows = (
+        _grouped(spark, folder)
+        .where((F.col("level") == grouped_plan.ENTITY) & (F.col("Stand") == PER_INHABITANT))
+        .where(F.col("Waarde").isNotNull())
+        .join(static_classes(t.municipality_classes).select("Gemeenten", "Provincie"), "Gemeenten")
+        .where(F.col("Provincie").isNotNull())
+    )
+    ranked = compare.rank_within(rows, ["Provincie", "Jaar", "Document", "Taakveld", "Categorie"])
+    return ranked.select(
+        "Provincie", "Gemeenten", "Jaar", "Document", "Taakveld", "Categorie", "Waarde", "rank", "n_members"
+    )
+
+
+def multi_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per grouped total series, its first and last values over 2017-2024 and the yearly growth rate."""
+    rows = _grouped(spark, folder).where(F.col("Stand") == TOTAL)
+    series = ["level", "Gemeenten", "Taakveld", "Document", "Categorie"]
+    return compare.series_change(rows, series).select(
+        *series, "first_year", "last_year", "first_value", "last_value", "change", "yearly_growth"
+    )

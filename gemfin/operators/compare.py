@@ -45,3 +45,34 @@ def share_of_total(rows: DataFrame, group: list[str], value: str = "Waarde", tot
     return rows.withColumn(total, F.sum(value).over(w)).withColumn(
         "share", safe_ratio(F.col(value), F.col(total))
     )
+
+
+def rank_within(rows: DataFrame, group: list[str], value: str = "Waarde") -> DataFrame:
+    """Rank each row within its group by ``value``, highest first (ties share a rank), with group size.
+
+    Groups are peer groups within one year, document, task group and measure, so each
+    window partition holds at most the members of one peer group.
+    """
+    w = Window.partitionBy(*group).orderBy(F.col(value).desc())
+    return rows.withColumn("rank", F.rank().over(w).cast("bigint")).withColumn(
+        "n_members", F.count(F.lit(1)).over(Window.partitionBy(*group)).cast("bigint")
+    )
+
+
+def series_change(rows: DataFrame, series: list[str], year: str = "Jaar", value: str = "Waarde") -> DataFrame:
+    """Per series: first and last year with a value, both values, the change and the yearly growth rate.
+
+    The growth rate is ``(last / first) ** (1 / (last_year - first_year)) - 1``, null unless both
+    values are positive and the years differ.
+    """
+    present = rows.where(F.col(value).isNotNull()).withColumn("_y", F.col(year).cast("int"))
+    agg = present.groupBy(*series).agg(
+        F.min("_y").alias("first_year"),
+        F.max("_y").alias("last_year"),
+        F.min_by(value, "_y").alias("first_value"),
+        F.max_by(value, "_y").alias("last_value"),
+    )
+    span = F.col("last_year") - F.col("first_year")
+    ok = (F.col("first_value") > 0) & (F.col("last_value") > 0) & (span > 0)
+    growth = F.when(ok, F.pow(F.col("last_value") / F.col("first_value"), F.lit(1.0) / span) - F.lit(1.0))
+    return agg.withColumn("change", F.col("last_value") - F.col("first_value")).withColumn("yearly_growth", growth)

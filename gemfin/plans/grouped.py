@@ -426,6 +426,25 @@ LEFT JOIN (SELECT * FROM {g} WHERE level = 'province' AND Stand = 'Per inwoner')
 LEFT JOIN (SELECT * FROM {g} WHERE level = 'size_class' AND Stand = 'Per inwoner') s
   ON s.Gemeenten = c.Grootteklasse AND s.Jaar = m.Jaar AND s.Document = m.Document
  AND s.Taakveld = m.Taakveld AND s.Categorie = m.Categorie""",
+        "per_capita_rank": f"""
+SELECT c.Provincie, m.Gemeenten, m.Jaar, m.Document, m.Taakveld, m.Categorie, m.Waarde,
+       CAST(RANK() OVER (PARTITION BY c.Provincie, m.Jaar, m.Document, m.Taakveld, m.Categorie
+                         ORDER BY m.Waarde DESC) AS BIGINT) AS rank,
+       CAST(COUNT(*) OVER (PARTITION BY c.Provincie, m.Jaar, m.Document, m.Taakveld, m.Categorie) AS BIGINT)
+         AS n_members
+FROM (SELECT * FROM {g} WHERE level = 'municipality' AND Stand = 'Per inwoner' AND Waarde IS NOT NULL) m
+JOIN (SELECT DISTINCT Gemeenten, Provincie FROM municipality_classes WHERE Provincie IS NOT NULL) c
+  USING (Gemeenten)""",
+        "multi_year_change": f"""
+SELECT level, Gemeenten, Taakveld, Document, Categorie, first_year, last_year, first_value, last_value,
+       last_value - first_value AS change,
+       CASE WHEN first_value > 0 AND last_value > 0 AND last_year > first_year
+            THEN pow(last_value / first_value, 1.0 / (last_year - first_year)) - 1 END AS yearly_growth
+FROM (SELECT level, Gemeenten, Taakveld, Document, Categorie,
+             MIN(CAST(Jaar AS INTEGER)) AS first_year, MAX(CAST(Jaar AS INTEGER)) AS last_year,
+             arg_min(Waarde, CAST(Jaar AS INTEGER)) AS first_value,
+             arg_max(Waarde, CAST(Jaar AS INTEGER)) AS last_value
+      FROM {g} WHERE Stand = 'Totaal' AND Waarde IS NOT NULL GROUP BY ALL)""",
         "group_share_of_expense": f"""
 SELECT level, Gemeenten, Jaar, Document, Taakveld, Waarde, total_lasten,
        CASE WHEN total_lasten = 0 THEN NULL ELSE Waarde / total_lasten END AS share
