@@ -13,7 +13,7 @@ values, and partial aggregation keeps a hot municipality or task spread out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from gemfin.functions import EXPENSE_PREFIX, INCOME_PREFIX, conditional_sum, is_balance_sheet
 
@@ -24,7 +24,7 @@ FILE_KEY = ["Jaar", "Document"]
 
 def task_measures_exact(
     ledger: DataFrame,
-    amount: str = DEFAULT_AMOUNT,
+    amount: str | Column = DEFAULT_AMOUNT,
     keys: tuple[str, ...] = ("Jaar", "Document", "Gemeenten", "TaakveldBalanspost"),
 ) -> DataFrame:
     """Exact Baten and Lasten per ``keys`` over non-balance-sheet tasks.
@@ -92,3 +92,16 @@ def _task_measures_sql() -> str:
 
 # Reference SQL (DuckDB): income, expense and balance per municipality, task and file.
 TASK_MEASURES_SQL = _task_measures_sql()
+
+
+def amount_for_years(default: str = DEFAULT_AMOUNT, overrides: dict[int, str] | None = None, year: str = "Jaar"):
+    """The amount column per ledger year: ``default`` except where ``overrides`` names another one.
+
+    Returns ``(column, names)``: the amount as a Column and the stored columns it reads.
+    """
+    amount = F.col(default)
+    names = {default}
+    for y, other in (overrides or {}).items():
+        amount = F.when(F.col(year) == y, F.col(other)).otherwise(amount)
+        names.add(other)
+    return amount, sorted(names)
