@@ -39,9 +39,13 @@ def label_prefix_map(labels: DataFrame, match: str = PREFIX, label: str = "Taakv
     return candidates.join(labels.select(*FILE_KEY, F.col(label).alias("Taakveld")), [*FILE_KEY, "Taakveld"])
 
 
-def label_totals_exact(measures: DataFrame, match: str = PREFIX) -> DataFrame:
-    """Exact Baten and Lasten per (Jaar, Document, Gemeenten, Taakveld = label)."""
-    mapping = label_prefix_map(file_labels(measures), match)
+def label_totals_exact(measures: DataFrame, match: str = PREFIX, labels: DataFrame | None = None) -> DataFrame:
+    """Exact Baten and Lasten per (Jaar, Document, Gemeenten, Taakveld = label).
+
+    ``labels`` lists the (Jaar, Document, TaakveldBalanspost) of each file; by default those of
+    the measures themselves.
+    """
+    mapping = label_prefix_map(file_labels(measures) if labels is None else labels, match)
     return (
         measures.join(mapping, [*FILE_KEY, "TaakveldBalanspost"])
         .groupBy(*FILE_KEY, "Gemeenten", "Taakveld")

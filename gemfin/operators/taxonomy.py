@@ -45,9 +45,14 @@ def group_totals_exact(
     task_groups: DataFrame,
     keys: tuple[str, ...] = ("Jaar", "Document", "Gemeenten"),
     measure_columns: tuple[str, ...] = ("Baten", "Lasten"),
+    labels: DataFrame | None = None,
 ) -> DataFrame:
-    """Sum exact measures per ``keys`` and task group (as ``Taakveld``); unmapped tasks drop out."""
-    mapping = label_groups(measures, task_groups)
+    """Sum exact measures per ``keys`` and task group (as ``Taakveld``); unmapped tasks drop out.
+
+    ``labels`` (any frame with ``TaakveldBalanspost``) lists the labels to classify; by default
+    the measures' own labels. Passing a cheaper source keeps the facts from being computed twice.
+    """
+    mapping = label_groups(measures if labels is None else labels, task_groups)
     return (
         measures.join(mapping, "TaakveldBalanspost")
         .groupBy(*keys, F.col("group_name").alias("Taakveld"))

@@ -14,14 +14,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from gemfin.functions import fail_when
+from gemfin.functions import fail_when, is_balance_sheet
 from gemfin.operators.enrich import attach_snapshot, snapshot_gaps
 from gemfin.operators.labels import PREFIX, label_totals_exact
 from gemfin.operators.measures import DEFAULT_AMOUNT, task_measures_exact, unpivot_measures, with_balance
 from gemfin.operators.rollup import DETAIL_LEVELS, parallel_rollups
 from gemfin.plans.grouped import restrict_years
 from gemfin.sources.classes import snapshot_year
-from gemfin.sources.ledger import current_extract_rows
+from gemfin.sources.ledger import current_deliveries, current_extract_rows, current_file_labels
 
 DETAIL_YEARS = (2017, 2026)
 # Last ledger year read per document in the detail dataset.
@@ -52,7 +52,15 @@ def detail_labels_exact(
     lines: DataFrame, document_types: DataFrame, match: str = PREFIX, limit_to_available: bool = True
 ) -> DataFrame:
     """Exact Baten and Lasten per (Jaar, Document, Gemeenten, Taakveld = task label)."""
-    return label_totals_exact(detail_measures_exact(lines, document_types, limit_to_available=limit_to_available), match)
+    lines = restrict_years(lines, DETAIL_YEARS if limit_to_available else None)
+    current = current_deliveries(lines, document_types)
+    ledger = current_extract_rows(lines, document_types, [DEFAULT_AMOUNT], current=current)
+    measures = task_measures_exact(ledger, DEFAULT_AMOUNT)
+    labels = current_file_labels(lines, current).where(~is_balance_sheet())
+    if limit_to_available:
+        measures = measures.where(available())
+        labels = labels.where(available())
+    return label_totals_exact(measures, match, labels)
 
 
 def detail_year_document(

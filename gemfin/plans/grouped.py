@@ -26,7 +26,7 @@ from gemfin.operators.restatement import APPORTION, restate
 from gemfin.operators.rollup import GROUPED_LEVELS, parallel_rollups
 from gemfin.operators.taxonomy import group_totals_exact
 from gemfin.sources.classes import has_class_columns, population_column, static_classes
-from gemfin.sources.ledger import current_extract_rows
+from gemfin.sources.ledger import current_deliveries, current_extract_rows, current_file_labels
 
 GROUPED_YEARS = (2017, 2024)
 ENTITY = "municipality"
@@ -54,9 +54,11 @@ def group_measures_exact(
     validate: bool = True,
 ) -> DataFrame:
     """Unrestated exact Baten and Lasten per (Jaar, Document, Gemeenten, Taakveld = task group)."""
-    ledger = current_extract_rows(restrict_years(lines, years), document_types, [amount], validate)
+    lines = restrict_years(lines, years)
+    current = current_deliveries(lines, document_types)
+    ledger = current_extract_rows(lines, document_types, [amount], validate, current)
     measures = task_measures_exact(ledger, amount)
-    return group_totals_exact(measures, task_groups)
+    return group_totals_exact(measures, task_groups, labels=current_file_labels(lines, current))
 
 
 def restated_groups_exact(

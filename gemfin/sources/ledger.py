@@ -95,25 +95,64 @@ def _current_deliveries(lines: DataFrame, document_types: DataFrame) -> DataFram
     return latest.join(files, "source_file", "left")
 
 
+# Current deliveries (one row per municipality-file, four narrow columns) are broadcast to the
+# line scan up to this many rows; beyond it the join shuffles both sides by delivery_id.
+MAX_BROADCAST_DELIVERIES = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The table is checkpointed to the session's shared checkpoint folder first, so its size is
+    measured once and the join reads the stored rows instead of recomputing them.
+    """
+    from gemfin.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(small.sparkSession)
+    stored = small.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def current_deliveries(lines: DataFrame, document_types: DataFrame) -> DataFrame:
+    """(delivery_id, Jaar, Document, loaded_at) of every valid file's current deliveries.
+
+    Stored once per job (see ``bounded_broadcast``) so every consumer reads the same rows.
+    """
+    current = (
+        _current_deliveries(lines, document_types)
+        .where(F.col("Document").isNotNull())
+        .select("delivery_id", "Jaar", "Document", "loaded_at")
+    )
+    return bounded_broadcast(current, MAX_BROADCAST_DELIVERIES)
+
+
+def current_file_labels(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """Distinct (Jaar, Document, TaakveldBalanspost) of the current extracts.
+
+    Read from a two-column projection of the lines, reduced per delivery before the join,
+    so listing labels never repeats the full current-extract computation.
+    """
+    labels = lines.select("delivery_id", "TaakveldBalanspost").distinct()
+    return labels.join(current, "delivery_id").select("Jaar", "Document", "TaakveldBalanspost").distinct()
+
+
 def current_extract_rows(
     lines: DataFrame,
     document_types: DataFrame,
     amount_columns: list[str] | None = None,
     validate: bool = True,
+    current: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of every valid file's current extract, one per distinct row, typed and labelled.
 
     ``amount_columns`` limits which amount columns are carried (both by default), so a
     job that needs one amount never reads the other from storage. With ``validate``
     the job fails when a kept delivery holds two different rows for one
-    (TaakveldBalanspost, Categorie).
+    (TaakveldBalanspost, Categorie). ``current`` reuses a ``current_deliveries`` result.
     """
     amounts = amount_columns or AMOUNT_COLUMNS
-    current = (
-        _current_deliveries(lines, document_types)
-        .where(F.col("Document").isNotNull())
-        .select("delivery_id", "Jaar", "Document", "loaded_at")
-    )
+    if current is None:
+        current = current_deliveries(lines, document_types)
     kept = lines.select("delivery_id", "Gemeenten", *ROW_KEY, *amounts).join(current, "delivery_id")
     aggregates = []
     conflicts = []
