@@ -476,13 +476,9 @@ def unmatched_class_names(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _grouped_stored_or_computed(spark: SparkSession, folder: str) -> DataFrame:
-    return _grouped(spark, folder)
-
-
 def budget_vs_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Grouped budget figures beside annual-account figures, with difference and ratio."""
-    rows = _grouped_stored_or_computed(spark, folder)
+    rows = _grouped(spark, folder)
     return compare.budget_vs_accounts(rows, ["level", "Gemeenten", "Jaar", "Stand", "Taakveld", "Categorie"])
 
 
@@ -494,7 +490,7 @@ def budget_vs_accounts_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
     """Every grouped figure with the previous year's value on the same boundaries."""
-    rows = _grouped_stored_or_computed(spark, folder)
+    rows = _grouped(spark, folder)
     return compare.year_over_year(rows, ["level", "Gemeenten", "Stand", "Taakveld", "Document", "Categorie"])
 
 
@@ -523,7 +519,7 @@ def peer_deviation_per_capita(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_share_of_expense(spark: SparkSession, folder: str) -> DataFrame:
     """Each task group's share of total expense per entity, year and document."""
-    rows = _grouped_stored_or_computed(spark, folder).where(
+    rows = _grouped(spark, folder).where(
         (F.col("Stand") == TOTAL) & (F.col("Categorie") == "Lasten")
     )
     shared = compare.share_of_total(rows, ["level", "Gemeenten", "Jaar", "Document"], total="total_lasten")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from gemfin.functions import fail_when, is_balance_sheet
-from gemfin.operators.enrich import attach_snapshot, snapshot_gaps
+from gemfin.operators.enrich import attach_snapshot
 from gemfin.operators.labels import PREFIX, label_totals_exact
 from gemfin.operators.measures import DEFAULT_AMOUNT, task_measures_exact, unpivot_measures, with_balance
 from gemfin.operators.rollup import DETAIL_LEVELS, parallel_rollups
@@ -27,7 +27,6 @@ DETAIL_YEARS = (2017, 2026)
 # Last ledger year read per document in the detail dataset.
 LAST_YEAR_PER_DOCUMENT = {"Begroting": 2026, "Jaarrekening": 2024}
 DETAIL_COLUMNS = ["level", "Gemeenten", "Jaar", "Document", "Taakveld", "Categorie", "Waarde", "Inwonertal"]
-SNAPSHOT_COLUMNS = ["Provincie", "Gemeentegrootte", "Stedelijkheid", "Inwonertal"]
 
 
 def available(year: str = "Jaar", document: str = "Document") -> F.Column:
