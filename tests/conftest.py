@@ -9,7 +9,7 @@ from gemfin.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="gemfin-tests-")
-    session = local_session(4, shuffle_partitions=4, checkpoint_dir=os.path.join(scratch, "checkpoints"))
+    session = local_session(8, shuffle_partitions=4, checkpoint_dir=os.path.join(scratch, "checkpoints"))
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "rdd"))
     yield session
     session.stop()
