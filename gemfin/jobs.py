@@ -703,3 +703,12 @@ def multi_year_change(spark: SparkSession, folder: str) -> DataFrame:
     return compare.series_change(rows, series).select(
         *series, "first_year", "last_year", "first_value", "last_value", "change", "yearly_growth"
     )
+
+
+def boundary_change_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """For merged, split and new municipalities: the years they report against their rule years."""
+    t = _tables(spark, folder)
+    current = ledger_source.current_deliveries(t.iv3_lines, t.document_types).join(
+        t.iv3_lines.select("delivery_id", "Gemeenten").distinct(), "delivery_id"
+    )
+    return coverage.boundary_change_timeline(current, t.boundary_changes)

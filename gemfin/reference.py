@@ -8,11 +8,12 @@ layout checked by round trip) have no entry.
 
 from __future__ import annotations
 
-from gemfin.operators import multiplier, quality, restatement, taxonomy
+from gemfin.operators import coverage, multiplier, quality, restatement, taxonomy
 from gemfin.operators.measures import TASK_MEASURES_SQL
 from gemfin.plans import detail, grouped
 from gemfin.sources import rules
-from gemfin.sources.ledger import CURRENT_LEDGER_SQL
+from gemfin.sources.ledger import CURRENT_LEDGER_CTE, CURRENT_LEDGER_SQL
+from gemfin.sql_parts import with_ctes
 
 REFERENCE_SQL: dict[str, str] = {
     "ingest_ledger_extracts": CURRENT_LEDGER_SQL,
@@ -38,6 +39,7 @@ REFERENCE_SQL: dict[str, str] = {
     "split_weight_totals": rules.SPLIT_WEIGHT_TOTALS_SQL,
     "gross_up_multiplier": multiplier.GROSS_UP_MULTIPLIER_SQL,
     "gross_up_multiplier_exact": multiplier.GROSS_UP_MULTIPLIER_EXACT_SQL,
+    "boundary_change_timeline": with_ctes(CURRENT_LEDGER_CTE) + coverage.BOUNDARY_CHANGE_TIMELINE_SELECT,
     **grouped.ANALYSIS_SQL,
     **detail.DETAIL_ANALYSIS_SQL,
     **quality.QUALITY_SQL,
