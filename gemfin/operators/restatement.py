@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from gemfin.sources.rules import ordered_edges, sequential_edges
+from gemfin.sources.rules import sequential_edges, validated_edges
 
 APPORTION = "apportion"
 SEQUENTIAL = "sequential"
@@ -35,7 +35,7 @@ _AMOUNT_TYPE = "decimal(30,3)"
 
 def prepared_edges(boundary_changes: DataFrame, validate: bool = True) -> DataFrame:
     """Validated edges with the columns both restatement modes need."""
-    edges = ordered_edges(boundary_changes, validate)
+    edges = validated_edges(boundary_changes, validate)
     return sequential_edges(edges).select(
         F.col("source").alias("_source"),
         F.col("target").alias("_target"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from gemfin.functions.columns import with_row_position
+
 
 class CrosswalkError(ValueError):
     """The crosswalk cannot be applied by the restatement."""
@@ -55,20 +57,24 @@ def check_crosswalk(boundary_changes: DataFrame) -> None:
         raise CrosswalkError(f"crosswalk rejected: {problems}")
 
 
+def validated_edges(boundary_changes: DataFrame, validate: bool = True) -> DataFrame:
+    """The crosswalk's distinct edges, after checking that restatement can apply them."""
+    if validate:
+        check_crosswalk(boundary_changes)
+    return boundary_changes.select("rule_no", "target", "last_year", "edge_no", "source", "weight").distinct()
+
+
 def ordered_edges(boundary_changes: DataFrame, validate: bool = True) -> DataFrame:
     """The crosswalk's edges in application order, with position, self flag and target count.
 
-    ``ord`` is the edge's position, from 1, in ascending (rule_no, edge_no); the crosswalk is
-    a rule table with one row per edge, so one ordered window over it is cheap.
+    ``ord`` is the edge's position, from 1, in ascending (rule_no, edge_no), numbered across
+    range partitions so no single task holds the whole crosswalk.
     """
-    if validate:
-        check_crosswalk(boundary_changes)
-    edges = boundary_changes.select("rule_no", "target", "last_year", "edge_no", "source", "weight").distinct()
+    edges = validated_edges(boundary_changes, validate)
     n_targets = edges.groupBy("source").agg(F.count_distinct("target").alias("n_targets"))
+    numbered = with_row_position(edges.join(n_targets, "source"), ["rule_no", "edge_no"], "ord")
     return (
-        edges.join(n_targets, "source")
-        .withColumn("ord", F.row_number().over(Window.orderBy("rule_no", "edge_no")).cast("bigint"))
-        .withColumn("is_self", F.col("source") == F.col("target"))
+        numbered.withColumn("is_self", F.col("source") == F.col("target"))
         .select(
             "ord", "rule_no", "target", "last_year", "edge_no", "source", "weight", "is_self",
             F.col("n_targets").cast("bigint"),

@@ -82,3 +82,13 @@ def test_split_weights_are_not_renormalised(spark):
     rules = [(1, "X", 2018, 1, "S", 0.884), (2, "Y", 2018, 1, "S", 0.1157)]
     out = restate(facts(spark, 2017).where(F.col("Gemeenten") == "S"), b.crosswalk(spark, rules), ["Jaar", "Document", "TaakveldBalanspost"], ["Baten"])
     assert sum(float(r["Baten"]) for r in out.collect()) == pytest.approx(50 * 0.9997)
+
+
+def test_row_positions_are_dense_across_partitions(spark):
+    from gemfin.functions.columns import with_row_position
+
+    df = spark.range(0, 1000).selectExpr("id % 37 AS a", "id AS b")
+    got = with_row_position(df, ["a", "b"], "pos", partitions=7).orderBy("pos").collect()
+    expected = sorted((r["a"], r["b"]) for r in df.collect())
+    assert [(r["a"], r["b"]) for r in got] == expected
+    assert [r["pos"] for r in got] == list(range(1, 1001))
