@@ -196,9 +196,14 @@ def current_ledger(lines: DataFrame, document_types: DataFrame, validate: bool =
 
 
 def quarantined_lines(lines: DataFrame, document_types: DataFrame) -> DataFrame:
-    """Raw lines whose source_file is not a valid extract name; they never reach the ledger."""
-    bad_files = extract_files(lines, document_types).where(F.col("Document").isNull())
-    return lines.join(bad_files.select("source_file"), "source_file", "left_semi")
+    """Raw lines whose source_file is not a valid extract name; they never reach the ledger.
+
+    The check is a per-row filter against the known document codes (a small dimension read
+    once), so setting lines aside never shuffles the ledger.
+    """
+    codes = sorted(r[0] for r in document_types.select("code").distinct().collect())
+    valid = year_of_extract().isNotNull() & code_of_extract().isin(codes)
+    return lines.where(~F.coalesce(valid, F.lit(False)))
 
 
 def write_current_ledger(ledger: DataFrame, path: str) -> None:
