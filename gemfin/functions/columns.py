@@ -104,32 +104,3 @@ def null_safe_differs(a: str | Column, b: str | Column) -> Column:
     """True when two values differ, a null differing from a number and two nulls being equal."""
     return ~col_of(a).eqNullSafe(col_of(b))
 
-
-def with_row_position(df, order_cols: list[str], name: str = "position", partitions: int | None = None):
-    """``df`` with a dense 1-based position in ``order_cols`` order, computed without one big task.
-
-    Rows are range-partitioned and sorted on ``order_cols`` and stored once (``checkpoint``),
-    so the partitioning is fixed; each partition's row count (one row per partition) gives its
-    offset, and the position is that offset plus the row number inside the partition. Only the
-    per-partition counts, bounded by the number of partitions, pass through a single task.
-    ``order_cols`` must identify rows uniquely for the positions to be deterministic.
-    """
-    from pyspark.sql import Window
-
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        df.repartitionByRange(n, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_part").orderBy(*order_cols)
-    return (
-        ordered.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.row_number().over(inside)).cast("bigint"))
-        .drop("_part", "_offset")
-    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from gemfin.functions import conditional_sum, exact_sum, is_balance_sheet, safe_ratio
+from gemfin.functions.frames import bounded_broadcast
 from gemfin.operators import compare, coverage, quality
 from gemfin.operators.enrich import (
     PER_INHABITANT,
@@ -530,7 +531,7 @@ def category_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Nationwide task-group amounts per economic category, with shares of the group's expense."""
     t = _tables(spark, folder)
     ledger = _current(t, ["k_2ePlaatsing_2"]).where(~is_balance_sheet())
-    mapping = label_groups(ledger, t.task_groups)
+    mapping = bounded_broadcast(label_groups(ledger, t.task_groups))
     per_cat = (
         ledger.join(mapping, "TaakveldBalanspost")
         .groupBy("Jaar", "Document", F.col("group_name").alias("Taakveld"), "Categorie")
@@ -570,7 +571,8 @@ def unmapped_task_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Non-balance-sheet tasks in no task group, which drop out of the grouped dataset."""
     t = _tables(spark, folder)
     measures = _task_measures_exact(t)
-    unmapped = measures.join(label_groups(measures, t.task_groups), "TaakveldBalanspost", "left_anti")
+    mapped = bounded_broadcast(label_groups(measures, t.task_groups).select("TaakveldBalanspost").distinct())
+    unmapped = measures.join(mapped, "TaakveldBalanspost", "left_anti")
     return unmapped.groupBy("TaakveldBalanspost").agg(
         F.count_distinct("Jaar", "Document").cast("bigint").alias("n_files"),
         F.count_distinct("Gemeenten").cast("bigint").alias("n_municipalities"),

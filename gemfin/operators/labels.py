@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from gemfin.functions.frames import bounded_broadcast
+
 FILE_KEY = ["Jaar", "Document"]
 PREFIX = "prefix"
 EXACT = "exact"
@@ -45,7 +47,7 @@ def label_totals_exact(measures: DataFrame, match: str = PREFIX, labels: DataFra
     ``labels`` lists the (Jaar, Document, TaakveldBalanspost) of each file; by default those of
     the measures themselves.
     """
-    mapping = label_prefix_map(file_labels(measures) if labels is None else labels, match)
+    mapping = bounded_broadcast(label_prefix_map(file_labels(measures) if labels is None else labels, match))
     return (
         measures.join(mapping, [*FILE_KEY, "TaakveldBalanspost"])
         .groupBy(*FILE_KEY, "Gemeenten", "Taakveld")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from gemfin.functions import null_safe_differs, parse_decimal_comma_integer, year_of_snapshot
+from gemfin.functions.frames import bounded_broadcast
 
 LINE_COLUMNS = [
     "source_file",
@@ -80,10 +81,20 @@ def redelivery_changes(lines: DataFrame) -> DataFrame:
     """
     deliveries = lines.select("source_file", "Gemeenten", "delivery_id", "loaded_at").distinct()
     order = Window.partitionBy("source_file", "Gemeenten").orderBy("loaded_at", "delivery_id")
-    pairs = deliveries.withColumn("previous_delivery_id", F.lag("delivery_id").over(order)).where(
-        F.col("previous_delivery_id").isNotNull()
+    pairs = bounded_broadcast(
+        deliveries.withColumn("previous_delivery_id", F.lag("delivery_id").over(order)).where(
+            F.col("previous_delivery_id").isNotNull()
+        )
+    )
+    involved = pairs.select("delivery_id").unionByName(
+        pairs.select(F.col("previous_delivery_id").alias("delivery_id"))
+    ).distinct()
+    # Only lines of deliveries that replaced, or were replaced by, another are compared.
+    rows = (
+        lines.join(bounded_broadcast(involved), "delivery_id", "left_semi")
+        .select("delivery_id", "TaakveldBalanspost", "Categorie", "k_2ePlaatsing_2")
+        .distinct()
     )
-    rows = lines.select("delivery_id", "TaakveldBalanspost", "Categorie", "k_2ePlaatsing_2").distinct()
     new = rows.join(pairs.select("delivery_id", "previous_delivery_id"), "delivery_id").withColumnRenamed(
         "k_2ePlaatsing_2", "new_amount"
     )

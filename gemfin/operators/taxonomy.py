@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from gemfin.functions.frames import bounded_broadcast
+
 
 def label_groups(labels: DataFrame, task_groups: DataFrame, label: str = "TaakveldBalanspost") -> DataFrame:
     """Map each distinct label to every task group it belongs to.
@@ -52,7 +54,7 @@ def group_totals_exact(
     ``labels`` (any frame with ``TaakveldBalanspost``) lists the labels to classify; by default
     the measures' own labels. Passing a cheaper source keeps the facts from being computed twice.
     """
-    mapping = label_groups(measures if labels is None else labels, task_groups)
+    mapping = bounded_broadcast(label_groups(measures if labels is None else labels, task_groups))
     return (
         measures.join(mapping, "TaakveldBalanspost")
         .groupBy(*keys, F.col("group_name").alias("Taakveld"))

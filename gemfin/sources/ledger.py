@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from gemfin.functions import code_of_extract, fail_when, year_of_extract
+from gemfin.functions.frames import bounded_broadcast
 
 CURRENT_LEDGER_COLUMNS = [
     "Jaar",
@@ -100,19 +101,6 @@ def _current_deliveries(lines: DataFrame, document_types: DataFrame) -> DataFram
 MAX_BROADCAST_DELIVERIES = 2_000_000
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The table is checkpointed to the session's shared checkpoint folder first, so its size is
-    measured once and the join reads the stored rows instead of recomputing them.
-    """
-    from gemfin.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(small.sparkSession)
-    stored = small.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
-
-
 def current_deliveries(lines: DataFrame, document_types: DataFrame) -> DataFrame:
     """(delivery_id, Jaar, Document, loaded_at) of every valid file's current deliveries.
 

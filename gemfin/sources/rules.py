@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from gemfin.functions.columns import with_row_position
+from gemfin.functions.frames import with_row_position
 
 
 class CrosswalkError(ValueError):

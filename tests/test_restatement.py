@@ -85,7 +85,7 @@ def test_split_weights_are_not_renormalised(spark):
 
 
 def test_row_positions_are_dense_across_partitions(spark):
-    from gemfin.functions.columns import with_row_position
+    from gemfin.functions.frames import with_row_position
 
     df = spark.range(0, 1000).selectExpr("id % 37 AS a", "id AS b")
     got = with_row_position(df, ["a", "b"], "pos", partitions=7).orderBy("pos").collect()
