@@ -710,7 +710,5 @@ def multi_year_change(spark: SparkSession, folder: str) -> DataFrame:
 def boundary_change_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """For merged, split and new municipalities: the years they report against their rule years."""
     t = _tables(spark, folder)
-    current = ledger_source.current_deliveries(t.iv3_lines, t.document_types).join(
-        t.iv3_lines.select("delivery_id", "Gemeenten").distinct(), "delivery_id"
-    )
+    current = ledger_source.current_deliveries(t.iv3_lines, t.document_types)
     return coverage.boundary_change_timeline(current, t.boundary_changes)

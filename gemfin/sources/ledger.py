@@ -109,7 +109,7 @@ def current_deliveries(lines: DataFrame, document_types: DataFrame) -> DataFrame
     current = (
         _current_deliveries(lines, document_types)
         .where(F.col("Document").isNotNull())
-        .select("delivery_id", "Jaar", "Document", "loaded_at")
+        .select("delivery_id", "Jaar", "Document", "Gemeenten", "loaded_at")
     )
     return bounded_broadcast(current, MAX_BROADCAST_DELIVERIES)
 
@@ -141,7 +141,9 @@ def current_extract_rows(
     amounts = amount_columns or AMOUNT_COLUMNS
     if current is None:
         current = current_deliveries(lines, document_types)
-    kept = lines.select("delivery_id", "Gemeenten", *ROW_KEY, *amounts).join(current, "delivery_id")
+    kept = lines.select("delivery_id", *ROW_KEY, *amounts).join(
+        current.select("delivery_id"), "delivery_id", "left_semi"
+    )
     aggregates = []
     conflicts = []
     for a in amounts:
@@ -155,14 +157,12 @@ def current_extract_rows(
             (F.col(f"_n_{a}") > 0) & (F.col(f"_n_{a}") < F.col("_n")),
         ]
     # One delivery is one municipality's submission of one file, so the delivery key and the
-    # row key identify a row; the other columns are constant per delivery and ride along.
-    grouped = kept.groupBy("delivery_id", *ROW_KEY).agg(
-        F.first("Jaar").alias("Jaar"),
-        F.first("Document").alias("Document"),
-        F.first("Gemeenten").alias("Gemeenten"),
-        F.first("loaded_at").alias("loaded_at"),
-        F.count(F.lit(1)).alias("_n"),
-        *aggregates,
+    # row key identify a row; the delivery's file, year, document, municipality and arrival
+    # time are attached after the repeats have collapsed.
+    grouped = (
+        kept.groupBy("delivery_id", *ROW_KEY)
+        .agg(F.count(F.lit(1)).alias("_n"), *aggregates)
+        .join(current, "delivery_id")
     )
     if validate:
         conflict = conflicts[0]
