@@ -70,3 +70,12 @@ def test_filters_and_columns_reach_the_ledger_scan(spark, tiny):
     assert "StringStartsWith(TaakveldBalanspost,A)" in plan
     assert "GreaterThanOrEqual(source_file,2017)" in plan
     assert "k_2ePlaatsing_2" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("name", ["grouped_dataset_sequential", "detail_exact_labels"])
+def test_amounts_are_read_from_the_ledger_once(spark, tiny, name):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plan = getattr(jobs, name)(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
+    assert sum("k_2ePlaatsing_2" in s for s in schemas) == 1
