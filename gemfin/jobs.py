@@ -712,3 +712,11 @@ def boundary_change_timeline(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     current = ledger_source.current_deliveries(t.iv3_lines, t.document_types)
     return coverage.boundary_change_timeline(current, t.boundary_changes)
+
+
+def restated_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly snapshot populations restated onto later boundaries, for per-inhabitant series."""
+    t = _tables(spark, folder)
+    known = _snapshots(t).where(F.col("Inwonertal").isNotNull()).select("Jaar", "Gemeenten", "Inwonertal")
+    restated = restate(known, t.boundary_changes, ["Jaar"], ["Inwonertal"], APPORTION)
+    return restated.select("Jaar", "Gemeenten", F.col("Inwonertal").cast("double").alias("Inwonertal"))

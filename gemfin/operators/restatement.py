@@ -237,3 +237,19 @@ RESTATEMENT_SEQUENTIAL_SQL = _SQL[SEQUENTIAL]
 RESTATEMENT_CONSERVATION_SQL = _SQL["conservation"]
 RESTATEMENT_CONTRIBUTIONS_SQL = _SQL["contributions"]
 SEQUENTIAL_LOSSES_SQL = _SQL["losses"]
+
+
+# Reference SQL (DuckDB): yearly snapshot populations restated onto later boundaries.
+RESTATED_POPULATION_SQL = """
+WITH snap AS (
+  SELECT DISTINCT CAST(substr(source_file, 1, 4) AS INTEGER) AS Jaar, Gemeenten,
+         CASE WHEN regexp_full_match(Inwonertal, '[0-9]+(,[0-9]+)?')
+              THEN CAST(CAST(replace(Inwonertal, ',', '.') AS DECIMAL(38,6)) AS BIGINT) END AS Inwonertal
+  FROM yearly_classes
+)
+SELECT f.Jaar, COALESCE(e.target, f.Gemeenten) AS Gemeenten,
+       CAST(SUM(CAST(f.Inwonertal AS DECIMAL(30,3)) * COALESCE(e.weight, 1)) AS DOUBLE) AS Inwonertal
+FROM (SELECT * FROM snap WHERE Inwonertal IS NOT NULL) f
+LEFT JOIN (SELECT DISTINCT * FROM boundary_changes) e ON e.source = f.Gemeenten AND f.Jaar <= e.last_year
+GROUP BY ALL
+"""

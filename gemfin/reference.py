@@ -35,6 +35,7 @@ REFERENCE_SQL: dict[str, str] = {
     "restatement_conservation": restatement.RESTATEMENT_CONSERVATION_SQL,
     "restatement_contributions": restatement.RESTATEMENT_CONTRIBUTIONS_SQL,
     "sequential_losses": restatement.SEQUENTIAL_LOSSES_SQL,
+    "restated_population": restatement.RESTATED_POPULATION_SQL,
     "validate_boundary_rules": rules.VALIDATE_BOUNDARY_RULES_SQL,
     "split_weight_totals": rules.SPLIT_WEIGHT_TOTALS_SQL,
     "gross_up_multiplier": multiplier.GROSS_UP_MULTIPLIER_SQL,
