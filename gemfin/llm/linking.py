@@ -1,9 +1,12 @@
 """Links between similar sets, and their connected components.
 
-Sets that agree on a band of their sketch share a bucket. A bucket first links all members to one
-of them. Once those links have formed components, only pairs across components are left to test,
-and each such pair has a member outside the bucket's largest component. Groups of thousands of near
-copies thus cost about one test per member, and no pair that shares a bucket goes untested.
+Sets that agree on a band of their sketch share a bucket, and every member is compared with the
+bucket's lead. That joins most near copies into components. Two members can only be linked beyond
+that if one of them is not linked to the lead. What both have in common then lies outside the lead's
+set, or both are smaller than it: their sizes and what they share with the lead bound what they can
+share with each other. So members are paired by the items that the lead lacks, and by size where no
+such item is needed. Thousands of copies of one text thus cost about one comparison each, and no
+link within a bucket is missed.
 """
 
 from __future__ import annotations
@@ -60,32 +63,77 @@ def components(links: DataFrame) -> DataFrame:
     return edges.union(roots.select("b", "b")).toDF("id", "component")
 
 
+def compared(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pairs (a, b) with both sizes, the number of common items and the items of b that a lacks."""
+    pairs = pairs.checkpoint()
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()).checkpoint()
+    both = pairs.join(sets.toDF("a", "items_a"), "a").join(sets.toDF("b", "items_b"), "b")
+    both = both.withColumn("outside", F.array_except("items_b", "items_a"))
+    return both.select(
+        "a", "b", F.size("items_a").alias("size_a"), F.size("items_b").alias("size_b"), (F.size("items_b") - F.size("outside")).alias("common"), "outside"
+    ).checkpoint()
+
+
+def missed_pairs(tested: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may be linked though no comparison with a common lead has joined them.
+
+    ``tested`` comes from ``compared``, with the leads as a; ``groups`` maps ids to components so far.
+    """
+    enough = F.lit(percent / (100 + percent) - 1e-12)  # of both sizes together, to be common to two linked sets
+    group = groups.select("id", "component")
+    near = (
+        tested.join(group.toDF("b", "own"), "b", "left")
+        .join(group.toDF("a", "leads"), "a", "left")
+        .select(
+            F.col("a").alias("lead"), F.col("b").alias("id"), F.col("size_b").alias("size"), "common", "outside",
+            F.coalesce("own", "b").alias("component"), (F.coalesce("own", "b") != F.coalesce("leads", "a")).alias("apart"),
+        )
+    )
+    mixed_leads = near.groupBy("lead").agg(F.count("*").alias("n"), F.max("apart").alias("any")).where("n > 1 and any").select("lead")
+    near = near.join(mixed_leads, "lead").checkpoint()
+
+    def two(rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Each pair of rows with equal keys that lies across components; the first of the two is apart from the lead."""
+        names = [c for c in rows.columns if c not in keys]
+        other = rows.select(*keys, *(F.col(c).alias(f"other_{c}") for c in names))
+        return rows.where("apart").join(other, keys).where("component <> other_component and (not other_apart or id < other_id)")
+
+    bare = near.drop("outside")
+    items = near.select(*bare.columns, F.explode("outside").alias("item"))
+    across = items.groupBy("lead", "item").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    sharing = two(items.join(across.select("lead", "item"), ["lead", "item"]), ["lead", "item"])
+    by_item = sharing.groupBy("lead", "id", "other_id", "size", "other_size", "common", "other_common").agg(F.count("*").alias("shared"))
+    by_item = by_item.where(F.col("shared") + F.least("common", "other_common") >= enough * (F.col("size") + F.col("other_size")))
+
+    # Without a shared item the other set has between percent / 100 of this size and what ``common`` allows.
+    def step(size):
+        return F.floor(F.log(size) / F.log(F.lit(1.05))).cast("int")
+
+    most = F.col("common") / enough - F.col("size")
+    possible = bare.where(F.col("apart") & (most >= F.col("size") * percent / 100))
+    wanted = possible.withColumn("step", F.explode(F.sequence(step(F.col("size") * percent / 100), step(most))))
+    placed = bare.select("lead", step(F.col("size")).alias("step"), *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "common", "component")))
+    by_size = wanted.join(placed, ["lead", "step"]).where(
+        (F.col("component") != F.col("other_component")) & (F.least("common", "other_common") >= enough * (F.col("size") + F.col("other_size")))
+    )
+    pairs = by_item.select("id", "other_id").union(by_size.select("id", "other_id"))
+    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+
+
 def linked_components(
-    sketches: DataFrame, likely: Callable[[DataFrame], DataFrame], similar: Callable[[DataFrame], DataFrame]
+    sketches: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs
 ) -> DataFrame:
-    """Components of all similar sets that share a bucket, as ``id`` and ``component``.
+    """Components of all sets that share a bucket and at least ``percent`` percent of their union, as ``id`` and ``component``.
 
-    ``sketches`` holds the ``id`` and ``bands`` of each set, once or repeatedly. ``likely`` may drop pairs
-    (a, b) that cannot be similar, and ``similar`` keeps those that are, checked on full sets.
+    ``sketches`` holds the ``id`` and ``bands`` of each set, once or repeatedly. ``sets_of`` gives the
+    full sets (id, items) of some ids, and ``likely`` may drop pairs (a, b) that cannot be similar.
     """
     ensure_checkpoint_dir(sketches.sparkSession)
     placed = sketches.select("id", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last").drop("last")
-    members = placed.join(shared, "bucket").distinct().checkpoint()
-    stars = members.where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
-    links = similar(likely(stars)).select("a", "b").checkpoint()
-    first = components(links)
-
-    named = members.join(first, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    counted = named.groupBy("bucket", "component").count()
-    largest = counted.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("n")).where("n > 1")
-    mixed_up = named.join(largest.select("bucket", F.col("top.component").alias("largest")), "bucket").checkpoint()
-    outside = mixed_up.where("component <> largest").select("bucket", F.col("id").alias("o"), F.col("component").alias("own"))
-    across = (
-        mixed_up.join(outside, "bucket")
-        .where("component <> own and id <> lead and o <> lead")  # pairs with the lead are tested already
-        .select(F.least("id", "o").alias("a"), F.greatest("id", "o").alias("b"))
-        .distinct()
-    )
-    more = similar(likely(across)).select("a", "b")
-    return components(first.select(F.col("component").alias("a"), F.col("id").alias("b")).union(more))
+    stars = placed.join(shared, "bucket").where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
+    linked = 100 * F.col("common") >= percent * (F.col("size_a") + F.col("size_b") - F.col("common"))
+    tested = compared(stars, sets_of)
+    first = components(tested.where(linked).select("a", "b"))
+    more = compared(likely(missed_pairs(tested, first, percent)), sets_of).where(linked)
+    return components(first.select(F.col("component").alias("a"), F.col("id").alias("b")).union(more.select("a", "b")))

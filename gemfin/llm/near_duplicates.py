@@ -2,8 +2,8 @@
 
 A register keeps, for one hash function, the smallest hash value of a document's shingles on an
 exponential scale. Registers of merged sets are the larger ones of both, and similar sets agree in
-many of them. Bands of registers propose pairs, the likelihood of how two documents' registers
-compare estimates their similarity, and the exact shingle sets decide.
+many of them. Bands of registers gather candidates. The likelihood of how two documents' registers
+compare estimates their similarity where many candidates meet, and exact shingle sets decide.
 """
 
 from __future__ import annotations
@@ -105,7 +105,7 @@ def sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             chosen = batch[passes(wanted, batch.hash.to_numpy(np.int64).view(np.uint64))]
             texts = chosen.text.tolist()
-            for part in slices(texts):
+            for part in slices(texts):  # none when no row has passed
                 values, counts = shingle_sets(texts[part], size)
                 items = np.split(values.view(np.int64), np.cumsum(counts)[:-1])
                 yield pd.DataFrame({"id": chosen.id.to_numpy()[part], "items": items})
@@ -141,16 +141,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
         both = both.where(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
         return both.where(estimate("r", "s", "n", "m") >= percent / 100 - MARGIN).select("a", "b")
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = sets_of(named, ids, size).checkpoint()
-        both = pairs.join(sets.toDF("a", "items_a"), "a").join(sets.toDF("b", "items_b"), "b")
-        common = F.size(F.array_intersect("items_a", "items_b"))
-        union = F.size("items_a") + F.size("items_b") - common
-        return both.where(100 * common >= percent * union).select("a", "b")
-
-    found = linked_components(distinct, likely, similar)
+    found = linked_components(distinct, lambda ids: sets_of(named, ids, size), percent, likely)
     classes = equal.join(found, "id", "left").select("key", "key2", F.coalesce("component", "id").alias("component_id"))
     # Documents without shingles have a key of zeros that no class holds.
     return sketches.select("id", "n_shingles", "key", "key2").join(classes, ["key", "key2"], "left").select(

@@ -73,6 +73,8 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, percent: in
             texts, ids = batch.text.tolist(), batch.doc_id.to_numpy()
             for part in slices(texts):
                 p = split_paragraphs(texts[part], min_words)
+                if len(p.owners) == 0:
+                    continue
                 yield pd.DataFrame({
                     "doc_id": ids[part][p.owners], "start": p.starts, "stop": p.ends, "n_words": p.n_words, "id": p.ids.view(np.int64),
                     "bands": list(bands(minima(p.shingles, p.sizes, BANDS * BAND_ROWS), BAND_ROWS)),
@@ -80,9 +82,7 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, percent: in
 
     found = named.mapInPandas(sketch, "doc_id long, start long, stop long, n_words long, id long, bands array<long>").checkpoint()
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    def sets_of(ids: DataFrame) -> DataFrame:
         wanted = build_filter(ids, "id")
 
         def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,14 +94,13 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, percent: in
                     first = first[passes(wanted, p.ids[first])]
                     ends = np.cumsum(p.sizes)
                     items = [np.unique(p.shingles[ends[i] - p.sizes[i] : ends[i]]).view(np.int64) for i in first]
-                    yield pd.DataFrame({"id": p.ids[first].view(np.int64), "items": items})
+                    if items:
+                        yield pd.DataFrame({"id": p.ids[first].view(np.int64), "items": items})
 
-        sets = named.select("text").mapInPandas(collect, "id long, items array<long>").join(ids, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
-        both = pairs.join(sets.toDF("a", "items_a"), "a").join(sets.toDF("b", "items_b"), "b")
-        common = F.size(F.array_intersect("items_a", "items_b"))
-        return both.where(100 * common >= percent * (F.size("items_a") + F.size("items_b") - common)).select("a", "b")
+        sets = named.select("text").mapInPandas(collect, "id long, items array<long>")
+        return sets.join(ids, "id", "left_semi").dropDuplicates(["id"])
 
-    clusters = linked_components(found.select("id", "bands"), lambda pairs: pairs, similar)
+    clusters = linked_components(found.select("id", "bands"), sets_of, percent)
     placed = found.drop("bands").join(clusters, "id", "left").withColumn("cluster", F.coalesce("component", "id"))
     place = F.struct("doc_id", "start")
     first = placed.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
