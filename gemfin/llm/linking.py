@@ -63,6 +63,19 @@ def components(links: DataFrame) -> DataFrame:
     return edges.union(roots.select("b", "b")).toDF("id", "component")
 
 
+def star_pairs(placed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a bucket's lead and each other member, from rows of id and bucket.
+
+    The lead is the member with the most company over all its buckets: among edited copies that is
+    the text they all stem from, which is more similar to each than they are to one another.
+    """
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"))
+    members = placed.join(shared.where("low < high").select("bucket", "n"), "bucket").distinct().checkpoint()
+    company = members.groupBy("id").agg(F.sum("n").alias("company"))
+    leads = members.join(company, "id").groupBy("bucket").agg(F.max(F.struct("company", "id")).id.alias("lead"))
+    return members.join(leads, "bucket").where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
+
+
 def compared(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Pairs (a, b) with both sizes, the number of common items and the items of b that a lacks."""
     pairs = pairs.checkpoint()
@@ -129,9 +142,7 @@ def linked_components(
     full sets (id, items) of some ids, and ``likely`` may drop pairs (a, b) that cannot be similar.
     """
     ensure_checkpoint_dir(sketches.sparkSession)
-    placed = sketches.select("id", F.explode("bands").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last").drop("last")
-    stars = placed.join(shared, "bucket").where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
+    stars = star_pairs(sketches.select("id", F.explode("bands").alias("bucket")))
     linked = 100 * F.col("common") >= percent * (F.col("size_a") + F.col("size_b") - F.col("common"))
     tested = compared(stars, sets_of)
     first = components(tested.where(linked).select("a", "b"))

@@ -19,11 +19,12 @@ from gemfin.llm.linking import bands, linked_components, minima
 from gemfin.llm.textcodes import TextCodes, mixed, slices, window_hashes
 from gemfin.session import ensure_checkpoint_dir
 
-BAND_ROWS = 3
-BANDS = 20
+#: With five rows a band, 30 bands miss fewer than one in 100,000 pairs at a similarity of 0.8.
+BAND_ROWS = 5
+BANDS = 30
 BASE = 1.02
 #: Pairs are checked on full sets unless the estimate lies this far below the threshold, five standard errors.
-MARGIN = 0.27
+MARGIN = 0.17
 
 
 def shingle_sets(texts: list[str | None], size: int) -> tuple[np.ndarray, np.ndarray]:

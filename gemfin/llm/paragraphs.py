@@ -21,9 +21,9 @@ from gemfin.session import ensure_checkpoint_dir
 
 MIN_WORDS = 30
 SHINGLE_WORDS = 5
-#: With three rows a band, 14 bands miss fewer than one in 20,000 pairs at a similarity of 0.8.
-BAND_ROWS = 3
-BANDS = 14
+#: With four rows a band, 12 bands find 99.8 % of the pairs at a similarity of 0.8 and nearly all above.
+BAND_ROWS = 4
+BANDS = 12
 
 
 class Paragraphs(NamedTuple):
