@@ -112,11 +112,15 @@ def missed_pairs(tested: DataFrame, groups: DataFrame, percent: int) -> DataFram
         return rows.where("apart").join(other, keys).where("component <> other_component and (not other_apart or id < other_id)")
 
     bare = near.drop("outside")
-    items = near.select(*bare.columns, F.explode("outside").alias("item"))
+    # A set shares at least percent / 100 of its items with any partner, and at most ``common`` of
+    # those lie in the lead. Of the items outside, in one order for all sets, a pair thus meets
+    # within the first ones already.
+    needed = F.greatest(F.ceil(F.col("size") * percent / 100 - F.col("common") - 1e-9), F.lit(1))
+    first_items = F.slice(F.array_sort("outside"), F.lit(1), F.greatest(F.size("outside") - needed + 1, F.lit(0)).cast("int"))
+    items = near.select(*bare.columns, F.explode(first_items).alias("item"))
     across = items.groupBy("lead", "item").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     sharing = two(items.join(across.select("lead", "item"), ["lead", "item"]), ["lead", "item"])
-    by_item = sharing.groupBy("lead", "id", "other_id", "size", "other_size", "common", "other_common").agg(F.count("*").alias("shared"))
-    by_item = by_item.where(F.col("shared") + F.least("common", "other_common") >= enough * (F.col("size") + F.col("other_size")))
+    by_item = sharing.where(F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
 
     # Without a shared item the other set has between percent / 100 of this size and what ``common`` allows.
     def step(size):
