@@ -28,11 +28,19 @@ DIMENSION = 16
 
 def word_buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every word of all texts: the index of its text, the bucket of the word and that of its stem."""
+    parts = [(part.start, slice_buckets(texts[part])) for part in slices(texts)]
+    empty = np.zeros(0, np.int32)
+    owners = np.concatenate([empty, *((own + start).astype(np.int32) for start, (own, _, _) in parts)])
+    return owners, np.concatenate([empty, *(words for _, (_, words, _) in parts)]), np.concatenate([empty, *(stems for _, (_, _, stems) in parts)])
+
+
+def slice_buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``word_buckets`` of texts that fit in memory as one array."""
     batch = TextCodes([(t or "").lower() for t in texts])
     starts, ends = batch.runs(is_letter(batch.codes))
     words = batch.span_hashes(starts, ends)
     stems = batch.span_hashes(starts, np.minimum(ends, starts + STEM_LETTERS)) ^ np.uint64(0x5BD1E9955BD1E995)
-    return batch.text_of(starts), (words % BUCKETS).astype(np.int64), (stems % BUCKETS).astype(np.int64)
+    return batch.text_of(starts), (words % BUCKETS).astype(np.int32), (stems % BUCKETS).astype(np.int32)
 
 
 @dataclass
@@ -71,9 +79,10 @@ def train(texts: list[str | None], toxic: np.ndarray, epochs: int = 12, seed: in
     random = np.random.default_rng(seed)
     owners, words, stems = word_buckets(texts)
     # An embedding is learned for buckets that at least three texts use.
-    pairs = np.unique(np.concatenate([owners, owners]) * BUCKETS + np.concatenate([words, stems]))
-    used, times = np.unique(pairs % BUCKETS, return_counts=True)
-    used = used[times >= 3]
+    times = np.zeros(BUCKETS, np.int32)
+    for buckets in (words, stems):
+        times += np.bincount(np.unique(owners.astype(np.int64) * BUCKETS + buckets) % BUCKETS, minlength=BUCKETS)
+    used = np.flatnonzero(times >= 3)
     rows = np.zeros(BUCKETS, np.int32)
     rows[used] = np.arange(1, len(used) + 1)
     embeddings = random.normal(0, 0.1, (len(used) + 1, DIMENSION)).astype(np.float32)
@@ -180,7 +189,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30).astype(float)))
 
 
-def fit(labelled: DataFrame, per_label: int = 4000) -> ToxicityModel:
+def fit(labelled: DataFrame, per_label: int = 2500) -> ToxicityModel:
     """Learn from rows of doc_id, text, lang and toxic (0 or 1; other rows are ignored).
 
     Only a sample reaches the Spark driver: about ``per_label`` texts of each label. Four fifths of
@@ -198,7 +207,8 @@ def fit(labelled: DataFrame, per_label: int = 4000) -> ToxicityModel:
     calibrates = np.arange(len(sample)) % 5 == 4
     classifier = train([t for t, c in zip(texts, calibrates) if not c], toxic[~calibrates])
     checked = [t for t, c in zip(texts, calibrates) if c]
-    logits, truth = classifier.logits(*word_buckets(checked), len(checked)), toxic[calibrates]
+    logits = np.concatenate([classifier.logits(*word_buckets(checked[part]), part.stop - part.start) for part in slices(checked)])
+    truth = toxic[calibrates]
     taken = sample.toxic.value_counts()
     weights = np.array([totals[int(x)] / taken[int(x)] for x in truth])
     spoken = predict(checked, languages, prototypes).lang_pred.to_numpy()
@@ -229,7 +239,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "lang").join(allowed.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2500) -> DataFrame:
     """One row per document: doc_id, held_out, score and predicted (1 from a score of 0.5).
 
     Null and empty texts are scored like any other, by the response to no words.
