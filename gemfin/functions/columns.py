@@ -17,9 +17,9 @@ EXPENSE_PREFIX = "L"
 BALANCE_SHEET_PREFIXES = ("A", "P")
 
 # A ledger extract file is named <year><document code>.csv, e.g. 2017000.csv.
-EXTRACT_FILE_PATTERN = r"^([0-9]{4})([0-9]{3})\.csv$"
+EXTRACT_FILE_PATTERN = r"^([0-9]{4})([0-9]{3})\.csv\z"
 # A yearly class snapshot file is named <year>.csv.
-SNAPSHOT_FILE_PATTERN = r"^([0-9]{4})\.csv$"
+SNAPSHOT_FILE_PATTERN = r"^([0-9]{4})\.csv\z"
 
 
 def _zero() -> Column:
@@ -86,9 +86,9 @@ def parse_decimal_comma_integer(text: str | Column) -> Column:
     Null, empty or any other text gives null.
     """
     t = col_of(text)
-    valid = t.rlike(r"^[0-9]+(,[0-9]+)?$")
+    valid = t.rlike(r"^[0-9]+(,[0-9]+)?\z")
     as_decimal = F.regexp_replace(t, ",", ".").try_cast("decimal(38,6)")
-    return F.when(valid, as_decimal.cast("bigint"))
+    return F.when(valid, as_decimal.try_cast("bigint"))
 
 
 def fail_when(condition: Column, message: str) -> Column:

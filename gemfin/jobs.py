@@ -346,7 +346,7 @@ def sequential_losses(spark: SparkSession, folder: str) -> DataFrame:
     measures = _task_measures_exact(t)
     key = ["Jaar", "Document", "TaakveldBalanspost"]
     weights = sequential_shortfall(measures, t.boundary_changes, key)
-    lost = (F.col("active_weight") - F.col("effective_weight"))
+    lost = (F.col("active_weight") - F.col("effective_weight")).cast("decimal(9,4)")  # narrow, so that products keep seven decimals
     return (
         measures.join(weights, [*key, "Gemeenten"])
         .where(F.col("active_weight") > F.col("effective_weight"))
@@ -354,8 +354,8 @@ def sequential_losses(spark: SparkSession, folder: str) -> DataFrame:
             *TASK_KEY,
             "active_weight",
             "effective_weight",
-            (lost * F.col("Baten")).cast("double").alias("lost_baten"),
-            (lost * F.col("Lasten")).cast("double").alias("lost_lasten"),
+            (lost * F.col("Baten").cast("decimal(28,3)")).cast("double").alias("lost_baten"),
+            (lost * F.col("Lasten").cast("decimal(28,3)")).cast("double").alias("lost_lasten"),
         )
     )
 

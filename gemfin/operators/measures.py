@@ -41,8 +41,9 @@ def task_measures_exact(
 
 
 def with_balance(df: DataFrame) -> DataFrame:
-    """Add ``Saldo = Baten - Lasten``."""
-    return df.withColumn("Saldo", F.col("Baten") - F.col("Lasten"))
+    """Add ``Saldo = Baten - Lasten``, exact to the seven decimals of weighted amounts."""
+    exact = "decimal(34,7)"  # subtracting wider decimals would round
+    return df.withColumn("Saldo", F.col("Baten").cast(exact) - F.col("Lasten").cast(exact))
 
 
 def as_doubles(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

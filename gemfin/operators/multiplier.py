@@ -31,7 +31,7 @@ def gross_up_multipliers(ledger: DataFrame, amount: str = "k_2ePlaatsing_2", mat
             *FILE_KEY,
             F.col("Gemeenten").alias("_longer"),
             "_name_total",
-            F.explode(F.sequence(F.lit(1), F.length("Gemeenten"))).alias("_len"),
+            F.explode(F.sequence(F.lit(0), F.length("Gemeenten"))).alias("_len"),
         ).select(*FILE_KEY, "_name_total", F.substring(F.col("_longer"), 1, F.col("_len")).alias("Gemeenten"))
         parts = (
             prefixes.join(names.select(*FILE_KEY, "Gemeenten"), [*FILE_KEY, "Gemeenten"])

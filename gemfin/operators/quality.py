@@ -185,10 +185,10 @@ def population_parse_issues(yearly_raw: DataFrame) -> DataFrame:
     raw = F.col("Inwonertal")
     issue = (
         F.when(raw.isNull() | (raw == ""), F.lit("missing"))
-        .when(raw.rlike(r"^[0-9]+,[0-9]+$"), F.lit("decimal_comma"))
+        .when(raw.rlike(r"^[0-9]+,[0-9]+\z"), F.lit("decimal_comma"))
         .otherwise(F.lit("invalid"))
     )
-    rows = yearly_raw.distinct().where(~F.coalesce(raw.rlike(r"^[0-9]+$"), F.lit(False)))
+    rows = yearly_raw.distinct().where(~F.coalesce(raw.rlike(r"^[0-9]+\z"), F.lit(False)))
     return rows.select(
         year_of_snapshot("source_file").alias("Jaar"),
         "Gemeenten",

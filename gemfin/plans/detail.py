@@ -159,7 +159,7 @@ def write_detail_dataset(rows_exact: DataFrame, table_path: str, csv_path: str |
     spark = rows_exact.sparkSession
     rows_exact.withColumn("Waarde_text", F.col("Waarde").cast("decimal(38,4)").cast("string")).withColumn(
         "Waarde", F.col("Waarde").cast("double")
-    ).write.mode("overwrite").partitionBy("Jaar").parquet(table_path)
+    ).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("Jaar").parquet(table_path)
     if csv_path:
         stored = spark.read.parquet(table_path).where(F.col("Jaar") > RECENT_AFTER)
         write_csv(stored.withColumn("Waarde", F.col("Waarde_text")).select(*DETAIL_COLUMNS), csv_path)

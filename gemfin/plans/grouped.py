@@ -222,7 +222,7 @@ def read_grouped_table(spark, path: str) -> DataFrame:
 
 def write_grouped_dataset(df: DataFrame, table_path: str, csv_path: str | None = None) -> None:
     """Store the dataset partitioned by year (overwriting) and, optionally, as CSV with a header."""
-    df.write.mode("overwrite").partitionBy("Jaar").parquet(table_path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("Jaar").parquet(table_path)
     if csv_path:
         from gemfin.sources.csv import write_csv
 

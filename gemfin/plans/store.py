@@ -101,13 +101,16 @@ def arrival_batches(lines: DataFrame, after=None) -> list[tuple]:
 
     Only the distinct arrival years reach the driver, never rows.
     """
-    arrived = lines if after is None else lines.where(F.col("loaded_at") > F.lit(after))
+    arrived = lines if after is None else lines.where(F.col("loaded_at") >= F.lit(after))
     years = sorted(r[0] for r in arrived.select(F.year("loaded_at")).distinct().collect() if r[0] is not None)
     return [(y, y + 1) for y in years]
 
 
 def upsert_in_arrival_order(store: CurrentLedgerStore, lines: DataFrame) -> DataFrame:
-    """Merge ``lines`` into ``store`` one arrival year at a time, resuming after the watermark."""
+    """Merge ``lines`` into ``store`` one arrival year at a time, resuming at the watermark.
+
+    Lines that share the watermark's timestamp are merged again, which changes nothing for those stored.
+    """
     after = store.watermark()
     for first, last in arrival_batches(lines, after):
         batch = lines.where(
@@ -115,6 +118,6 @@ def upsert_in_arrival_order(store: CurrentLedgerStore, lines: DataFrame) -> Data
             & (F.col("loaded_at") < F.make_timestamp(F.lit(last), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
         )
         if after is not None:
-            batch = batch.where(F.col("loaded_at") > F.lit(after))
+            batch = batch.where(F.col("loaded_at") >= F.lit(after))
         store.merge(batch, batch_name=str(first))
     return store.read()

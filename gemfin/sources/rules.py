@@ -95,9 +95,11 @@ def sequential_edges(edges: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("source").orderBy("rule_no", "edge_no").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    self_edges = edges.where(F.col("source") == F.col("target")).select(
-        F.col("target").alias("_self_target"),
-        F.struct("rule_no", "edge_no").alias("_self_pos"),
+    # A target can have several rules with a self-edge; the last one deletes it for good.
+    self_edges = (
+        edges.where(F.col("source") == F.col("target"))
+        .groupBy(F.col("target").alias("_self_target"))
+        .agg(F.max(F.struct("rule_no", "edge_no")).alias("_self_pos"))
     )
     return (
         edges.withColumn("after_year", F.max("last_year").over(earlier))
