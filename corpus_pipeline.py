@@ -13,7 +13,7 @@ from gemfin.llm.line_runs import without_repeated_runs
 from gemfin.llm.near_duplicates import near_duplicates
 from gemfin.llm.pieces import encode_documents
 from gemfin.llm.queries import table, tokenizer_file
-from gemfin.llm.toxicity import fit, labelled_texts, toxicity
+from gemfin.llm.toxicity import fit, toxicity
 from gemfin.llm.winnowing import benchmark_hits
 from gemfin.session import work_path
 
@@ -25,7 +25,7 @@ def drop_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the classifier, trained on the labelled ones, finds toxic."""
-    model = fit(labelled_texts(docs, table(spark, folder, "labels")))
+    model = fit(docs, table(spark, folder, "labels"))
     return docs.where(toxicity(F.col("text"), model) < 0.5)
 
 

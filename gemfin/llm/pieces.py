@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 
 SPACE = "▁"  # how pieces write a space
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-KEPT_SEGMENTS = 600_000
+KEPT_SEGMENTS = 300_000
 CHECKED_AT_ONCE = 20_000
 SHORT = 40
 NO_PIECE = 1 << 62

@@ -20,6 +20,8 @@ from gemfin.session import work_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. Texts are long, so Python tasks get them in smaller batches than usual."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

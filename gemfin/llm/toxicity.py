@@ -189,20 +189,22 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30).astype(float)))
 
 
-def fit(labelled: DataFrame, per_label: int = 2500) -> ToxicityModel:
-    """Learn from rows of doc_id, text, lang and toxic (0 or 1; other rows are ignored).
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = 2500) -> ToxicityModel:
+    """Learn from the documents that ``labels`` (doc_id, toxic as 0 or 1) covers and that are not held out.
 
     Only a sample reaches the Spark driver: about ``per_label`` texts of each label. Four fifths of
     it train the classifier, the rest calibrates the thresholds, each text weighted by how many
     like it the sample stands for. With one label only, every text scores that label's value, and
-    with no labelled text 0.
+    with no labelled text 0. A document labelled twice counts as toxic if either label says so.
     """
-    known = labelled.where("toxic in (0, 1)").select("doc_id", "text", "lang", "toxic")
-    totals = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
-    if len(totals) < 2:
-        return ToxicityModel(None, float(next(iter(totals), 0)), [], np.zeros((0, 0)), {}, 0.0)
-    sample = bounded_sample(known, per_label, "toxic").orderBy("doc_id").toPandas()
-    languages, prototypes = learn_prototypes(known)
+    allowed = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # Labels are sampled before they meet the texts, so that no text is shuffled.
+    chosen = F.broadcast(bounded_sample(allowed, per_label, "toxic"))
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id").toPandas()
+    totals = {row.toxic: row["count"] for row in allowed.groupBy("toxic").count().collect()}
+    if sample.toxic.nunique() < 2:
+        return ToxicityModel(None, float(sample.toxic.max()) if len(sample) else 0.0, [], np.zeros((0, 0)), {}, 0.0)
+    languages, prototypes = learn_prototypes(docs.where(~held_out(F.col("doc_id"))))
     texts, toxic = sample.text.tolist(), sample.toxic.to_numpy(float)
     calibrates = np.arange(len(sample)) % 5 == 4
     classifier = train([t for t, c in zip(texts, calibrates) if not c], toxic[~calibrates])
@@ -233,17 +235,11 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     return scored(text)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that a model may learn from, with their label. A document labelled twice counts once, as toxic if either label says so."""
-    allowed = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
-    return docs.select("doc_id", "text", "lang").join(allowed.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
-
-
 def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2500) -> DataFrame:
     """One row per document: doc_id, held_out, score and predicted (1 from a score of 0.5).
 
     Null and empty texts are scored like any other, by the response to no words.
     """
-    model = fit(labelled_texts(docs, labels), per_label)
+    model = fit(docs, labels, per_label)
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
