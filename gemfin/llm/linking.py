@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from gemfin.llm.textcodes import mixed
 from gemfin.session import ensure_checkpoint_dir
@@ -113,13 +113,16 @@ def missed_pairs(tested: DataFrame, groups: DataFrame, percent: int) -> DataFram
 
     bare = near.drop("outside")
     # A set shares at least percent / 100 of its items with any partner, and at most ``common`` of
-    # those lie in the lead. Of the items outside, in one order for all sets, a pair thus meets
-    # within the first ones already.
+    # those lie in the lead, so a pair has ``needed`` items outside in common. In one order for all
+    # sets, the first of those has that many more behind it, less one. With the most frequent items
+    # last, what many copies share seldom brings two of them together. Items within one component
+    # come before all others, as they join nothing new.
     needed = F.greatest(F.ceil(F.col("size") * percent / 100 - F.col("common") - 1e-9), F.lit(1))
-    first_items = F.slice(F.array_sort("outside"), F.lit(1), F.greatest(F.size("outside") - needed + 1, F.lit(0)).cast("int"))
-    items = near.select(*bare.columns, F.explode(first_items).alias("item"))
-    across = items.groupBy("lead", "item").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    sharing = two(items.join(across.select("lead", "item"), ["lead", "item"]), ["lead", "item"])
+    items = near.where(F.size("outside") >= needed).select(*bare.columns, needed.alias("needed"), F.explode("outside").alias("item"))
+    across = items.groupBy("lead", "item").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    behind = Window.partitionBy("lead", "id").orderBy(F.desc("n"), F.desc("item"))
+    shared = items.join(across.where("low < high").select("lead", "item", "n"), ["lead", "item"]).withColumn("behind", F.row_number().over(behind))
+    sharing = two(shared.where("behind >= needed").select("item", *bare.columns), ["lead", "item"])
     by_item = sharing.where(F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
 
     # Without a shared item the other set has between percent / 100 of this size and what ``common`` allows.
