@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from gemfin.functions import conditional_sum, exact_sum, is_balance_sheet, safe_ratio
 from gemfin.functions.frames import bounded_broadcast
-from gemfin.operators import compare, coverage, quality
+from gemfin.operators import compare, coverage, estimates, quality
 from gemfin.operators.enrich import (
     PER_INHABITANT,
     TOTAL,
@@ -45,6 +45,7 @@ from gemfin.operators.restatement import SEQUENTIAL
 from gemfin.operators.taxonomy import group_totals_exact
 from gemfin.plans import detail as detail_plan
 from gemfin.plans import grouped as grouped_plan
+from gemfin.plans import peers
 from gemfin.plans.detail import DETAIL_COLUMNS
 from gemfin.session import apply_settings, work_path
 from gemfin.sources import ledger as ledger_source
@@ -191,6 +192,15 @@ def detail_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return detail_plan.read_detail_table(spark, out)
 
 
+def detail_dataset_amount_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The detail dataset with first-release amounts for 2026, the year that has no second release yet."""
+    t = _tables(spark, folder)
+    out = work_path(spark, "detail_dataset_amount_by_year")
+    rows = detail_plan.detail_rows_exact(t.iv3_lines, t.document_types, _snapshots(t), amounts={2026: "k_1ePlaatsing_1"})
+    detail_plan.write_detail_dataset(rows, out)
+    return detail_plan.read_detail_table(spark, out)
+
+
 def detail_recent_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The recent years of the detail dataset written as CSV and read back."""
     out = work_path(spark, "detail_recent_csv")
@@ -720,3 +730,50 @@ def restated_population(spark: SparkSession, folder: str) -> DataFrame:
     known = _snapshots(t).where(F.col("Inwonertal").isNotNull()).select("Jaar", "Gemeenten", "Inwonertal")
     restated = restate(known, t.boundary_changes, ["Jaar"], ["Inwonertal"], APPORTION)
     return restated.select("Jaar", "Gemeenten", F.col("Inwonertal").cast("double").alias("Inwonertal"))
+
+
+# --- estimates and peers --------------------------------------------------------------------
+
+
+def grossed_up_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Country and peer-group totals per file, completed for municipalities that have not delivered it."""
+    t = _tables(spark, folder)
+    current = ledger_source.current_deliveries(t.iv3_lines, t.document_types)
+    ledger = ledger_source.current_extract_rows(t.iv3_lines, t.document_types, ["k_2ePlaatsing_2"], current=current)
+    labels = ledger_source.current_file_labels(t.iv3_lines, current)
+    groups = group_totals_exact(task_measures_exact(ledger), t.task_groups, labels=labels)
+    return estimates.grossed_up_totals(groups, current, _snapshots(t))
+
+
+def accounts_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual accounts not delivered yet, forecast from the budget and the outcomes of other years."""
+    t = _tables(spark, folder)
+    return estimates.accounts_forecast(
+        grouped_plan.restated_groups_exact(t.iv3_lines, t.document_types, t.task_groups, t.boundary_changes)
+    )
+
+
+def ledger_as_received(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each file was at the end of every month in which deliveries came in."""
+    t = _tables(spark, folder)
+    return estimates.ledger_as_received(t.iv3_lines, t.document_types)
+
+
+def category_mix_per_capita(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-inhabitant amounts by task group and economic category, for the country and its peer groups."""
+    t = _tables(spark, folder)
+    current = ledger_source.current_deliveries(t.iv3_lines, t.document_types)
+    ledger = ledger_source.current_extract_rows(t.iv3_lines, t.document_types, ["k_2ePlaatsing_2"], current=current)
+    mapping = label_groups(ledger_source.current_file_labels(t.iv3_lines, current), t.task_groups)
+    return peers.category_mix_per_capita(ledger, bounded_broadcast(mapping), _snapshots(t))
+
+
+def similar_municipalities(spark: SparkSession, folder: str) -> DataFrame:
+    """For each municipality the ten of its size class that divide their spending most alike."""
+    t = _tables(spark, folder)
+    restated = grouped_plan.restated_groups_exact(
+        t.iv3_lines, t.document_types, t.task_groups, t.boundary_changes, years=grouped_plan.GROUPED_YEARS
+    )
+    groups = sorted(r[0] for r in t.task_groups.select("group_name").distinct().collect())
+    accounts = restated.where(F.col("Document") == estimates.ACCOUNTS)
+    return peers.similar_municipalities(accounts, static_classes(t.municipality_classes), groups)

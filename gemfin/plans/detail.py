@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from gemfin.functions import fail_when, is_balance_sheet
 from gemfin.operators.enrich import attach_snapshot
 from gemfin.operators.labels import PREFIX, label_totals_exact
-from gemfin.operators.measures import DEFAULT_AMOUNT, task_measures_exact, unpivot_measures, with_balance
+from gemfin.operators.measures import DEFAULT_AMOUNT, amount_for_years, task_measures_exact, unpivot_measures, with_balance
 from gemfin.operators.rollup import DETAIL_LEVELS, parallel_rollups
 from gemfin.plans.grouped import restrict_years
 from gemfin.sources.classes import snapshot_year
@@ -48,13 +48,21 @@ def detail_measures_exact(
 
 
 def detail_labels_exact(
-    lines: DataFrame, document_types: DataFrame, match: str = PREFIX, limit_to_available: bool = True
+    lines: DataFrame,
+    document_types: DataFrame,
+    match: str = PREFIX,
+    limit_to_available: bool = True,
+    amounts: dict[int, str] | None = None,
 ) -> DataFrame:
-    """Exact Baten and Lasten per (Jaar, Document, Gemeenten, Taakveld = task label)."""
+    """Exact Baten and Lasten per (Jaar, Document, Gemeenten, Taakveld = task label).
+
+    ``amounts`` names the amount column of single years; all others use the default one.
+    """
+    amount, stored = amount_for_years(DEFAULT_AMOUNT, amounts)
     lines = restrict_years(lines, DETAIL_YEARS if limit_to_available else None)
     current = current_deliveries(lines, document_types)
-    ledger = current_extract_rows(lines, document_types, [DEFAULT_AMOUNT], current=current)
-    measures = task_measures_exact(ledger, DEFAULT_AMOUNT)
+    ledger = current_extract_rows(lines, document_types, stored, current=current)
+    measures = task_measures_exact(ledger, amount)
     labels = current_file_labels(lines, current).where(~is_balance_sheet())
     if limit_to_available:
         measures = measures.where(available())
@@ -100,18 +108,18 @@ def checked_snapshot_years(facts: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def enriched_labels(
-    lines: DataFrame, document_types: DataFrame, snapshots: DataFrame, match: str = PREFIX
+    lines: DataFrame, document_types: DataFrame, snapshots: DataFrame, match: str = PREFIX, amounts: dict[int, str] | None = None
 ) -> DataFrame:
     """Exact label measures joined with the snapshot of their year; names not in it drop."""
-    labels = detail_labels_exact(lines, document_types, match)
+    labels = detail_labels_exact(lines, document_types, match, amounts=amounts)
     return attach_snapshot(checked_snapshot_years(labels, snapshots), snapshots)
 
 
 def detail_rows_exact(
-    lines: DataFrame, document_types: DataFrame, snapshots: DataFrame, match: str = PREFIX
+    lines: DataFrame, document_types: DataFrame, snapshots: DataFrame, match: str = PREFIX, amounts: dict[int, str] | None = None
 ) -> DataFrame:
     """Entities and the four parallel rollups as rows per measure, Waarde still exact."""
-    entities = enriched_labels(lines, document_types, snapshots, match)
+    entities = enriched_labels(lines, document_types, snapshots, match, amounts)
     base = ["Jaar", "Document", "Taakveld"]
     wide = parallel_rollups(
         entities, base, DETAIL_LEVELS, ["Baten", "Lasten"], population="Inwonertal", entity_level="municipality"
@@ -188,14 +196,14 @@ def read_recent_csv(spark, path: str) -> DataFrame:
     )
 
 
-def detail_sql(match: str = PREFIX, final: str = "dataset") -> str:
+def detail_sql(match: str = PREFIX, final: str = "dataset", amount: str = DEFAULT_AMOUNT) -> str:
     """Reference SQL (DuckDB) for the detail dataset over the landed tables.
 
     ``final`` picks the output: ``dataset`` (all rows, double Waarde), ``entities`` (the per-label
     rows of every available extract before enrichment) or ``recent`` (years after 2023, Waarde
     as text at four decimals).
     """
-    from gemfin.operators.measures import TASK_MEASURES_CTE
+    from gemfin.operators.measures import task_measures_cte
     from gemfin.sources.ledger import CURRENT_LEDGER_CTE
 
     label_join = (
@@ -266,13 +274,14 @@ FROM measure_rows WHERE Jaar > 2023"""
 SELECT level, Gemeenten, CAST(Jaar AS BIGINT) AS Jaar, Document, Taakveld, Categorie,
        CAST(W AS DOUBLE) AS Waarde, CAST(Inwonertal AS BIGINT) AS Inwonertal
 FROM measure_rows"""
-    return "WITH " + CURRENT_LEDGER_CTE + "," + TASK_MEASURES_CTE + body + select
+    return "WITH " + CURRENT_LEDGER_CTE + "," + task_measures_cte(amount) + body + select
 
 
 DETAIL_DATASET_SQL = detail_sql()
 DETAIL_EXACT_LABELS_SQL = detail_sql("exact")
 DETAIL_YEAR_DOCUMENT_SQL = detail_sql(final="entities")
 DETAIL_RECENT_CSV_SQL = detail_sql(final="recent")
+DETAIL_AMOUNT_BY_YEAR_SQL = detail_sql(amount="CASE WHEN Jaar = 2026 THEN k_1ePlaatsing_1 ELSE k_2ePlaatsing_2 END")
 
 
 def _detail_analysis_sql() -> dict[str, str]:

@@ -8,9 +8,9 @@ layout checked by round trip) have no entry.
 
 from __future__ import annotations
 
-from gemfin.operators import coverage, multiplier, quality, restatement, taxonomy
+from gemfin.operators import coverage, estimates, multiplier, quality, restatement, taxonomy
 from gemfin.operators.measures import TASK_MEASURES_SQL
-from gemfin.plans import detail, grouped
+from gemfin.plans import detail, grouped, peers
 from gemfin.sources import rules
 from gemfin.sources.ledger import CURRENT_LEDGER_CTE, CURRENT_LEDGER_SQL
 from gemfin.sql_parts import with_ctes
@@ -28,6 +28,7 @@ REFERENCE_SQL: dict[str, str] = {
     "grouped_dataset_no_population": grouped.GROUPED_DATASET_NO_POPULATION_SQL,
     "detail_year_document": detail.DETAIL_YEAR_DOCUMENT_SQL,
     "detail_dataset": detail.DETAIL_DATASET_SQL,
+    "detail_dataset_amount_by_year": detail.DETAIL_AMOUNT_BY_YEAR_SQL,
     "detail_recent_csv": detail.DETAIL_RECENT_CSV_SQL,
     "detail_exact_labels": detail.DETAIL_EXACT_LABELS_SQL,
     "restatement_apportion": restatement.RESTATEMENT_APPORTION_SQL,
@@ -45,4 +46,6 @@ REFERENCE_SQL: dict[str, str] = {
     **detail.DETAIL_ANALYSIS_SQL,
     **quality.QUALITY_SQL,
     **taxonomy.TAXONOMY_SQL,
+    **estimates.ESTIMATES_SQL,
+    **peers.PEERS_SQL,
 }

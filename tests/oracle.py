@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -42,6 +43,8 @@ def _norm(v):
         return v
     if hasattr(v, "item"):
         return _norm(v.item())
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)  # as DuckDB's frames hold dates
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     return v
