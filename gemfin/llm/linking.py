@@ -5,7 +5,7 @@ bucket's lead. That joins most near copies into components. Two members can only
 that if one of them is not linked to the lead. What both have in common then lies outside the lead's
 set, or both are smaller than it: their sizes and what they share with the lead bound what they can
 share with each other. So members are paired by the items that the lead lacks, and by size where no
-such item is needed. Thousands of copies of one text thus cost about one comparison each, and no
+such item is needed. Items that a single member has are left out first. Thousands of copies of one text thus cost about one comparison each, and no
 link within a bucket is missed.
 """
 
@@ -14,8 +14,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from gemfin.llm.bitfilter import build_repeat_filter, passes
 from gemfin.llm.textcodes import mixed
 from gemfin.session import ensure_checkpoint_dir
 
@@ -102,8 +104,8 @@ def missed_pairs(tested: DataFrame, groups: DataFrame, percent: int) -> DataFram
             F.coalesce("own", "b").alias("component"), (F.coalesce("own", "b") != F.coalesce("leads", "a")).alias("apart"),
         )
     )
-    mixed_leads = near.groupBy("lead").agg(F.count("*").alias("n"), F.max("apart").alias("any")).where("n > 1 and any").select("lead")
-    near = near.join(mixed_leads, "lead").checkpoint()
+    leads = near.groupBy("lead").agg(F.count("*").alias("n"), F.max("apart").alias("any"), F.min("size").alias("smallest"))
+    near = near.join(leads.where("n > 1 and any").select("lead", "smallest"), "lead").checkpoint()
 
     def two(rows: DataFrame, keys: list[str]) -> DataFrame:
         """Each pair of rows with equal keys that lies across components; the first of the two is apart from the lead."""
@@ -111,13 +113,26 @@ def missed_pairs(tested: DataFrame, groups: DataFrame, percent: int) -> DataFram
         other = rows.select(*keys, *(F.col(c).alias(f"other_{c}") for c in names))
         return rows.where("apart").join(other, keys).where("component <> other_component and (not other_apart or id < other_id)")
 
-    bare = near.drop("outside")
-    # A set shares at least percent / 100 of its items with any partner, and at most ``common`` of
-    # those lie in the lead. Of the items outside, in one order for all sets, a pair thus meets
-    # within the first ones already.
-    needed = F.greatest(F.ceil(F.col("size") * percent / 100 - F.col("common") - 1e-9), F.lit(1))
-    first_items = F.slice(F.array_sort("outside"), F.lit(1), F.greatest(F.size("outside") - needed + 1, F.lit(0)).cast("int"))
-    items = near.select(*bare.columns, F.explode(first_items).alias("item"))
+    bare = near.drop("outside", "smallest")
+    # Two linked sets have ``enough`` of both sizes in common, and at most ``common`` of it lies in the lead.
+    partner = F.greatest(F.col("size") * percent / 100, F.col("smallest"))
+    needed = F.greatest(F.ceil(enough * (F.col("size") + partner) - F.col("common")), F.lit(1))
+
+    @F.pandas_udf("array<long>")
+    def with_lead(lead: pd.Series, items: pd.Series) -> pd.Series:
+        """Items as they differ from lead to lead, in one order for all sets."""
+        return pd.Series([np.sort(mixed(i.view(np.uint64) ^ mixed(np.array([x]).view(np.uint64)))).view(np.int64) for x, i in zip(lead, items)], dtype=object)
+
+    keyed = near.select(*bare.columns, needed.alias("needed"), with_lead("lead", "outside").alias("items")).checkpoint()
+    repeated = build_repeat_filter(keyed, "items")
+
+    @F.pandas_udf("array<long>")
+    def first_shared(items: pd.Series, needed: pd.Series) -> pd.Series:
+        """Of the items that others have too, so many that a pair with ``needed`` common ones meets within them."""
+        shared = [i[passes(repeated, i.view(np.uint64))] for i in items]
+        return pd.Series([i[: max(len(i) - n + 1, 0)] for i, n in zip(shared, needed)], dtype=object)
+
+    items = keyed.select(*bare.columns, F.explode(first_shared("items", "needed")).alias("item")).checkpoint()
     across = items.groupBy("lead", "item").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     sharing = two(items.join(across.select("lead", "item"), ["lead", "item"]), ["lead", "item"])
     by_item = sharing.where(F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
