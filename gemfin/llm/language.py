@@ -67,7 +67,7 @@ def gram_vectors(grams: np.ndarray) -> np.ndarray:
     return np.roll(table, 2, axis=1)[first] * np.roll(table, 1, axis=1)[second] * table[third]
 
 
-def blocks(n: int, size: int = 8192) -> Iterator[slice]:
+def blocks(n: int, size: int = 2048) -> Iterator[slice]:
     return (slice(i, i + size) for i in range(0, n, size))
 
 
