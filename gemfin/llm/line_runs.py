@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from gemfin.session import ensure_checkpoint_dir
 
-MIN_CHARS = 150
+#: A line of five words or more nearly always has as many characters. Smaller minima mostly cut short
+#: lines that documents without repeated passages have in common by chance.
+MIN_CHARS = 20
 
 
 def run_names(docs: DataFrame, min_chars: int) -> DataFrame:
