@@ -23,9 +23,9 @@ SHINGLE_WORDS = 5
 MIN_WORDS = SHINGLE_WORDS
 #: Text is hard-wrapped at this width at most. Longer lines are paragraphs of their own.
 WRAP_CHARS = 120
-#: With four rows a band, 12 bands find 99.8 % of the pairs at a similarity of 0.8 and nearly all above.
+#: With four rows a band, 20 bands miss 0.003 % of the pairs at a similarity of 0.8 and fewer above.
 BAND_ROWS = 4
-BANDS = 12
+BANDS = 20
 
 
 class Paragraphs(NamedTuple):
