@@ -3,7 +3,7 @@
 A word is the sum of two hashed embeddings, one of the word and one of its first letters, so that
 new endings of a known stem still count. Filters over one, two and three words respond to phrases,
 and the strongest response of each filter in the whole text decides. A threshold for each language
-is calibrated on labelled texts that training left out.
+is calibrated on all labelled texts that training left out.
 """
 
 from __future__ import annotations
@@ -24,6 +24,11 @@ STEM_LETTERS = 4
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSION = 16
+#: Logits are counted in steps of 1 / LEVELS_PER_UNIT, between -LIMIT and LIMIT.
+LEVELS_PER_UNIT = 16
+LIMIT = 30
+#: The texts of all languages count as so many toxic ones, and clean ones in proportion, next to a language's own.
+COMMON_TEXTS = 20
 
 
 def word_buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,14 +163,39 @@ def train(texts: list[str | None], toxic: np.ndarray, epochs: int = 12, seed: in
     return model
 
 
-def best_threshold(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
-    """The logit that separates the classes with the best F1, midway in its gap."""
-    order = np.argsort(-logits, kind="stable")
-    found = np.cumsum((toxic * weights)[order])
-    f1 = 2 * found / (np.cumsum(weights[order]) + (toxic * weights).sum())
-    k = int(f1.argmax())
-    below = logits[order[k + 1]] if k + 1 < len(order) else logits[order[k]] - 1
-    return float(logits[order[k]] + below) / 2
+def best_threshold(counts: np.ndarray) -> float:
+    """The logit that separates the classes with the best F1, midway in its gap.
+
+    ``counts`` has the weight of clean and of toxic texts at each level.
+    """
+    levels = np.flatnonzero(counts.sum(axis=0))[::-1]
+    clean, toxic = counts[:, levels]
+    k = int((2 * np.cumsum(toxic) / (np.cumsum(toxic + clean) + toxic.sum())).argmax())
+    below = levels[k + 1] if k + 1 < len(levels) else levels[k] - LEVELS_PER_UNIT
+    return float(levels[k] + below) / 2 / LEVELS_PER_UNIT - LIMIT
+
+
+def count_levels(labelled: DataFrame, classifier: ConvolutionalClassifier, languages: list[str], prototypes: np.ndarray) -> np.ndarray:
+    """How many texts of ``labelled`` (text, toxic) have each logit: language x toxic x level.
+
+    Languages are predicted, as they are when the thresholds are used. Only counts reach the Spark driver.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch.text.tolist()
+            for part in slices(texts):
+                logits = classifier.logits(*word_buckets(texts[part]), part.stop - part.start)
+                level = np.rint((np.clip(logits, -LIMIT, LIMIT) + LIMIT) * LEVELS_PER_UNIT).astype(int)
+                spoken = predict(texts[part], languages, prototypes).lang_pred.to_numpy()
+                yield pd.DataFrame({"language": spoken, "toxic": batch.toxic.to_numpy()[part], "level": level})
+
+    found = labelled.select("text", "toxic").mapInPandas(count, "language string, toxic int, level int")
+    out = np.zeros((len(languages) + 1, 2, 2 * LIMIT * LEVELS_PER_UNIT + 1))  # the last language stands for texts in none
+    place = {language: i for i, language in enumerate(languages)}
+    for row in found.groupBy("language", "toxic", "level").count().collect():
+        out[place.get(row.language, -1), row.toxic, row.level] += row["count"]
+    return out
 
 
 @dataclass
@@ -192,35 +222,34 @@ class ToxicityModel:
 def fit(docs: DataFrame, labels: DataFrame, per_label: int = 2500) -> ToxicityModel:
     """Learn from the documents that ``labels`` (doc_id, toxic as 0 or 1) covers and that are not held out.
 
-    Only a sample reaches the Spark driver: about ``per_label`` texts of each label. Four fifths of
-    it train the classifier, the rest calibrates the thresholds, each text weighted by how many
-    like it the sample stands for. With one label only, every text scores that label's value, and
-    with no labelled text 0. A document labelled twice counts as toxic if either label says so.
+    Four fifths of a sample of about ``per_label`` texts of each label train the classifier on the
+    Spark driver. All other labelled texts calibrate the thresholds, weighted so that both labels
+    are as frequent as among all. A language with few labelled texts stays close to the common
+    threshold. With one label only, every text scores that label's value, and with no labelled text
+    0; so it is with the more frequent label if the sample has just one. A document labelled twice counts as toxic if either label says so.
     """
     allowed = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    # Labels are sampled before they meet the texts, so that no text is shuffled.
-    chosen = F.broadcast(bounded_sample(allowed, per_label, "toxic"))
+    trains = F.pmod(F.xxhash64(F.lit("training"), "doc_id"), F.lit(5)) != 4
+    # Labels are sampled before they meet the texts, so that no text is shuffled for the sample.
+    chosen = F.broadcast(bounded_sample(allowed, per_label, "toxic").where(trains))
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id").toPandas()
     totals = {row.toxic: row["count"] for row in allowed.groupBy("toxic").count().collect()}
     if sample.toxic.nunique() < 2:
-        return ToxicityModel(None, float(sample.toxic.max()) if len(sample) else 0.0, [], np.zeros((0, 0)), {}, 0.0)
+        return ToxicityModel(None, float(max(totals, key=totals.get, default=0)), [], np.zeros((0, 0)), {}, 0.0)
     languages, prototypes = learn_prototypes(docs.where(~held_out(F.col("doc_id"))))
-    texts, toxic = sample.text.tolist(), sample.toxic.to_numpy(float)
-    calibrates = np.arange(len(sample)) % 5 == 4
-    classifier = train([t for t, c in zip(texts, calibrates) if not c], toxic[~calibrates])
-    checked = [t for t, c in zip(texts, calibrates) if c]
-    logits = np.concatenate([classifier.logits(*word_buckets(checked[part]), part.stop - part.start) for part in slices(checked)])
-    truth = toxic[calibrates]
-    taken = sample.toxic.value_counts()
-    weights = np.array([totals[int(x)] / taken[int(x)] for x in truth])
-    spoken = predict(checked, languages, prototypes).lang_pred.to_numpy()
-    fallback = best_threshold(logits, truth, weights) if 0 < truth.sum() < len(truth) else 0.0
-    thresholds = {}
-    for language in languages:
-        own = spoken == language
-        if min(truth[own].sum(), (1 - truth[own]).sum()) >= 20:
-            thresholds[language] = best_threshold(logits[own], truth[own], weights[own])
-    return ToxicityModel(classifier, 0.0, languages, prototypes, thresholds, fallback)
+    classifier = train(sample.text.tolist(), sample.toxic.to_numpy(float))
+    others = allowed.join(chosen.select("doc_id"), "doc_id", "left_anti").hint("shuffle_hash")
+    counts = count_levels(docs.select("doc_id", "text").join(others, "doc_id"), classifier, languages, prototypes)
+    n_clean, n_toxic = counts.sum(axis=(0, 2))
+    if not n_clean or not n_toxic:
+        return ToxicityModel(classifier, 0.0, languages, prototypes, {}, 0.0)
+    weighted = counts * np.array([[totals[0] / n_clean], [totals[1] / n_toxic]])
+    common = weighted.sum(axis=0)
+    thresholds = {
+        language: best_threshold(own + common * min(1, COMMON_TEXTS / n_toxic))
+        for language, own, n in zip(languages, weighted, counts.sum(axis=2)) if n.all()
+    }
+    return ToxicityModel(classifier, 0.0, languages, prototypes, thresholds, best_threshold(common))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
