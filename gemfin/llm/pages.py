@@ -32,6 +32,8 @@ AROUND = set(
 )
 PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？…]")
 CONTENT_SHARE = 0.1
+#: Lists and tables belong to the text around them, however deeply they nest.
+NO_LEVEL = set("table thead tbody tfoot tr td th ul ol li".split())
 
 
 class TextNodes(HTMLParser):
@@ -123,10 +125,13 @@ def content_paths(blocks: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[s
     parents = defaultdict(float)
     for path, own in score.items():
         parents[path[:-1]] += own
-    # Lists, quotes and tables inside an article also follow it, the less the deeper they lie.
+    # What lies inside an article also follows it, the less the deeper it lies.
     smooth = {}
     for path, own in score.items():
-        around = [parents[path[:-k]] / 2**k for k in range(1, len(path) + 1) if k == 1 or path[-k - 1 : -k] not in (("body",), ("html",), ())]
+        around = [
+            parents[path[:-k]] / 2 ** max(1, sum(tag not in NO_LEVEL for tag in path[-k:]))
+            for k in range(1, len(path) + 1) if k == 1 or path[-k - 1 : -k] not in (("body",), ("html",), ())
+        ]
         smooth[path] = max([(own + parents[path[:-1]]) / 2, *around])
     best = max(smooth.values(), default=0)
     return {path for path, value in smooth.items() if value >= CONTENT_SHARE * best}
