@@ -30,6 +30,10 @@ AROUND = set(
     "login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion recommended related replies reply "
     "respond share sharing sidebar signup skip social sponsor sponsored sponsors subscribe toolbar widget widgets".split()
 )
+#: Of these, the ones whose text can outweigh the article.
+REPLIES = set("comment comments discussion disqus replies reply respond".split())
+#: Says what else a page has, not what the element itself is.
+MENTIONED = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+")
 PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？…]")
 CONTENT_SHARE = 0.1
 #: Lists and tables belong to the text around them, however deeply they nest.
@@ -37,20 +41,24 @@ NO_LEVEL = set("table thead tbody tfoot tr td th ul ol li".split())
 
 
 class TextNodes(HTMLParser):
-    """Collects ``blocks``: the tag path of each block, its text, and how much of that is links."""
+    """Collects ``blocks``: the tag path of each block, its text, and how much of that is links.
 
-    def __init__(self, use_names: bool):
+    ``names`` has the names from ``AROUND`` on the elements around each block, and "hidden" for hidden ones.
+    """
+
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.use_names = use_names
-        self.open: list[tuple[str, bool]] = []  # block-level tags and whether their text is left out
+        self.open: list[tuple[str, bool, frozenset[str]]] = []  # block-level tags, whether their text is left out, and names
         self.links = 0
         self.text: list[str] = []
         self.link_chars = 0
         self.blocks: list[tuple[tuple[str, ...], str, int]] = []
+        self.names: list[frozenset[str]] = []
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.blocks.append((tuple(tag for tag, _ in self.open), text, self.link_chars))
+            self.blocks.append((tuple(tag for tag, _, _ in self.open), text, self.link_chars))
+            self.names.append(self.open[-1][2] if self.open else frozenset())
         self.text, self.link_chars = [], 0
 
     def close_down_to(self, index: int) -> None:
@@ -62,14 +70,14 @@ class TextNodes(HTMLParser):
             self.links = 1
         if tag == "br":
             self.text.append(" ")
-        around = self.use_names and tag not in ("html", "body", "main", "article") and self.is_around(attrs)
+        around = frozenset() if tag in ("html", "body", "main", "article") else self.names_of(attrs)
         if tag in VOID or tag in INLINE and not around:
             if tag == "hr":
                 self.end_block()
             return
         self.end_block()
         self.links = self.links if tag in INLINE else 0
-        tags = [t for t, _ in self.open]
+        tags = [t for t, _, _ in self.open]
         if tag not in INLINE and "p" in tags:
             del self.open[tags.index("p") :]
         elif tag in ENDS:
@@ -78,16 +86,17 @@ class TextNodes(HTMLParser):
                     del self.open[i:]
                 elif tags[i] in ("ul", "ol", "dl", "table", "select"):
                     break
-        within = {t for t, _ in self.open}
+        within = {t for t, _, _ in self.open}
         skipped = tag in SKIPPED or tag == "header" and not within & {"article", "main"}
-        self.open.append((tag, skipped or around or bool(self.open and self.open[-1][1])))
+        _, outside, names = self.open[-1] if self.open else ("", False, frozenset())
+        self.open.append((tag, skipped or outside, names | around))
 
-    def is_around(self, attrs: list[tuple[str, str | None]]) -> bool:
+    def names_of(self, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
         values = dict(attrs)
         if "hidden" in values or values.get("aria-hidden") == "true":
-            return True
+            return frozenset({"hidden"})
         names = re.sub("([a-z])([A-Z])", r"\1 \2", f"{values.get('class')} {values.get('id')} {values.get('role')}")
-        return not AROUND.isdisjoint(re.split(r"[\W_]+", names.lower()))
+        return frozenset(AROUND.intersection(re.split(r"[\W_]+", MENTIONED.sub("", names.lower()))))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -104,12 +113,32 @@ class TextNodes(HTMLParser):
                 self.link_chars += len(data)
 
 
-def blocks_of(html: str, use_names: bool) -> list[tuple[tuple[str, ...], str, int]]:
-    parser = TextNodes(use_names)
+def blocks_of(html: str) -> list[tuple[tuple[str, ...], str, int]]:
+    """The blocks outside elements whose names mark what surrounds an article, or all if there are no others.
+
+    A name that holds most of the page's text marks a wrapper of the article and is ignored. A short
+    article can have longer surroundings, though. So this holds only around the page's heading, or
+    for names other than those of replies if no article element has text while they lie outside it.
+    """
+    parser = TextNodes()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    held, headed, within, total = defaultdict(int), set(), set(), 0
+    has_article = False
+    for (path, text, link_chars), names in zip(parser.blocks, parser.names):
+        if "hidden" not in names:
+            total += len(text) - link_chars
+            for name in names:
+                held[name] += len(text) - link_chars
+            if "h1" in path:
+                headed |= names
+            if "article" in path:
+                within |= names
+                has_article |= not names
+    wraps = headed | {name for name in held if name not in REPLIES and (name in within or not has_article)}
+    ignored = {name for name in wraps if 2 * held[name] > total}
+    return [block for block, names in zip(parser.blocks, parser.names) if names <= ignored] or parser.blocks
 
 
 def content_paths(blocks: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[str, ...]]:
@@ -141,7 +170,7 @@ def main_text(html: str | None) -> str:
     """The article's blocks in page order, with an empty line between them; empty when there is no text."""
     if not html:
         return ""
-    blocks = blocks_of(html, True) or blocks_of(html, False)
+    blocks = blocks_of(html)
     kept = content_paths(blocks)
     return "\n\n".join(text for path, text, _ in blocks if path in kept)
 
