@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 #: Raise it with every change of the patterns below.
-RULES_VERSION = 1
+RULES_VERSION = 2
 LEDGER_SCHEMA = "blob string, rules_version int, findings array<struct<kind:string, start:long, end:long>>"
 
 ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -28,7 +28,7 @@ FORMATS = {
     "web_token": ("eyJ", re.compile(r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}")),
     "hosting_token": ("gh", re.compile(r"\bgh[pousr]_[A-Za-z0-9]{36,}")),
     "chat_token": ("xox", re.compile(r"\bxox[abprs]-[A-Za-z0-9-]{10,}")),
-    "url_login": ("://", re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,100}:[^\s:/@]{3,100}@")),
+    "url_login": ("://", re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s:/@]+:[^\s:/@]{3,}@")),
 }
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, *FORMATS)
