@@ -6,12 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gemfin.llm.alignment import align_tokenizers
 from gemfin.llm.fertility import fertility_quality
 from gemfin.llm.language import identify_languages
 from gemfin.llm.line_runs import repeated_line_runs
 from gemfin.llm.near_duplicates import near_duplicates
 from gemfin.llm.pages import extract_articles
 from gemfin.llm.paragraphs import repeated_paragraphs
+from gemfin.llm.personal_data import personal_data, span_digests
 from gemfin.llm.pieces import encode_documents
 from gemfin.llm.secrets import finding_digests, secrets_by_path
 from gemfin.llm.toxicity import score_toxicity
@@ -70,3 +72,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    return span_digests(personal_data(table(spark, folder, "documents")))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    return align_tokenizers(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
