@@ -30,6 +30,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 MAX_BROADCAST_PAIRS = 2_000_000
 #: Groups with more links than this are counted by their distinct ids.
 LARGE_GROUP = 10_000
+#: Diagonals are followed one by one below this length.
+SHORTEST = 8
 #: A linked pair of ids is one number, whose lowest bits hold the second id.
 ID_BITS = 20
 
@@ -64,9 +66,9 @@ class ByteTokens:
             self.lengths[id_] = len(token)
         self._encoding = tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[list[int] | None]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of a space and each text."""
-        return self._encoding.encode_ordinary_batch([f" {text}" for text in texts], num_threads=1)
+        return [self._encoding.encode_to_numpy(f" {text}", disallowed_special=()) for text in texts]
 
 
 class PieceTokens:
@@ -91,9 +93,13 @@ def diagonals(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
 
     Both arrays must end with the same value.
     """
-    width = 8
     bytes_a, bytes_b = a.astype(np.int64).tobytes(), b.astype(np.int64).tobytes()
-    a, b, n_a, n_b = a.tolist(), b.tolist(), len(a), len(b)
+    n_a, n_b = len(a), len(b)
+    a, b = [*a.tolist(), -1], [*b.tolist(), -2]  # nothing equals what stands beyond the end
+
+    def agree(i: int, j: int, n: int) -> bool:
+        return i + n <= n_a and bytes_a[8 * i : 8 * (i + n)] == bytes_b[8 * j : 8 * (j + n)]
+
     found, i, j = [], 0, 0
     while i < n_a and j < n_b:
         x, y = a[i], b[j]
@@ -103,17 +109,18 @@ def diagonals(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
             j += 1
         else:
             # The stretch to compare doubles until it differs, and is then halved to find where.
-            n, step, growing, most = 1, 1, True, min(n_a - i, n_b - j)
-            while step:
-                if n + step <= most and bytes_a[(i + n) * width : (i + n + step) * width] == bytes_b[(j + n) * width : (j + n + step) * width]:
-                    n += step
-                    step = step * 2 if growing else step // 2
-                else:
-                    growing = False
-                    step //= 2
-            found.append((i, j, n))
-            i += n
-            j += n
+            end, shift, step = i + 1, j - i, SHORTEST
+            while agree(end, end + shift, step):
+                end += step
+                step *= 2
+            while step > SHORTEST:
+                step //= 2
+                if agree(end, end + shift, step):
+                    end += step
+            while a[end] == b[end + shift]:
+                end += 1
+            found.append((i, j, end - i))
+            i, j = end, end + shift
     return tuple(np.array(found, np.int64).reshape(-1, 3).T)
 
 
@@ -131,7 +138,8 @@ class Aligner:
         if size > 1 << ID_BITS:
             raise ValueError(f"vocabularies may hold {1 << ID_BITS} tokens at most")
         #: Every id as text with what may follow it: the next id of its group, the other side, the next group.
-        self._written = [f"{i}{end}" for end in ",|;" for i in range(size)]
+        written = [f"{i}{end}" for end in ",|;" for i in range(size)]
+        self._written = np.array(written, bytes).view(np.uint8).reshape(len(written), -1)
 
     def align(self, texts: list[str | None]) -> pd.DataFrame:
         """Per text: n_a, n_b, n_groups, n_links, groups, and the linked id pairs with their number of links."""
@@ -144,7 +152,7 @@ class Aligner:
             return out
         kept, ids_a, ids_b = (list(x) for x in zip(*both))
         n_a, n_b = np.array([len(x) for x in ids_a]), np.array([len(x) for x in ids_b])
-        a, b = np.concatenate([np.array(x, np.int64) for x in ids_a]), np.concatenate([np.array(x, np.int64) for x in ids_b])
+        a, b = np.concatenate(ids_a).astype(np.int64), np.concatenate([np.array(x, np.int64) for x in ids_b])
         # Texts follow one another; both sides end with each text, so no group crosses from one to the next.
         begin_a, begin_b, length = diagonals(np.cumsum(self.first.lengths[a]), np.cumsum(self.second.lengths[b]))
         last_a, last_b = spans(begin_a, length), spans(begin_b, length)
@@ -174,10 +182,10 @@ class Aligner:
         ends_a[last_a], ends_b[last_b] = self._size, 2 * self._size
         written[np.arange(len(a)) + np.repeat(start_b, size_a)] = a + ends_a
         written[np.arange(len(b)) + np.repeat(last_a + 1, size_b)] = b + ends_b
-        written, bounds = written.tolist(), [0, *np.cumsum(n_a + n_b).tolist()]
-        digests = [
-            hashlib.sha256("".join(map(self._written.__getitem__, written[i:j]))[:-1].encode()).hexdigest() for i, j in zip(bounds, bounds[1:])
-        ]
+        letters = self._written[written]
+        bounds = [0, *np.cumsum((letters > 0).sum(axis=1))[np.cumsum(n_a + n_b) - 1].tolist()]
+        letters = letters[letters > 0].tobytes()
+        digests = [hashlib.sha256(letters[i : j - 1]).hexdigest() for i, j in zip(bounds, bounds[1:])]
         counts = np.column_stack([n_a, n_b, np.bincount(owner, minlength=len(kept)), np.bincount(owner, size_a * size_b, len(kept))])
         out.loc[kept, ["n_a", "n_b", "n_groups", "n_links"]] = counts.astype(np.int64)
         out.loc[kept, "groups_sha256"] = digests
