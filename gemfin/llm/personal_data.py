@@ -317,7 +317,7 @@ def fit(excerpts: list[str], n_texts: int = 1000, rounds: int = 100) -> np.ndarr
     return weights
 
 
-#: Documents whose first words the random field is trained in.
+#: About as many documents give the excerpts that the random field is trained in.
 EXCERPTS = 500
 SPANS_SCHEMA = "array<struct<kind:string, start:long, end:long, by_pattern:boolean>>"
 
@@ -329,8 +329,10 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     within excerpts of ``EXCERPTS`` documents, chosen by a hash of their ids. Null texts have no spans.
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    chosen = named.where("text is not null").select(F.substring("text", 1, 300).alias("text"), F.xxhash64("id").alias("draw")).orderBy("draw", "text").limit(EXCERPTS)
-    weights = fit([row.text for row in chosen.collect()])
+    # A hash draws them, so that tasks send the Spark driver no more than it needs, however many there are.
+    share = EXCERPTS / max(named.count(), 1)
+    chosen = named.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < F.lit(int(share * (1 << 40)))).select(F.substring("text", 1, 300).alias("text"))
+    weights = fit(sorted(row.text for row in chosen.where("text <> ''").collect()))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
