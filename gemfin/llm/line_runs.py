@@ -94,10 +94,11 @@ def without_repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
 
     A document that loses all its lines is dropped. ``n_chars``, if there is such a column, follows the text.
     """
-    runs = repeated_line_runs(docs, min_chars).groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("_runs")
+    runs = repeated_line_runs(docs, min_chars).groupBy(F.col("doc_id").alias("id")).agg(
+        F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("runs")
     )
-    lines, runs_of = F.split("text", "\n", -1), F.col("_runs")
+    text, runs_of = F.col("row.text"), F.col("runs")
+    lines = F.split(text, "\n", -1)
 
     def kept(i: Column) -> Column:
         """The lines between run i - 1 and run i."""
@@ -106,9 +107,9 @@ def without_repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
         return F.slice(lines, begin + 1, end - begin)
 
     left = F.flatten(F.transform(F.sequence(F.lit(0), F.size(runs_of)), kept))
-    joined = docs.join(runs.hint("shuffle_hash"), F.col("doc_id") == F.col("_doc"), "left").withColumn("_left", F.when(runs_of.isNotNull(), left))
-    cut = joined.where("_left is null or size(_left) > 0")
-    columns = {"text": F.when(F.col("_left").isNotNull(), F.array_join("_left", "\n")).otherwise(F.col("text"))}
-    if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("_left").isNotNull(), F.char_length(F.array_join("_left", "\n")).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return cut.withColumns(columns).select(docs.columns)
+    # The document is one value here, so that its columns may have any names.
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row")).join(runs.hint("shuffle_hash"), "id", "left")
+    cut = rows.withColumn("left", F.when(runs_of.isNotNull(), left)).where("left is null or size(left) > 0")
+    cut = cut.withColumn("text", F.when(F.col("left").isNotNull(), F.array_join("left", "\n")).otherwise(text))
+    changed = {"text": F.col("text"), "n_chars": F.when(F.col("left").isNotNull(), F.char_length("text")).otherwise(F.col("row")["n_chars"])} if "n_chars" in docs.columns else {"text": F.col("text")}
+    return cut.select(*(changed.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema))

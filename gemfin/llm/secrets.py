@@ -25,13 +25,27 @@ HEX_KEY = re.compile(r"[0-9a-f]{32,}")
 #: Kinds found by their fixed format: a string that every match holds, and the pattern.
 FORMATS = {
     "private_key": ("PRIVATE KEY-----", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----)?")),
-    "web_token": ("eyJ", re.compile(r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}")),
     "hosting_token": ("gh", re.compile(r"\bgh[pousr]_[A-Za-z0-9]{36,}")),
     "chat_token": ("xox", re.compile(r"\bxox[abprs]-[A-Za-z0-9-]{10,}")),
     "url_login": ("://", re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s:/@]+:[^\s:/@]{3,}@")),
 }
+#: What comes before the second part of a web token, and the token itself. Its first part may begin within that.
+TOKEN_HEAD = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]+(?=\.eyJ[A-Za-z0-9_-]{10})")
+TOKEN_START = re.compile(r"\beyJ[A-Za-z0-9_-]{10}")
+WEB_TOKEN = re.compile(r"[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}")
 BASE_KINDS = ("assign", "access", "hex")
-KINDS = (*BASE_KINDS, *FORMATS)
+KINDS = (*BASE_KINDS, "private_key", "web_token", "hosting_token", "chat_token", "url_login")
+
+
+def web_tokens(text: str) -> list[tuple[int, int]]:
+    """Start and end of every web token. Each part is looked at once, however often it could begin one."""
+    found, last = [], 0
+    for head in TOKEN_HEAD.finditer(text) if ".eyJ" in text else ():
+        start = TOKEN_START.search(text, head.start(), head.end())
+        if start and start.start() >= last and (token := WEB_TOKEN.match(text, start.start())):
+            last = token.end()
+            found.append(token.span())
+    return found
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -46,6 +60,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     for kind, (part, pattern) in FORMATS.items():
         if part in text:
             found += [(kind, *m.span()) for m in pattern.finditer(text)]
+    found += [("web_token", *span) for span in web_tokens(text)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from gemfin.llm.bitfilter import build_filter, passes
 from gemfin.llm.language import is_letter, learn_prototypes, predict
 from gemfin.llm.samples import bounded_sample, held_out
 from gemfin.llm.textcodes import TextCodes, slices
@@ -175,22 +176,26 @@ def best_threshold(counts: np.ndarray) -> float:
     return float(levels[k] + below) / 2 / LEVELS_PER_UNIT - LIMIT
 
 
-def count_levels(labelled: DataFrame, classifier: ConvolutionalClassifier, languages: list[str], prototypes: np.ndarray) -> np.ndarray:
-    """How many texts of ``labelled`` (text, toxic) have each logit: language x toxic x level.
+def count_levels(docs: DataFrame, labels: DataFrame, classifier: ConvolutionalClassifier, languages: list[str], prototypes: np.ndarray) -> np.ndarray:
+    """How many texts of ``docs`` that ``labels`` (doc_id, toxic) covers have each logit: language x toxic x level.
 
-    Languages are predicted, as they are when the thresholds are used. Only counts reach the Spark driver.
+    Languages are predicted, as they are when the thresholds are used. Texts stay where they are
+    read: only their logits meet the labels, and only counts reach the Spark driver.
     """
+    labelled = build_filter(labels.select(F.xxhash64("doc_id").alias("hash")), "hash")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch.text.tolist()
+            chosen = batch[passes(labelled, batch.hash.to_numpy(np.int64).view(np.uint64))]
+            texts = chosen.text.tolist()
             for part in slices(texts):
                 logits = classifier.logits(*word_buckets(texts[part]), part.stop - part.start)
                 level = np.rint((np.clip(logits, -LIMIT, LIMIT) + LIMIT) * LEVELS_PER_UNIT).astype(int)
                 spoken = predict(texts[part], languages, prototypes).lang_pred.to_numpy()
-                yield pd.DataFrame({"language": spoken, "toxic": batch.toxic.to_numpy()[part], "level": level})
+                yield pd.DataFrame({"doc_id": chosen.doc_id.to_numpy()[part], "language": spoken, "level": level})
 
-    found = labelled.select("text", "toxic").mapInPandas(count, "language string, toxic int, level int")
+    ids = docs.select("doc_id", F.xxhash64("doc_id").alias("hash"), "text")
+    found = ids.mapInPandas(measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, language string, level int").join(labels, "doc_id")
     out = np.zeros((len(languages) + 1, 2, 2 * LIMIT * LEVELS_PER_UNIT + 1))  # the last language stands for texts in none
     place = {language: i for i, language in enumerate(languages)}
     for row in found.groupBy("language", "toxic", "level").count().collect():
@@ -236,10 +241,10 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 2500) -> ToxicityMo
     totals = {row.toxic: row["count"] for row in allowed.groupBy("toxic").count().collect()}
     if sample.toxic.nunique() < 2:
         return ToxicityModel(None, float(max(totals, key=totals.get, default=0)), [], np.zeros((0, 0)), {}, 0.0)
-    languages, prototypes = learn_prototypes(docs.where(~held_out(F.col("doc_id"))))
+    languages, prototypes = learn_prototypes(docs.select("doc_id", "text", "lang").where(~held_out(F.col("doc_id"))))
     classifier = train(sample.text.tolist(), sample.toxic.to_numpy(float))
-    others = allowed.join(chosen.select("doc_id"), "doc_id", "left_anti").hint("shuffle_hash")
-    counts = count_levels(docs.select("doc_id", "text").join(others, "doc_id"), classifier, languages, prototypes)
+    others = allowed.join(chosen.select("doc_id"), "doc_id", "left_anti")
+    counts = count_levels(docs, others, classifier, languages, prototypes)
     n_clean, n_toxic = counts.sum(axis=(0, 2))
     if not n_clean or not n_toxic:
         return ToxicityModel(classifier, 0.0, languages, prototypes, {}, 0.0)
