@@ -233,7 +233,7 @@ def linked_counts(aligned: DataFrame, counts: DataFrame, max_broadcast: int = MA
         )
         named = aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256").join(summed, "doc_id", "left")
         return named.fillna(0, ["n_best", "count_sum"])
-    known = counts.toPandas().sort_values("pair")
+    known = counts.toArrow().to_pandas().sort_values("pair")
     pairs, n_docs, is_best = (known[name].to_numpy() for name in ("pair", "n_docs", "is_best"))
 
     @F.pandas_udf("struct<n_best:long, count_sum:long>")

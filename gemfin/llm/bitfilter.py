@@ -19,15 +19,15 @@ BLOCK_BYTES = 1 << 14
 def build_filter(hashes: DataFrame, column: str) -> np.ndarray:
     """The filter of a column of 64-bit hashes.
 
-    Bits are gathered per byte of the filter, so at most its 8 MB reach the Spark driver, however
-    many hashes there are.
+    Bits are gathered in words of 64, so at most 16 MB reach the Spark driver, however many hashes
+    there are.
     """
     bits = hashes.select(F.shiftrightunsigned(column, 64 - FILTER_BITS).alias("bit"))
-    value = F.bit_or(F.expr("shiftleft(1, cast(bit & 7 as int))"))
-    filled = bits.groupBy(F.shiftright("bit", 3).alias("byte")).agg(value.alias("value")).toPandas()
-    out = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    out[filled.byte.to_numpy(np.int64)] = filled.value.to_numpy(np.uint8)
-    return out
+    value = F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))"))
+    filled = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(value.alias("value")).toArrow()
+    out = np.zeros(1 << (FILTER_BITS - 6), "<i8")
+    out[filled["word"].to_numpy()] = filled["value"].to_numpy()
+    return out.view(np.uint8)
 
 
 def passes(bit_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:

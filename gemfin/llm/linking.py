@@ -17,10 +17,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from gemfin.llm.bitfilter import build_repeat_filter, passes
+from gemfin.llm.bitfilter import build_filter, build_repeat_filter, passes
 from gemfin.llm.textcodes import mixed
 from gemfin.session import ensure_checkpoint_dir
 
+#: So many items before a common one are looked at to tell whether two sets have met already.
+LOOK_BACK = 8
+
 
 def minima(hashes: np.ndarray, sizes: np.ndarray, n: int) -> np.ndarray:
     """``n`` independent minimum hashes of each set; ``hashes`` holds the sets one after another."""
@@ -65,15 +68,23 @@ def components(links: DataFrame) -> DataFrame:
     return edges.union(roots.select("b", "b")).toDF("id", "component")
 
 
-def star_pairs(placed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a bucket's lead and each other member, from rows of id and bucket.
+def star_pairs(sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a bucket's lead and each other member, from the ``id`` and ``bands`` of each set.
 
     The lead is the member with the most company over all its buckets: among edited copies that is
-    the text they all stem from, which is more similar to each than they are to one another.
+    the text they all stem from, which is more similar to each than they are to one another. Most
+    buckets have one member. They are left out before any members are gathered.
     """
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"))
-    members = placed.join(shared.where("low < high").select("bucket", "n"), "bucket").distinct().checkpoint()
-    company = members.groupBy("id").agg(F.sum("n").alias("company"))
+    each = sketches.select("id", F.explode("bands").alias("bucket"))
+    shared = each.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket").checkpoint()
+    wanted = build_filter(shared, "bucket")
+
+    @F.pandas_udf("array<long>")
+    def in_company(bands: pd.Series) -> pd.Series:
+        return pd.Series([b[passes(wanted, b.view(np.uint64))] for b in bands], dtype=object)
+
+    members = sketches.select("id", F.explode(in_company("bands")).alias("bucket")).distinct().join(shared, "bucket").checkpoint()
+    company = members.join(members.groupBy("bucket").agg(F.count("*").alias("n")), "bucket").groupBy("id").agg(F.sum("n").alias("company"))
     leads = members.join(company, "id").groupBy("bucket").agg(F.max(F.struct("company", "id")).id.alias("lead"))
     return members.join(leads, "bucket").where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
 
@@ -107,12 +118,6 @@ def missed_pairs(tested: DataFrame, groups: DataFrame, percent: int) -> DataFram
     leads = near.groupBy("lead").agg(F.count("*").alias("n"), F.max("apart").alias("any"), F.min("size").alias("smallest"))
     near = near.join(leads.where("n > 1 and any").select("lead", "smallest"), "lead").checkpoint()
 
-    def two(rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Each pair of rows with equal keys that lies across components; the first of the two is apart from the lead."""
-        names = [c for c in rows.columns if c not in keys]
-        other = rows.select(*keys, *(F.col(c).alias(f"other_{c}") for c in names))
-        return rows.where("apart").join(other, keys).where("component <> other_component and (not other_apart or id < other_id)")
-
     bare = near.drop("outside", "smallest")
     # Two linked sets have ``enough`` of both sizes in common, and at most ``common`` of it lies in the lead.
     partner = F.greatest(F.col("size") * percent / 100, F.col("smallest"))
@@ -126,16 +131,29 @@ def missed_pairs(tested: DataFrame, groups: DataFrame, percent: int) -> DataFram
     keyed = near.select(*bare.columns, needed.alias("needed"), with_lead("lead", "outside").alias("items")).checkpoint()
     repeated = build_repeat_filter(keyed, "items")
 
-    @F.pandas_udf("array<long>")
-    def first_shared(items: pd.Series, needed: pd.Series) -> pd.Series:
-        """Of the items that others have too, so many that a pair with ``needed`` common ones meets within them."""
+    @F.pandas_udf("struct<items:array<long>, n:long>")
+    def first_shared(items: pd.Series, needed: pd.Series) -> pd.DataFrame:
+        """Of the ``n`` items that others have too, so many that a pair with ``needed`` common ones meets within them."""
         shared = [i[passes(repeated, i.view(np.uint64))] for i in items]
-        return pd.Series([i[: max(len(i) - n + 1, 0)] for i, n in zip(shared, needed)], dtype=object)
+        return pd.DataFrame({"items": [i[: max(len(i) - k + 1, 0)] for i, k in zip(shared, needed)], "n": [len(i) for i in shared]})
 
-    items = keyed.select(*bare.columns, F.explode(first_shared("items", "needed")).alias("item")).checkpoint()
+    placed = keyed.withColumn("shared", first_shared("items", "needed")).select(*bare.columns, "shared", F.posexplode("shared.items").alias("place", "item"))
+    items = placed.select(
+        *bare.columns, "item", (F.col("shared.n") - F.col("place")).alias("left"),
+        F.slice("shared.items", F.greatest(F.col("place") - LOOK_BACK + 1, F.lit(1)), F.least(F.col("place"), F.lit(LOOK_BACK))).alias("passed"),
+    ).checkpoint()
     across = items.groupBy("lead", "item").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    sharing = two(items.join(across.select("lead", "item"), ["lead", "item"]), ["lead", "item"])
-    by_item = sharing.where(F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
+    meeting = items.join(across.select("lead", "item"), ["lead", "item"])
+    x, y = meeting.where("apart").alias("x"), meeting.alias("y")
+    # A pair meets at its first common item, so all that they share is still left there, and none has been passed.
+    both = F.ceil(enough * (F.col("x.size") + F.col("y.size")) - F.least("x.common", "y.common"))
+    by_item = x.join(
+        y,
+        (F.col("x.lead") == F.col("y.lead")) & (F.col("x.item") == F.col("y.item"))
+        & (F.col("x.component") != F.col("y.component")) & (~F.col("y.apart") | (F.col("x.id") < F.col("y.id")))
+        & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
+        & (F.least("x.left", "y.left") >= both) & ~F.arrays_overlap("x.passed", "y.passed"),
+    ).select("x.id", F.col("y.id").alias("other_id"))
 
     # Without a shared item the other set has between percent / 100 of this size and what ``common`` allows.
     def step(size):
@@ -148,7 +166,7 @@ def missed_pairs(tested: DataFrame, groups: DataFrame, percent: int) -> DataFram
     by_size = wanted.join(placed, ["lead", "step"]).where(
         (F.col("component") != F.col("other_component")) & (F.least("common", "other_common") >= enough * (F.col("size") + F.col("other_size")))
     )
-    pairs = by_item.select("id", "other_id").union(by_size.select("id", "other_id"))
+    pairs = by_item.union(by_size.select("id", "other_id"))
     return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
@@ -157,11 +175,11 @@ def linked_components(
 ) -> DataFrame:
     """Components of all sets that share a bucket and at least ``percent`` percent of their union, as ``id`` and ``component``.
 
-    ``sketches`` holds the ``id`` and ``bands`` of each set, once or repeatedly. ``sets_of`` gives the
+    ``sketches`` holds the ``id`` and ``bands`` of each set, once or repeatedly, and is read twice. ``sets_of`` gives the
     full sets (id, items) of some ids, and ``likely`` may drop pairs (a, b) that cannot be similar.
     """
     ensure_checkpoint_dir(sketches.sparkSession)
-    stars = star_pairs(sketches.select("id", F.explode("bands").alias("bucket")))
+    stars = star_pairs(sketches)
     linked = 100 * F.col("common") >= percent * (F.col("size_a") + F.col("size_b") - F.col("common"))
     tested = compared(stars, sets_of)
     first = components(tested.where(linked).select("a", "b"))

@@ -110,19 +110,31 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, percent: in
     if min_words < SHINGLE_WORDS:
         raise ValueError(f"min_words must be at least {SHINGLE_WORDS}")
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, ids = batch.text.tolist(), batch.doc_id.to_numpy()
             for part in slices(texts):
                 p = split_paragraphs(texts[part], min_words)
-                if len(p.owners) == 0:
-                    continue
                 yield pd.DataFrame({
-                    "doc_id": ids[part][p.owners], "start": p.starts, "stop": p.ends, "block": p.blocks, "single": p.single, "whole": p.whole, "n_words": p.n_words, "id": p.ids.view(np.int64),
-                    "bands": list(bands(minima(p.shingles, p.sizes, BANDS * BAND_ROWS), BAND_ROWS)),
+                    "doc_id": ids[part][p.owners], "start": p.starts, "stop": p.ends, "block": p.blocks, "single": p.single, "whole": p.whole,
+                    "n_words": p.n_words, "id": p.ids.view(np.int64),
                 })
 
-    found = named.mapInPandas(sketch, "doc_id long, start long, stop long, block long, single boolean, whole boolean, n_words long, id long, bands array<long>").checkpoint()
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Bands of each distinct paragraph. They are made anew whenever they are read, as they take more room than the text."""
+        for batch in batches:
+            texts = batch.text.tolist()
+            for part in slices(texts):
+                p = split_paragraphs(texts[part], min_words)
+                if len(p.ids) == 0:
+                    continue
+                _, first = np.unique(p.ids, return_index=True)
+                sizes = p.sizes[first]
+                shingles = p.shingles[np.repeat((np.cumsum(p.sizes) - p.sizes)[first] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
+                yield pd.DataFrame({"id": p.ids[first].view(np.int64), "bands": list(bands(minima(shingles, sizes, BANDS * BAND_ROWS), BAND_ROWS))})
+
+    found = named.mapInPandas(find, "doc_id long, start long, stop long, block long, single boolean, whole boolean, n_words long, id long").checkpoint()
+    sketches = named.select("text").mapInPandas(sketch, "id long, bands array<long>")
 
     def sets_of(ids: DataFrame) -> DataFrame:
         wanted = build_filter(ids, "id")
@@ -142,8 +154,8 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, percent: in
         sets = named.select("text").mapInPandas(collect, "id long, items array<long>")
         return sets.join(ids, "id", "left_semi").dropDuplicates(["id"])
 
-    clusters = linked_components(found.select("id", "bands"), sets_of, percent)
-    placed = found.drop("bands").join(clusters, "id", "left").withColumn("cluster", F.coalesce("component", "id")).checkpoint()
+    clusters = linked_components(sketches, sets_of, percent)
+    placed = found.join(clusters, "id", "left").withColumn("cluster", F.coalesce("component", "id")).checkpoint()
     place = F.struct("doc_id", "start")
 
     def later(paragraphs: DataFrame) -> DataFrame:
