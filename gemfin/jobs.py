@@ -45,9 +45,9 @@ from gemfin.operators.restatement import SEQUENTIAL
 from gemfin.operators.taxonomy import group_totals_exact
 from gemfin.plans import detail as detail_plan
 from gemfin.plans import grouped as grouped_plan
-from gemfin.plans import peers
+from gemfin.plans import peers, release
 from gemfin.plans.detail import DETAIL_COLUMNS
-from gemfin.session import apply_settings, work_path
+from gemfin.session import apply_settings, ensure_checkpoint_dir, work_path
 from gemfin.sources import ledger as ledger_source
 from gemfin.sources.classes import (
     STATIC_COLUMNS,
@@ -60,7 +60,7 @@ from gemfin.sources.classes import (
 from gemfin.sources.rules import ordered_edges
 from gemfin.plans.store import CurrentLedgerStore, upsert_in_arrival_order
 from gemfin.sources.csv import read_csv_text, write_csv
-from gemfin.streaming.ledger_stream import as_glob, maintain_current_ledger, read_group_totals
+from gemfin.streaming.ledger_stream import as_glob, maintain_current_ledger
 from gemfin.sources.tables import LedgerTables
 
 TASK_KEY = ["Jaar", "Document", "Gemeenten", "TaakveldBalanspost"]
@@ -161,9 +161,9 @@ def ingest_yearly_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Typed yearly class snapshots, stored partitioned by Jaar."""
     t = _tables(spark, folder)
     out = work_path(spark, "yearly_classes")
-    write_dimension(_snapshots(t), out, ["Jaar"])
-    stored = spark.read.parquet(out)
-    return stored.select(F.col("Jaar").cast("int"), *YEARLY_COLUMNS[1:])
+    snapshots = _snapshots(t)
+    write_dimension(snapshots, out, ["Jaar"])
+    return spark.read.schema(snapshots.schema).parquet(out).select(*YEARLY_COLUMNS)
 
 
 def ingest_static_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -680,16 +680,28 @@ def stream_group_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Unrestated task-group totals maintained by a stream over the landed lines, once caught up."""
     t = _tables(spark, folder)
     out = work_path(spark, "streamed_totals")
-    maintain_current_ledger(
-        spark,
-        as_glob(t.path("iv3_lines")),
-        t.document_types,
-        out + "_ledger",
-        out + "_checkpoint",
-        task_groups=t.task_groups,
-        totals_path=out,
+    store = maintain_current_ledger(
+        spark, as_glob(t.path("iv3_lines")), t.document_types, out, out + "_checkpoint", task_groups=t.task_groups
+    )
+    return store.read("totals")
+
+
+def comparison_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Both comparison datasets published as one release; returns its manifest."""
+    t = _tables(spark, folder)
+    tables = release.publish_release(
+        spark, t.iv3_lines, t.document_types, t.task_groups, t.boundary_changes, t.municipality_classes, _snapshots(t), work_path(spark, "release")
+    )
+    return release.release_manifest(tables)
+
+
+def publication_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures of the grouped dataset that changed over the last year of deliveries, as a change note."""
+    t = _tables(spark, folder)
+    ensure_checkpoint_dir(spark)
+    return release.publication_changes(
+        release.received_before(t.iv3_lines), t.iv3_lines, t.document_types, t.task_groups, t.boundary_changes, t.municipality_classes
     )
-    return read_group_totals(spark, out)
 
 
 def per_capita_rank(spark: SparkSession, folder: str) -> DataFrame:

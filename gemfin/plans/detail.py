@@ -22,6 +22,7 @@ from gemfin.operators.rollup import DETAIL_LEVELS, parallel_rollups
 from gemfin.plans.grouped import restrict_years
 from gemfin.sources.classes import snapshot_year
 from gemfin.sources.ledger import current_deliveries, current_extract_rows, current_file_labels
+from gemfin.sources.stored import StoredTables
 
 DETAIL_YEARS = (2017, 2026)
 # Last ledger year read per document in the detail dataset.
@@ -161,22 +162,22 @@ def recent_rows_as_text(rows_exact: DataFrame, after_year: int = RECENT_AFTER) -
 
 
 def write_detail_dataset(rows_exact: DataFrame, table_path: str, csv_path: str | None = None) -> None:
-    """Store the detail dataset partitioned by Jaar (overwriting) and the recent years as CSV."""
+    """Store the detail dataset partitioned by Jaar, in place of the one before, and the recent years as CSV.
+
+    The CSV needs exact amounts, so the rows are first written as they are and both results are read from there.
+    """
     from gemfin.sources.csv import write_csv
 
-    spark = rows_exact.sparkSession
-    rows_exact.withColumn("Waarde_text", F.col("Waarde").cast("decimal(38,4)").cast("string")).withColumn(
-        "Waarde", F.col("Waarde").cast("double")
-    ).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("Jaar").parquet(table_path)
+    tables = StoredTables(rows_exact.sparkSession, table_path)
     if csv_path:
-        stored = spark.read.parquet(table_path).where(F.col("Jaar") > RECENT_AFTER)
-        write_csv(stored.withColumn("Waarde", F.col("Waarde_text")).select(*DETAIL_COLUMNS), csv_path)
+        rows_exact = tables.read_staged(tables.stage(rows_exact, ["Jaar"]))
+        write_csv(recent_rows_as_text(rows_exact).select(*DETAIL_COLUMNS), csv_path)
+    tables.commit({"detail": tables.stage(rows_exact.withColumn("Waarde", F.col("Waarde").cast("double")), ["Jaar"])})
 
 
 def read_detail_table(spark, path: str) -> DataFrame:
     """Read a stored detail dataset back with its published column order and types."""
-    stored = spark.read.parquet(path)
-    return stored.withColumn("Jaar", F.col("Jaar").cast("bigint")).select(*DETAIL_COLUMNS)
+    return StoredTables(spark, path).read("detail").select(*DETAIL_COLUMNS)
 
 
 def read_recent_csv(spark, path: str) -> DataFrame:

@@ -27,6 +27,7 @@ from gemfin.operators.rollup import GROUPED_LEVELS, parallel_rollups
 from gemfin.operators.taxonomy import group_totals_exact
 from gemfin.sources.classes import has_class_columns, population_column, static_classes
 from gemfin.sources.ledger import current_deliveries, current_extract_rows, current_file_labels
+from gemfin.sources.stored import StoredTables
 
 GROUPED_YEARS = (2017, 2024)
 ENTITY = "municipality"
@@ -216,17 +217,17 @@ def grouped_dataset(
 
 def read_grouped_table(spark, path: str) -> DataFrame:
     """Read a stored grouped dataset back with its published column order and types."""
-    stored = spark.read.parquet(path)
-    return stored.withColumn("Jaar", F.col("Jaar").cast("string")).select(*GROUPED_COLUMNS)
+    return StoredTables(spark, path).read("grouped").select(*GROUPED_COLUMNS)
 
 
 def write_grouped_dataset(df: DataFrame, table_path: str, csv_path: str | None = None) -> None:
-    """Store the dataset partitioned by year (overwriting) and, optionally, as CSV with a header."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("Jaar").parquet(table_path)
+    """Store the dataset partitioned by year, in place of the one before, and, optionally, as CSV with a header."""
+    tables = StoredTables(df.sparkSession, table_path)
+    tables.commit({"grouped": tables.stage(df, ["Jaar"])})
     if csv_path:
         from gemfin.sources.csv import write_csv
 
-        write_csv(df.sparkSession.read.parquet(table_path).select(*GROUPED_COLUMNS), csv_path)
+        write_csv(read_grouped_table(df.sparkSession, table_path), csv_path)
 
 
 def grouped_ctes(

@@ -1,7 +1,7 @@
 """The stored current-ledger table and merging new deliveries into it.
 
-The table is Parquet partitioned by (Jaar, Document). Merging a batch of new
-lines rewrites only the partitions the batch touches: the stored rows of those
+The table is partitioned by (Jaar, Document). Merging a batch of new lines
+rewrites only the partitions the batch touches: the stored rows of those
 partitions are put back into line form, stacked with the batch, and reduced to
 the current extract again. Because the current extract keeps, per
 (source_file, Gemeenten), the delivery with the latest (loaded_at,
@@ -9,60 +9,51 @@ delivery_id), a newer delivery replaces the stored one in full (keys it no
 longer carries disappear), an older or repeated delivery changes nothing, and
 merging the same batch twice gives the same table.
 
-Each merge is cut from its lineage with ``checkpoint()`` (written to the
-session's shared checkpoint folder) before the touched partitions are
-overwritten through dynamic partition overwrite, so a partition is replaced
-by a directory swap at job commit and a lost executor only recomputes from the
-checkpoint. After the data commit, the batch's loaded_at watermark is
-recorded; a restart resumes after the last recorded watermark, and a batch
-whose data committed but whose watermark did not is simply merged again, which
-changes nothing.
+The merged partitions, everything derived from them and the batch's loaded_at
+watermark become visible in one commit (see ``sources.stored``). A stopped
+merge changes nothing, and a restart resumes after the last watermark.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gemfin.session import ensure_checkpoint_dir
-from gemfin.sources.ledger import CURRENT_LEDGER_COLUMNS, current_ledger
+from gemfin.sources.ledger import CURRENT_LEDGER_SCHEMA, current_ledger, extract_files
+from gemfin.sources.stored import StoredTables, partition_key
 from gemfin.sources.tables import LEDGER_LINES_SCHEMA
 
-CURRENT_LEDGER_SCHEMA = (
-    "Jaar int, Document string, Gemeenten string, TaakveldBalanspost string, Categorie string, "
-    "k_1ePlaatsing_1 decimal(18,3), k_2ePlaatsing_2 decimal(18,3), delivery_id bigint, loaded_at timestamp"
-)
-WATERMARK_SCHEMA = "batch string, watermark timestamp"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+PARTITIONS = ["Jaar", "Document"]
 
 
 class CurrentLedgerStore:
-    """A current-ledger table at ``path`` with its arrival watermark beside it."""
+    """A current-ledger table at ``path`` with its arrival watermark.
+
+    ``derived`` names tables to keep beside it, each a function of the ledger's rows that works
+    file by file; they are replaced for the same files in the same commit.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, document_types: DataFrame):
+    def __init__(
+        self, spark: SparkSession, path: str, document_types: DataFrame, derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None
+    ):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.watermark_path = self.path + "_watermark"
+        self.tables = StoredTables(spark, path)
         self.document_types = document_types
+        self.derived = derived or {}
 
-    def read(self) -> DataFrame:
-        """The stored rows, typed; empty before the first merge."""
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], CURRENT_LEDGER_SCHEMA)
-        stored = self.spark.read.parquet(self.path)
-        return stored.select(F.col("Jaar").cast("int"), *CURRENT_LEDGER_COLUMNS[1:])
+    def read(self, name: str = "ledger") -> DataFrame:
+        """The stored rows, or those of a derived table; typed and empty before the first merge."""
+        if name in self.derived and name not in self.tables.state()["tables"]:
+            return self.derived[name](self.read()).limit(0)
+        return self.tables.read(name, CURRENT_LEDGER_SCHEMA)
 
-    def watermark(self):
-        """The latest loaded_at of a fully merged batch, or None."""
-        if not path_exists(self.spark, self.watermark_path):
-            return None
-        row = self.spark.read.schema(WATERMARK_SCHEMA).json(self.watermark_path).agg(F.max("watermark")).first()
-        return row[0]
+    def watermark(self) -> dt.datetime | None:
+        """The latest loaded_at of a merged batch, or None."""
+        stored = self.tables.state()["details"].get("watermark")
+        return None if stored is None else self.spark.range(1).select(F.timestamp_micros(F.lit(stored))).first()[0]
 
     def _as_lines(self, rows: DataFrame) -> DataFrame:
         """Stored rows back in landed-line form (source_file rebuilt from year and document code)."""
@@ -78,22 +69,20 @@ class CurrentLedgerStore:
             "loaded_at",
         )
 
-    def merge(self, batch: DataFrame, batch_name: str | None = None) -> None:
+    def merge(self, batch: DataFrame) -> None:
         """Merge a batch of landed lines; only the (Jaar, Document) partitions it touches are rewritten."""
         ensure_checkpoint_dir(self.spark)
         lines = batch.select(*[c.split(" ")[0] for c in LEDGER_LINES_SCHEMA.split(", ")])
-        batch_ledger = current_ledger(lines, self.document_types, validate=False)
-        touched = batch_ledger.select("Jaar", "Document").distinct()
-        stored = self.read().join(touched, ["Jaar", "Document"], "left_semi")
-        merged = current_ledger(self._as_lines(stored).unionByName(lines), self.document_types).checkpoint()
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "Jaar", "Document"
-        ).parquet(self.path)
-        high = lines.agg(F.max("loaded_at")).first()[0]
-        if high is not None:
-            self.spark.createDataFrame([(batch_name or str(high), high)], WATERMARK_SCHEMA).write.mode(
-                "append"
-            ).json(self.watermark_path)
+        files = extract_files(lines, self.document_types).where("Document is not null").select(*PARTITIONS).distinct()
+        touched = [partition_key(**row.asDict()) for row in files.collect()]
+        stored = self.tables.read("ledger", CURRENT_LEDGER_SCHEMA, only=touched)
+        merged = current_ledger(self._as_lines(stored).unionByName(lines), self.document_types)
+        staged = {"ledger": self.tables.stage(merged, PARTITIONS)}
+        for name, derive in self.derived.items():
+            staged[name] = self.tables.stage(derive(self.tables.read_staged(staged["ledger"])), PARTITIONS)
+        before = self.tables.state()["details"].get("watermark")
+        marks = [mark for mark in (before, lines.agg(F.unix_micros(F.max("loaded_at"))).first()[0]) if mark is not None]
+        self.tables.commit(staged, {name: touched for name in staged}, {"watermark": max(marks, default=None)})
 
 
 def arrival_batches(lines: DataFrame, after=None) -> list[tuple]:
@@ -119,5 +108,5 @@ def upsert_in_arrival_order(store: CurrentLedgerStore, lines: DataFrame) -> Data
         )
         if after is not None:
             batch = batch.where(F.col("loaded_at") >= F.lit(after))
-        store.merge(batch, batch_name=str(first))
+        store.merge(batch)
     return store.read()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from gemfin.operators import coverage, estimates, multiplier, quality, restatement, taxonomy
 from gemfin.operators.measures import TASK_MEASURES_SQL
-from gemfin.plans import detail, grouped, peers
+from gemfin.plans import detail, grouped, peers, release
 from gemfin.sources import rules
 from gemfin.sources.ledger import CURRENT_LEDGER_CTE, CURRENT_LEDGER_SQL
 from gemfin.sql_parts import with_ctes
@@ -48,4 +48,5 @@ REFERENCE_SQL: dict[str, str] = {
     **taxonomy.TAXONOMY_SQL,
     **estimates.ESTIMATES_SQL,
     **peers.PEERS_SQL,
+    **release.RELEASE_SQL,
 }

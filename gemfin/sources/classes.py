@@ -101,7 +101,8 @@ def snapshot_year(year: str | Column = "Jaar", fallback: dict[int, int] | None =
 
 
 def write_dimension(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    """Store a dimension table in place of the one before."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

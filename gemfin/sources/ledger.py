@@ -42,6 +42,10 @@ CURRENT_LEDGER_COLUMNS = [
     "delivery_id",
     "loaded_at",
 ]
+CURRENT_LEDGER_SCHEMA = (
+    "Jaar int, Document string, Gemeenten string, TaakveldBalanspost string, Categorie string, "
+    "k_1ePlaatsing_1 decimal(18,3), k_2ePlaatsing_2 decimal(18,3), delivery_id bigint, loaded_at timestamp"
+)
 DELIVERY_KEY = ["source_file", "Gemeenten"]
 ROW_KEY = ["TaakveldBalanspost", "Categorie"]
 AMOUNT_COLUMNS = ["k_1ePlaatsing_1", "k_2ePlaatsing_2"]
@@ -196,7 +200,8 @@ def quarantined_lines(lines: DataFrame, document_types: DataFrame) -> DataFrame:
 
 def write_current_ledger(ledger: DataFrame, path: str) -> None:
     """Store the current ledger partitioned by year and document, replacing what was there."""
-    ledger.write.mode("overwrite").partitionBy("Jaar", "Document").parquet(path)
+    rows = ledger.hint("rebalance", "Jaar", "Document").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    rows.partitionBy("Jaar", "Document").parquet(path)
 
 
 def ingest_ledger(
@@ -208,9 +213,7 @@ def ingest_ledger(
     """
     write_current_ledger(current_ledger(lines, document_types), ledger_path)
     quarantined_lines(lines, document_types).write.mode("overwrite").parquet(quarantine_path)
-    return lines.sparkSession.read.parquet(ledger_path).select(
-        F.col("Jaar").cast("int"), *CURRENT_LEDGER_COLUMNS[1:]
-    )
+    return lines.sparkSession.read.schema(CURRENT_LEDGER_SCHEMA).parquet(ledger_path).select(*CURRENT_LEDGER_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the current ledger, as a CTE over the landed tables: the latest

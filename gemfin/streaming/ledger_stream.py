@@ -9,10 +9,10 @@ stream's checkpoint records which input files were consumed; the merge is
 idempotent, so a micro-batch replayed after a restart leaves the table as it
 was, and none is lost or double counted.
 
-Group totals are kept beside the ledger: after each merge, only the
-(Jaar, Document) partitions the micro-batch touched are recomputed from the
-stored ledger and replaced, which retracts the contribution of superseded
-deliveries without keeping per-key state in memory.
+Group totals are kept beside the ledger: each merge recomputes them for the
+(Jaar, Document) partitions it touches and replaces both in one commit. This
+retracts the contribution of superseded deliveries without keeping per-key
+state in memory, also where a file has no grouped task left.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from gemfin.operators.measures import finish_measures, task_measures_exact
 from gemfin.operators.taxonomy import group_totals_exact
 from gemfin.plans.store import CurrentLedgerStore
-from gemfin.session import ensure_checkpoint_dir
-from gemfin.sources.ledger import extract_files
 from gemfin.sources.tables import LEDGER_LINES_SCHEMA
 
 GROUP_TOTAL_COLUMNS = ["Jaar", "Document", "Gemeenten", "Taakveld", "Baten", "Lasten", "Saldo"]
@@ -42,10 +40,9 @@ def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def _group_totals_for(store: CurrentLedgerStore, files: DataFrame, task_groups: DataFrame) -> DataFrame:
-    ledger = store.read().join(files, ["Jaar", "Document"], "left_semi")
-    groups = group_totals_exact(task_measures_exact(ledger), task_groups)
-    return finish_measures(groups).select(*GROUP_TOTAL_COLUMNS)
+def group_totals_of(ledger: DataFrame, task_groups: DataFrame) -> DataFrame:
+    """Unrestated task-group totals of the given ledger rows."""
+    return finish_measures(group_totals_exact(task_measures_exact(ledger), task_groups)).select(*GROUP_TOTAL_COLUMNS)
 
 
 def maintain_current_ledger(
@@ -55,32 +52,23 @@ def maintain_current_ledger(
     table_path: str,
     checkpoint_path: str,
     task_groups: DataFrame | None = None,
-    totals_path: str | None = None,
     max_files_per_trigger: int | None = None,
     run_until_caught_up: bool = True,
 ):
     """Start (or resume) the stream that upserts arriving lines into the current-ledger table.
 
-    With ``task_groups`` and ``totals_path`` unrestated task-group totals are maintained too.
+    With ``task_groups`` the store also has a table ``totals`` of unrestated task-group totals.
     With ``run_until_caught_up`` the stream processes what has landed and stops; otherwise it
     keeps running and the started query is returned.
     """
-    ensure_checkpoint_dir(spark)
-    store = CurrentLedgerStore(spark, table_path, document_types)
+    derived = {} if task_groups is None else {"totals": lambda ledger: group_totals_of(ledger, task_groups)}
+    store = CurrentLedgerStore(spark, table_path, document_types, derived)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
-            store.merge(batch, batch_name=f"stream-{batch_id}")
-            if task_groups is not None and totals_path:
-                touched = extract_files(batch, document_types).where(F.col("Document").isNotNull())
-                totals = _group_totals_for(store, touched.select("Jaar", "Document").distinct(), task_groups)
-                totals = totals.checkpoint()
-                totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                    "Jaar", "Document"
-                ).parquet(totals_path)
+            if not batch.isEmpty():
+                store.merge(batch)
         finally:
             batch.unpersist()
 
@@ -94,9 +82,3 @@ def maintain_current_ledger(
         query.awaitTermination()
         return store
     return writer.start()
-
-
-def read_group_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    """The maintained group totals with their published column types."""
-    stored = spark.read.parquet(totals_path)
-    return stored.withColumn("Jaar", F.col("Jaar").cast("int")).select(*GROUP_TOTAL_COLUMNS)

@@ -13,7 +13,8 @@ from gemfin.plans.grouped import grouped_dataset
 from gemfin.plans.refresh import refresh_grouped_dataset
 from gemfin.plans.store import CurrentLedgerStore, upsert_in_arrival_order
 from gemfin.sources.ledger import current_ledger
-from gemfin.streaming.ledger_stream import maintain_current_ledger, read_group_totals
+from gemfin.sources.stored import StoredTables
+from gemfin.streaming.ledger_stream import maintain_current_ledger
 from tests import builders as b
 
 OLD = dt.datetime(2022, 3, 1)
@@ -70,7 +71,7 @@ def test_upsert_resumes_after_the_last_watermark(spark, folder):
     docs = b.document_types(spark)
     path = os.path.join(folder, "ledger")
     store = CurrentLedgerStore(spark, path, docs)
-    store.merge(lines.where(F.year("loaded_at") <= 2022), batch_name="early")
+    store.merge(lines.where(F.year("loaded_at") <= 2022))
     # A fresh store object stands for a restarted job.
     resumed = CurrentLedgerStore(spark, path, docs)
     assert resumed.watermark() == OLD
@@ -92,12 +93,11 @@ def test_stream_in_any_arrival_order_equals_full_ingest(spark, folder):
         os.path.join(folder, "ledger"),
         os.path.join(folder, "checkpoint"),
         task_groups=groups,
-        totals_path=os.path.join(folder, "totals"),
         max_files_per_trigger=1,
     )
     assert rows(store.read()) == rows(current_ledger(lines, docs))
     expected = finish_measures(group_totals_exact(task_measures_exact(current_ledger(lines, docs)), groups))
-    got = read_group_totals(spark, os.path.join(folder, "totals"))
+    got = store.read("totals")
     assert rows(got) == rows(expected.select(*got.columns))
     # Restarting on the same checkpoint reads nothing twice and changes nothing.
     again = maintain_current_ledger(
@@ -115,7 +115,7 @@ def test_refresh_rebuilds_changed_years_only_and_equals_full_build(spark, folder
     path = os.path.join(folder, "grouped")
     earlier = lines.where(F.col("loaded_at") < NEW)
     refresh_grouped_dataset(spark, earlier, docs, groups, cw, classes, path)
-    untouched = set(os.listdir(os.path.join(path, "Jaar=2023")))
+    untouched = StoredTables(spark, path).state()["tables"]["grouped"]["parts"]["_Jaar=2023"]
     refreshed = refresh_grouped_dataset(spark, lines, docs, groups, cw, classes, path)
     assert rows(refreshed) == rows(grouped_dataset(lines, docs, groups, cw, classes))
-    assert set(os.listdir(os.path.join(path, "Jaar=2023"))) == untouched
+    assert StoredTables(spark, path).state()["tables"]["grouped"]["parts"]["_Jaar=2023"] == untouched
