@@ -23,6 +23,7 @@ from gemfin.session import ensure_checkpoint_dir
 
 #: So many items before a common one are looked at to tell whether two sets have met already.
 LOOK_BACK = 8
+FILE_EDGES = 50_000
 
 
 def minima(hashes: np.ndarray, sizes: np.ndarray, n: int) -> np.ndarray:
@@ -63,7 +64,8 @@ def components(links: DataFrame) -> DataFrame:
         larger = larger.distinct()
         lowest = larger.groupBy(F.col("a").alias("centre")).agg(F.min("b").alias("least"))
         smaller = larger.join(lowest, F.col("a") == F.col("centre")).where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = smaller.union(lowest.select("centre", "least")).distinct().checkpoint()
+        # Edges never grow in number, and few of them need few files.
+        edges = smaller.union(lowest.select("centre", "least")).distinct().coalesce(1 + mark[0] // FILE_EDGES).checkpoint()
     roots = edges.select("b").distinct()
     return edges.union(roots.select("b", "b")).toDF("id", "component")
 
