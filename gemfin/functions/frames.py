@@ -7,19 +7,22 @@ from pyspark.sql import DataFrame, Window, functions as F
 from gemfin.session import ensure_checkpoint_dir
 
 # Lookup tables derived from the ledger (label maps, delivery lists) are broadcast up to
-# this many rows; larger ones are joined by shuffle.
-MAX_BROADCAST_ROWS = 2_000_000
+# this size; larger ones are joined by shuffle.
+MAX_BROADCAST_BYTES = 128 << 20
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+def bounded_broadcast(small: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """``small`` marked for broadcast when its values take at most ``max_bytes``, else unchanged.
 
-    The table is checkpointed to the session's shared checkpoint folder first, so its size is
-    measured once and the join reads the stored rows instead of recomputing them.
+    Text counts with its length, so long labels can't make a broadcast large unnoticed. The table
+    is checkpointed to the session's shared checkpoint folder first, so its size is measured once
+    and the join reads the stored rows instead of recomputing them.
     """
     ensure_checkpoint_dir(small.sparkSession)
     stored = small.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in small.schema if f.dataType.simpleString() == "string"]
+    size = stored.agg(F.sum(sum(texts, F.lit(8 * (len(small.columns) + 1))))).first()[0] or 0
+    return F.broadcast(stored) if size <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes) else stored
 
 
 def with_row_position(

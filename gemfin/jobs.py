@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from gemfin.functions import conditional_sum, exact_sum, is_balance_sheet, safe_ratio
+from gemfin.functions import exact_sum, is_balance_sheet, safe_ratio
 from gemfin.functions.frames import bounded_broadcast
 from gemfin.operators import compare, coverage, estimates, quality
 from gemfin.operators.enrich import (
@@ -25,10 +25,12 @@ from gemfin.operators.labels import EXACT, PREFIX, label_usage, prefix_overlaps
 from gemfin.operators.measures import finish_measures, task_measures_exact, unpivot_measures, with_balance
 from gemfin.operators.multiplier import gross_up_multipliers
 from gemfin.operators.names import candidate_names
-from gemfin.operators.pivot import category_pivot
+from gemfin.operators.pivot import category_codes, category_pivot
 from gemfin.operators.restatement import (
     APPORTION,
+    conservation,
     contributions,
+    kept_shares,
     restate,
     sequential_shortfall,
 )
@@ -75,6 +77,13 @@ def _current(t: LedgerTables, amounts: list[str] | None = None) -> DataFrame:
     return ledger_source.current_extract_rows(t.iv3_lines, t.document_types, amounts)
 
 
+def _current_with_labels(t: LedgerTables) -> tuple[DataFrame, DataFrame]:
+    """The current ledger with its default amount, and its task labels from a scan of two columns."""
+    current = ledger_source.current_deliveries(t.iv3_lines, t.document_types)
+    rows = ledger_source.current_extract_rows(t.iv3_lines, t.document_types, ["k_2ePlaatsing_2"], current=current)
+    return rows, ledger_source.current_file_labels(t.iv3_lines, current)
+
+
 def _task_measures_exact(t: LedgerTables, amount: str = "k_2ePlaatsing_2") -> DataFrame:
     return task_measures_exact(_current(t, [amount]), amount)
 
@@ -98,7 +107,7 @@ def task_measures(spark: SparkSession, folder: str) -> DataFrame:
 def task_group_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Unrestated income, expense and balance per municipality and task group for every file."""
     t = _tables(spark, folder)
-    groups = group_totals_exact(_task_measures_exact(t), t.task_groups)
+    groups = grouped_plan.group_measures_exact(t.iv3_lines, t.document_types, t.task_groups)
     return finish_measures(groups).select("Jaar", "Document", "Gemeenten", "Taakveld", "Baten", "Lasten", "Saldo")
 
 
@@ -316,20 +325,10 @@ def restatement_sequential(spark: SparkSession, folder: str) -> DataFrame:
 def restatement_conservation(spark: SparkSession, folder: str) -> DataFrame:
     """Income and expense per file and task before restatement and under both modes."""
     t = _tables(spark, folder)
-    key = ["Jaar", "Document", "TaakveldBalanspost"]
-    tagged = (
-        _task_measures_exact(t).select(*key, "Baten", "Lasten", F.lit("before").alias("_v"))
-        .unionByName(_restated_tasks(t, APPORTION).select(*key, "Baten", "Lasten", F.lit("apportion").alias("_v")))
-        .unionByName(_restated_tasks(t, SEQUENTIAL).select(*key, "Baten", "Lasten", F.lit("sequential").alias("_v")))
+    years = ledger_source.extract_files(t.iv3_lines, t.document_types).where("Jaar is not null").select("Jaar").distinct()
+    return conservation(
+        _task_measures_exact(t), kept_shares(years, t.boundary_changes), ["Jaar", "Document", "TaakveldBalanspost"], ["Baten", "Lasten"]
     )
-    aggs = []
-    for measure in ("baten", "lasten"):
-        for version in ("before", "apportion", "sequential"):
-            src = "Baten" if measure == "baten" else "Lasten"
-            aggs.append(
-                conditional_sum(src, F.col("_v") == version).cast("double").alias(f"{measure}_{version}")
-            )
-    return tagged.groupBy(*key).agg(*aggs)
 
 
 def restatement_contributions(spark: SparkSession, folder: str) -> DataFrame:
@@ -540,8 +539,9 @@ def group_share_of_expense(spark: SparkSession, folder: str) -> DataFrame:
 def category_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Nationwide task-group amounts per economic category, with shares of the group's expense."""
     t = _tables(spark, folder)
-    ledger = _current(t, ["k_2ePlaatsing_2"]).where(~is_balance_sheet())
-    mapping = bounded_broadcast(label_groups(ledger, t.task_groups))
+    rows, labels = _current_with_labels(t)
+    ledger = rows.where(~is_balance_sheet())
+    mapping = bounded_broadcast(label_groups(labels, t.task_groups))
     per_cat = (
         ledger.join(mapping, "TaakveldBalanspost")
         .groupBy("Jaar", "Document", F.col("group_name").alias("Taakveld"), "Categorie")
@@ -580,8 +580,9 @@ def gross_up_multiplier_exact(spark: SparkSession, folder: str) -> DataFrame:
 def unmapped_task_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Non-balance-sheet tasks in no task group, which drop out of the grouped dataset."""
     t = _tables(spark, folder)
-    measures = _task_measures_exact(t)
-    mapped = bounded_broadcast(label_groups(measures, t.task_groups).select("TaakveldBalanspost").distinct())
+    rows, labels = _current_with_labels(t)
+    measures = task_measures_exact(rows)
+    mapped = bounded_broadcast(label_groups(labels, t.task_groups).select("TaakveldBalanspost").distinct())
     unmapped = measures.join(mapped, "TaakveldBalanspost", "left_anti")
     return unmapped.groupBy("TaakveldBalanspost").agg(
         F.count_distinct("Jaar", "Document").cast("bigint").alias("n_files"),
@@ -656,7 +657,10 @@ def grouped_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def wide_category_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The current ledger with one row per municipality and task and one column per category code."""
     t = _tables(spark, folder)
-    return category_pivot(_current(t, ["k_2ePlaatsing_2"]))
+    current = ledger_source.current_deliveries(t.iv3_lines, t.document_types)
+    rows = ledger_source.current_extract_rows(t.iv3_lines, t.document_types, ["k_2ePlaatsing_2"], current=current)
+    used = t.iv3_lines.select("delivery_id", "Categorie").distinct().join(current.select("delivery_id"), "delivery_id", "left_semi")
+    return category_pivot(rows, codes=category_codes(used))
 
 
 def upsert_ledger_deliveries(spark: SparkSession, folder: str) -> DataFrame:

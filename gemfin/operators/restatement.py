@@ -90,6 +90,31 @@ def restate(
     )
 
 
+def kept_shares(years: DataFrame, boundary_changes: DataFrame) -> DataFrame:
+    """What each source keeps of its amounts in each of ``years`` (Jaar), over all targets, under either mode.
+
+    Columns: Jaar, Gemeenten, ``apportion`` and ``sequential``. Names without a row keep everything.
+    One row per name and year means that facts can carry both modes through a single join.
+    """
+    share = "decimal(7,4)"
+    active = with_active_edges(years.join(prepared_edges(boundary_changes).select("_source").distinct().toDF("Gemeenten")), prepared_edges(boundary_changes), how="inner")
+    return active.groupBy("Jaar", "Gemeenten").agg(
+        F.sum("_weight").cast(share).alias(APPORTION),
+        F.sum(F.when(F.col("_effective"), F.col("_weight")).otherwise(F.lit(0).cast("decimal(5,4)"))).cast(share).alias(SEQUENTIAL),
+    )
+
+
+def conservation(measures: DataFrame, shares: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    """Exact sums per ``keys`` before restatement and under both modes, from one pass over ``measures``."""
+    joined = measures.join(shares, ["Jaar", "Gemeenten"], "left")
+    out = []
+    for measure in sums:
+        amount = F.col(measure).cast(_AMOUNT_TYPE)
+        kept = [(mode, amount * F.coalesce(F.col(mode), F.lit(1).cast("decimal(7,4)"))) for mode in MODES]
+        out += [F.sum(column).cast("double").alias(f"{measure.lower()}_{name}") for name, column in [("before", amount), *kept]]
+    return joined.groupBy(*keys).agg(*out)
+
+
 def contributions(
     facts: DataFrame,
     boundary_changes: DataFrame,

@@ -60,8 +60,13 @@ def build_detail_from_csv(
     snapshots_folder: str,
     document_types: DataFrame,
     out_folder: str,
+    amounts: dict[int, str] | None = None,
 ) -> DataFrame:
-    """The detail dataset from CSV files; written to ``out_folder``/table and ``out_folder``/recent_csv."""
+    """The detail dataset from CSV files; written to ``out_folder``/table and ``out_folder``/recent_csv.
+
+    ``amounts`` names the amount column of single years, such as a newest year with first-release
+    amounts only; all others use the default one.
+    """
     first, last = detail.DETAIL_YEARS
     paths = extract_paths(extracts_folder, range(first, last + 1), detail.LAST_YEAR_PER_DOCUMENT)
     lines = read_ledger_extracts(spark, paths)
@@ -69,7 +74,7 @@ def build_detail_from_csv(
     snaps = yearly_classes(
         read_yearly_classes_csv(spark, [f"{snapshots_folder.rstrip('/')}/{y}.csv" for y in snapshot_years])
     )
-    rows = detail.detail_rows_exact(lines, document_types, snaps)
+    rows = detail.detail_rows_exact(lines, document_types, snaps, amounts=amounts)
     table = f"{out_folder.rstrip('/')}/table"
     detail.write_detail_dataset(rows, table, f"{out_folder.rstrip('/')}/recent_csv")
     return detail.read_detail_table(spark, table)

@@ -48,10 +48,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str | list[str], columns: list[str], sep: str = ",") -> DataFrame:
-    """Read CSV files with a header, every listed column as text, bound by header name."""
+def read_csv_text(spark: SparkSession, path: str | list[str], columns: list[str], sep: str = ",", whole_files: bool = True) -> DataFrame:
+    """Read CSV files with a header, every listed column as text, bound by header name.
+
+    Without ``whole_files`` many tasks share a large file; no field may then hold a line end.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.options(**READ_OPTIONS).option("sep", sep).schema(schema).csv(path)
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(whole_files).lower())
+    return reader.option("sep", sep).schema(schema).csv(path)
+
+
+def files_with_broken_lines(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Names of the files in which a quoted field holds a line end: some line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    odd = spark.read.text(paths).where(quotes % 2 == 1).select(F.col("_metadata.file_name").alias("name")).distinct()
+    return {row.name for row in odd.collect()}
 
 
 def as_number(c: str, type_: str) -> F.Column:
@@ -68,15 +79,20 @@ def read_ledger_extracts(
 ) -> DataFrame:
     """Read ``<year><code>.csv`` ledger extracts into landed-line form, with year and code.
 
-    Each path is read on its own header, then the files are stacked by column name, so
-    extracts with differently ordered columns line up. A missing path raises. Columns
+    Files with the same header are read in one scan, and the scans are stacked by column name,
+    so extracts with differently ordered columns line up. Files are split between tasks unless
+    a field in them holds a line end. A missing path raises. Columns
     beyond the key and the amounts are ignored; an absent amount column is null. Every
     file counts as one delivery per municipality, loaded when the file was last written.
     """
-    frames = []
+    broken = files_with_broken_lines(spark, paths)
+    layouts: dict[tuple[bool, tuple[str, ...]], list[str]] = {}
     for path in paths:
-        header = spark.read.option("header", "true").csv(path).columns
-        raw = read_csv_text(spark, path, header)
+        header = tuple(spark.read.option("header", "true").csv(path).columns)
+        layouts.setdefault((path.rsplit("/", 1)[-1] in broken, header), []).append(path)
+    frames = []
+    for (whole_files, header), same in layouts.items():
+        raw = read_csv_text(spark, same, list(header), whole_files=whole_files)
         frames.append(
             raw.select(
                 F.col("_metadata.file_name").alias("source_file"),

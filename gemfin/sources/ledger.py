@@ -100,11 +100,6 @@ def _current_deliveries(lines: DataFrame, document_types: DataFrame) -> DataFram
     return latest.join(files, "source_file", "left")
 
 
-# Current deliveries (one row per municipality-file, four narrow columns) are broadcast to the
-# line scan up to this many rows; beyond it the join shuffles both sides by delivery_id.
-MAX_BROADCAST_DELIVERIES = 2_000_000
-
-
 def current_deliveries(lines: DataFrame, document_types: DataFrame) -> DataFrame:
     """(delivery_id, Jaar, Document, loaded_at) of every valid file's current deliveries.
 
@@ -115,7 +110,7 @@ def current_deliveries(lines: DataFrame, document_types: DataFrame) -> DataFrame
         .where(F.col("Document").isNotNull())
         .select("delivery_id", "Jaar", "Document", "Gemeenten", "loaded_at")
     )
-    return bounded_broadcast(current, MAX_BROADCAST_DELIVERIES)
+    return bounded_broadcast(current)
 
 
 def current_file_labels(lines: DataFrame, current: DataFrame) -> DataFrame:
