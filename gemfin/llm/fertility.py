@@ -28,8 +28,6 @@ MEASURES = (
 #: The split pattern that belongs to the public byte-level rank files.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SYMBOLS = "#*$%&|<>"
-#: Bands of so many languages at most are sent to each task whole.
-MAX_GROUPS = 100_000
 
 
 class WordVocabulary:
@@ -165,7 +163,7 @@ def fertility_quality(
         & (F.col("byte_share") <= F.col("_high_byte_share"))
     )
     return (
-        measured.join(bounded_broadcast(usual_bands(measured, "lang", width), MAX_GROUPS), F.col("lang") == F.col("_group"), "left")
+        measured.join(bounded_broadcast(usual_bands(measured, "lang", width)), F.col("lang") == F.col("_group"), "left")
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(False)))
         .select(
