@@ -162,7 +162,10 @@ def article_blocks(parser: TextNodes) -> list[tuple[TagPath, str, int]]:
 
 
 def content_paths(paths: list[TagPath], blocks: list[tuple[TagPath, str, int]]) -> set[TagPath]:
-    """The tag paths whose smoothed score reaches ``CONTENT_SHARE`` of the best one; ``paths`` has parents first."""
+    """The tag paths whose smoothed score reaches ``CONTENT_SHARE`` of the best one, and headings beside them.
+
+    ``paths`` has parents first.
+    """
     sums = defaultdict(lambda: [0, 0, 0])
     for path, text, link_chars in blocks:
         total = sums[path]
@@ -189,7 +192,13 @@ def content_paths(paths: list[TagPath], blocks: list[tuple[TagPath, str, int]])
     if ROOT in score:
         smooth[ROOT] = score[ROOT]
     best = max(smooth.values(), default=0)
-    return {path for path, value in smooth.items() if value >= CONTENT_SHARE * best}
+    kept = {path for path, value in smooth.items() if value >= CONTENT_SHARE * best}
+    # The page's heading may stand beside the element that holds the article.
+    around = {path.parent for path in kept}
+    for path in reversed(paths):
+        if path.place in around:
+            around.add(path.parent)
+    return kept | {path for path in smooth if path.tag == "h1" and path.parent in around}
 
 
 def main_text(html: str | None) -> str:
