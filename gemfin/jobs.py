@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from gemfin.functions import exact_sum, is_balance_sheet, safe_ratio
 from gemfin.functions.frames import bounded_broadcast
-from gemfin.operators import compare, coverage, estimates, quality
+from gemfin.operators import compare, coverage, estimates, mergers, norms, position, quality
 from gemfin.operators.enrich import (
     PER_INHABITANT,
     TOTAL,
@@ -24,6 +24,7 @@ from gemfin.operators.enrich import (
 from gemfin.operators.labels import EXACT, PREFIX, label_usage, prefix_overlaps
 from gemfin.operators.measures import finish_measures, task_measures_exact, unpivot_measures, with_balance
 from gemfin.operators.multiplier import gross_up_multipliers
+from gemfin.operators import names as spelled_names
 from gemfin.operators.names import candidate_names
 from gemfin.operators.pivot import category_codes, category_pivot
 from gemfin.operators.restatement import (
@@ -793,3 +794,54 @@ def similar_municipalities(spark: SparkSession, folder: str) -> DataFrame:
     groups = sorted(r[0] for r in t.task_groups.select("group_name").distinct().collect())
     accounts = restated.where(F.col("Document") == estimates.ACCOUNTS)
     return peers.similar_municipalities(accounts, static_classes(t.municipality_classes), groups)
+
+
+def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the accounts forecast would have predicted delivered accounts, against taking the budget."""
+    t = _tables(spark, folder)
+    return estimates.forecast_accuracy(
+        grouped_plan.restated_groups_exact(t.iv3_lines, t.document_types, t.task_groups, t.boundary_changes)
+    )
+
+
+# --- position, norms and mergers ------------------------------------------------------------
+
+
+def financial_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Assets, equity, debt, solvency and debt against income of each municipality's annual accounts."""
+    t = _tables(spark, folder)
+    accounts = ledger_source.current_deliveries(t.iv3_lines, t.document_types).where(F.col("Document") == estimates.ACCOUNTS)
+    rows = ledger_source.current_extract_rows(t.iv3_lines, t.document_types, ["k_2ePlaatsing_2"], current=accounts)
+    return position.financial_position(rows)
+
+
+def expected_spending(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending per inhabitant beside what a municipality's population and urbanisation lead one to expect."""
+    t = _tables(spark, folder)
+    return norms.expected_spending(grouped_plan.group_measures_exact(t.iv3_lines, t.document_types, t.task_groups), _snapshots(t))
+
+
+def suspect_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures far outside those of similar municipalities and of other years, to check before publication."""
+    t = _tables(spark, folder)
+    return norms.suspect_figures(grouped_plan.group_measures_exact(t.iv3_lines, t.document_types, t.task_groups), _snapshots(t))
+
+
+def merger_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How spending developed after each merger, against municipalities of the same size that never merged."""
+    t = _tables(spark, folder)
+    is_accounts = F.col("Document") == estimates.ACCOUNTS
+    restated = grouped_plan.restated_groups_exact(
+        t.iv3_lines, t.document_types, t.task_groups, t.boundary_changes, years=grouped_plan.GROUPED_YEARS
+    )
+    expense = restated.where(is_accounts).select("Gemeenten", "Jaar", "Taakveld", "Lasten")
+    ensure_checkpoint_dir(spark)
+    delivered = ledger_source.current_deliveries(t.iv3_lines, t.document_types).where(is_accounts).select("Gemeenten", "Jaar").distinct()
+    # The comparison reads the restated rows four times; they are few and worked out once.
+    return mergers.merger_effects(expense.checkpoint(), delivered, t.boundary_changes, static_classes(t.municipality_classes))
+
+
+def municipality_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a municipality's name in the ledger, classes and crosswalk, under one name."""
+    t = _tables(spark, folder)
+    return spelled_names.municipality_names(t.iv3_lines, t.yearly_classes, t.municipality_classes, t.boundary_changes)

@@ -1,6 +1,6 @@
 """Estimates for extracts that are missing or incomplete, and how complete a file was over time.
 
-All three work on aggregated rows: deliveries, task-group totals or restated totals. Their windows
+All of them work on aggregated rows: deliveries, task-group totals or restated totals. Their windows
 run over one municipality, one peer group or one file at a time.
 """
 
@@ -69,19 +69,22 @@ def grossed_up_totals(groups: DataFrame, deliveries: DataFrame, snapshots: DataF
     )
 
 
+def budgets_beside_accounts(restated: DataFrame) -> DataFrame:
+    """One row per (Gemeenten, Jaar, Taakveld) with the figures of both documents and which of them exist."""
+    budget, accounts = F.col("Document") == BUDGET, F.col("Document") == ACCOUNTS
+    figures = {f"{kind}_{m}": F.sum(F.when(rows, F.col(m))) for kind, rows in (("budget", budget), ("accounts", accounts)) for m in ("Baten", "Lasten")}
+    return restated.groupBy("Gemeenten", "Jaar", "Taakveld").agg(
+        *[c.alias(n) for n, c in figures.items()], F.max(budget).alias("budgeted"), F.max(accounts).alias("accounted")
+    )
+
+
 def accounts_forecast(restated: DataFrame) -> DataFrame:
     """Annual accounts not delivered yet, forecast from the budget and from how earlier and later ones turned out.
 
     ``restated`` holds exact Baten and Lasten per (Jaar, Document, Gemeenten, Taakveld). A municipality's
     budget is scaled, per task group, by its accounts over its budgets in the years that have both.
     """
-    budget, accounts = F.col("Document") == BUDGET, F.col("Document") == ACCOUNTS
-    figures = {f"{kind}_{m}": F.sum(F.when(rows, F.col(m))) for kind, rows in (("budget", budget), ("accounts", accounts)) for m in ("Baten", "Lasten")}
-    years = (
-        restated.groupBy("Gemeenten", "Jaar", "Taakveld")
-        .agg(*[c.alias(n) for n, c in figures.items()], F.max(budget).alias("budgeted"), F.max(accounts).alias("accounted"))
-        .repartition("Gemeenten")  # serves both windows
-    )
+    years = budgets_beside_accounts(restated).repartition("Gemeenten")  # serves both windows
     both = F.col("budgeted") & F.col("accounted")
     series = Window.partitionBy("Gemeenten", "Taakveld")
     rated = years.withColumn("any_accounts", F.max("accounted").over(Window.partitionBy("Gemeenten", "Jaar"))).withColumns(
@@ -101,6 +104,38 @@ def accounts_forecast(restated: DataFrame) -> DataFrame:
     )
 
 
+def forecast_accuracy(restated: DataFrame) -> DataFrame:
+    """How far ``accounts_forecast`` would have missed accounts that were delivered, beside the budget's own miss.
+
+    Each delivered year is forecast from the municipality's other years only. Errors are summed per year,
+    task group and measure and divided by the sum of the delivered amounts, all without their signs.
+    """
+    years = budgets_beside_accounts(restated).where(F.col("budgeted") & F.col("accounted"))
+    series = Window.partitionBy("Gemeenten", "Taakveld")
+
+    def case(measure: str) -> Column:
+        def in_other_years(kind: str) -> Column:
+            exact = "decimal(34,7)"  # subtracting wider decimals would round
+            return F.sum(f"{kind}_{measure}").over(series).cast(exact) - F.col(f"{kind}_{measure}").cast(exact)
+
+        budget = F.col(f"budget_{measure}").cast("double")
+        return F.struct(
+            F.lit(measure).alias("Categorie"), budget.alias("budget"), F.col(f"accounts_{measure}").cast("double").alias("actual"),
+            (budget * safe_ratio(in_other_years("accounts"), in_other_years("budget"))).alias("forecast"),
+        )
+
+    cases = years.select("Jaar", "Taakveld", F.array(case("Baten"), case("Lasten")).alias("cases")).select("Jaar", "Taakveld", F.inline("cases"))
+    actual = F.col("actual")
+    return (
+        cases.where(F.col("forecast").isNotNull())
+        .groupBy(F.col("Jaar").cast("string").alias("Jaar"), "Taakveld", "Categorie")
+        .agg(
+            F.count(F.lit(1)).alias("n_cases"),
+            *[safe_ratio(F.sum(F.abs(F.col(c) - actual)), F.sum(F.abs(actual))).alias(f"{c}_error") for c in ("forecast", "budget")],
+        )
+    )
+
+
 def ledger_as_received(lines: DataFrame, document_types: DataFrame, amount: str = "k_2ePlaatsing_2") -> DataFrame:
     """Per file and month of receipt: deliveries received, and municipalities and totals at the month's end.
 
@@ -200,6 +235,27 @@ SELECT b.Gemeenten, CAST(b.Jaar AS VARCHAR) AS Jaar, b.Taakveld, COALESCE(n_year
 FROM b LEFT JOIN ratios r ON r.Gemeenten = b.Gemeenten AND r.Taakveld = b.Taakveld
 WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.Gemeenten = b.Gemeenten AND a.Jaar = b.Jaar)"""
 
+# Every delivered year is left out in turn, and the ratios come from a join with the other years.
+FORECAST_ACCURACY_SQL = with_ctes(
+    CURRENT_LEDGER_CTE, task_measures_cte(), TASK_GROUP_TOTALS_CTE, restated_cte("restated", "group_totals", "Taakveld", "apportion")
+) + """,
+pairs AS (
+  SELECT b.Gemeenten, b.Jaar, b.Taakveld, m.Categorie, m.budget, m.actual
+  FROM restated b JOIN restated a USING (Gemeenten, Jaar, Taakveld),
+  LATERAL (VALUES ('Baten', b.Baten, a.Baten), ('Lasten', b.Lasten, a.Lasten)) m(Categorie, budget, actual)
+  WHERE b.Document = 'Begroting' AND a.Document = 'Jaarrekening'),
+others AS (
+  SELECT p.Gemeenten, p.Jaar, p.Taakveld, p.Categorie, CAST(SUM(o.actual) AS DOUBLE) / CAST(SUM(o.budget) AS DOUBLE) AS ratio
+  FROM pairs p JOIN pairs o ON o.Gemeenten = p.Gemeenten AND o.Taakveld = p.Taakveld AND o.Categorie = p.Categorie AND o.Jaar <> p.Jaar
+  GROUP BY ALL HAVING SUM(o.budget) <> 0),
+cases AS (
+  SELECT Jaar, Taakveld, Categorie, CAST(budget AS DOUBLE) AS budget, CAST(actual AS DOUBLE) AS actual, CAST(budget AS DOUBLE) * ratio AS forecast
+  FROM pairs JOIN others USING (Gemeenten, Jaar, Taakveld, Categorie))
+SELECT CAST(Jaar AS VARCHAR) AS Jaar, Taakveld, Categorie, COUNT(*) AS n_cases,
+       SUM(abs(forecast - actual)) / NULLIF(SUM(abs(actual)), 0) AS forecast_error,
+       SUM(abs(budget - actual)) / NULLIF(SUM(abs(actual)), 0) AS budget_error
+FROM cases GROUP BY ALL"""
+
 # Every month's state is worked out afresh from the deliveries received by then.
 LEDGER_AS_RECEIVED_SQL = r"""
 WITH d AS (
@@ -228,5 +284,6 @@ FROM summed"""
 ESTIMATES_SQL = {
     "grossed_up_totals": GROSSED_UP_TOTALS_SQL,
     "accounts_forecast": ACCOUNTS_FORECAST_SQL,
+    "forecast_accuracy": FORECAST_ACCURACY_SQL,
     "ledger_as_received": LEDGER_AS_RECEIVED_SQL,
 }

@@ -8,7 +8,7 @@ layout checked by round trip) have no entry.
 
 from __future__ import annotations
 
-from gemfin.operators import coverage, estimates, multiplier, quality, restatement, taxonomy
+from gemfin.operators import coverage, estimates, mergers, multiplier, names, norms, position, quality, restatement, taxonomy
 from gemfin.operators.measures import TASK_MEASURES_SQL
 from gemfin.plans import detail, grouped, peers, release
 from gemfin.sources import rules
@@ -49,4 +49,8 @@ REFERENCE_SQL: dict[str, str] = {
     **estimates.ESTIMATES_SQL,
     **peers.PEERS_SQL,
     **release.RELEASE_SQL,
+    **norms.NORMS_SQL,
+    "financial_position": position.FINANCIAL_POSITION_SQL,
+    "merger_effects": mergers.MERGER_EFFECTS_SQL,
+    "municipality_names": names.MUNICIPALITY_NAMES_SQL,
 }
