@@ -18,10 +18,12 @@ Plan shape, chosen for very large ledgers:
    municipality's submission of one file). Spark's adaptive execution
    broadcasts it when its measured size allows, else it sort-merge joins with
    skew splitting.
-3. Exact repeat rows collapse in one hash aggregation keyed by (delivery_id,
-   TaakveldBalanspost, Categorie) (partial aggregation absorbs heavily
-   repeated rows, and a hot delivery spreads over its tasks), which also
-   detects a key holding two different rows, and fails the job on it.
+3. All lines of a delivery then meet in one task, where exact repeat rows collapse
+   and a key holding two different rows is found, and fails the job. This is the
+   only time that lines travel: they lie together by delivery as they landed, so
+   they compress well, and whatever is summed per municipality and file afterwards
+   is summed within that task first. A delivery has at most one distinct row per
+   task and category.
 """
 
 from __future__ import annotations
@@ -140,9 +142,8 @@ def current_extract_rows(
     amounts = amount_columns or AMOUNT_COLUMNS
     if current is None:
         current = current_deliveries(lines, document_types)
-    kept = lines.select("delivery_id", *ROW_KEY, *amounts).join(
-        current.select("delivery_id"), "delivery_id", "left_semi"
-    )
+    kept = lines.select("delivery_id", *ROW_KEY, *amounts)
+    kept = kept.join(current.select("delivery_id"), "delivery_id", "left_semi").repartition("delivery_id")
     aggregates = []
     conflicts = []
     for a in amounts:

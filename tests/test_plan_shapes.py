@@ -22,11 +22,20 @@ def amount_scans(df):
     return sum("FileScan" in line and "ReadSchema" in line and "k_2ePlaatsing_2" in line.split("ReadSchema")[1] for line in plan_of(df).splitlines())
 
 
-@pytest.mark.parametrize("job", ["restatement_conservation", "task_group_totals", "category_mix", "unmapped_task_codes", "wide_category_ledger"])
+@pytest.mark.parametrize("job", ["restatement_conservation", "task_group_totals", "category_mix", "unmapped_task_codes"])
 def test_amounts_are_read_once(spark, tiny, job):
     assert amount_scans(getattr(jobs, job)(spark, tiny)) == 1
 
 
+@pytest.mark.parametrize("job", ["task_group_totals", "detail_exact_labels", "wide_category_ledger"])
+def test_lines_travel_once(spark, tiny, job):
+    """Lines are dealt out by delivery; no later exchange is keyed by category and so moves them all again."""
+    result = getattr(jobs, job)(spark, tiny)
+    exchanges = [line for line in plan_of(result).splitlines() if "Exchange " in line]
+    assert sum("REPARTITION_BY_COL" in line for line in exchanges) == 1
+    assert not [line for line in exchanges if "Categorie" in line]
+
+
 def test_restatement_modes_worked_by_hand(spark):
     """Aa gives 0.7 to Cc and 0.2 to Dd up to 2022: the split keeps 0.9 of it, or its first edge alone."""
     from gemfin.operators.restatement import conservation, kept_shares
