@@ -49,6 +49,7 @@ CURRENT_LEDGER_SCHEMA = (
     "k_1ePlaatsing_1 decimal(18,3), k_2ePlaatsing_2 decimal(18,3), delivery_id bigint, loaded_at timestamp"
 )
 DELIVERY_KEY = ["source_file", "Gemeenten"]
+FILE_COLUMNS = ["Jaar", "Document"]
 ROW_KEY = ["TaakveldBalanspost", "Categorie"]
 AMOUNT_COLUMNS = ["k_1ePlaatsing_1", "k_2ePlaatsing_2"]
 
@@ -131,6 +132,7 @@ def current_extract_rows(
     amount_columns: list[str] | None = None,
     validate: bool = True,
     current: DataFrame | None = None,
+    by_file: bool = False,
 ) -> DataFrame:
     """Rows of every valid file's current extract, one per distinct row, typed and labelled.
 
@@ -138,12 +140,18 @@ def current_extract_rows(
     job that needs one amount never reads the other from storage. With ``validate``
     the job fails when a kept delivery holds two different rows for one
     (TaakveldBalanspost, Categorie). ``current`` reuses a ``current_deliveries`` result.
+    With ``by_file`` the rows come out in ranges of year and document, ready to be written
+    to a table partitioned by these.
     """
     amounts = amount_columns or AMOUNT_COLUMNS
     if current is None:
         current = current_deliveries(lines, document_types)
+    arranged = [*FILE_COLUMNS, "delivery_id"] if by_file else ["delivery_id"]
     kept = lines.select("delivery_id", *ROW_KEY, *amounts)
-    kept = kept.join(current.select("delivery_id"), "delivery_id", "left_semi").repartition("delivery_id")
+    if by_file:
+        kept = kept.join(current.select(*arranged), "delivery_id").repartitionByRange(*arranged)
+    else:
+        kept = kept.join(current.select("delivery_id"), "delivery_id", "left_semi").repartition("delivery_id")
     aggregates = []
     conflicts = []
     for a in amounts:
@@ -160,9 +168,9 @@ def current_extract_rows(
     # row key identify a row; the delivery's file, year, document, municipality and arrival
     # time are attached after the repeats have collapsed.
     grouped = (
-        kept.groupBy("delivery_id", *ROW_KEY)
+        kept.groupBy(*arranged, *ROW_KEY)
         .agg(F.count(F.lit(1)).alias("_n"), *aggregates)
-        .join(current, "delivery_id")
+        .join(current, arranged)
     )
     if validate:
         conflict = conflicts[0]
@@ -178,9 +186,9 @@ def current_extract_rows(
     return grouped.select(*cols)
 
 
-def current_ledger(lines: DataFrame, document_types: DataFrame, validate: bool = True) -> DataFrame:
+def current_ledger(lines: DataFrame, document_types: DataFrame, validate: bool = True, by_file: bool = False) -> DataFrame:
     """The typed current-ledger table with both amount columns."""
-    return current_extract_rows(lines, document_types, AMOUNT_COLUMNS, validate)
+    return current_extract_rows(lines, document_types, AMOUNT_COLUMNS, validate, by_file=by_file)
 
 
 def quarantined_lines(lines: DataFrame, document_types: DataFrame) -> DataFrame:
@@ -195,8 +203,11 @@ def quarantined_lines(lines: DataFrame, document_types: DataFrame) -> DataFrame:
 
 
 def write_current_ledger(ledger: DataFrame, path: str) -> None:
-    """Store the current ledger partitioned by year and document, replacing what was there."""
-    rows = ledger.hint("rebalance", "Jaar", "Document").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Store the current ledger partitioned by year and document, replacing what was there.
+
+    Rows should come in ranges of these (``by_file``), so that each task writes few files.
+    """
+    rows = ledger.write.mode("overwrite").option("partitionOverwriteMode", "static")
     rows.partitionBy("Jaar", "Document").parquet(path)
 
 
@@ -207,7 +218,7 @@ def ingest_ledger(
 
     Returns the stored table read back, so callers see exactly what was written.
     """
-    write_current_ledger(current_ledger(lines, document_types), ledger_path)
+    write_current_ledger(current_ledger(lines, document_types, by_file=True), ledger_path)
     quarantined_lines(lines, document_types).write.mode("overwrite").parquet(quarantine_path)
     return lines.sparkSession.read.schema(CURRENT_LEDGER_SCHEMA).parquet(ledger_path).select(*CURRENT_LEDGER_COLUMNS)
 

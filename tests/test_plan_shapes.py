@@ -10,6 +10,7 @@ from gemfin import jobs
 from gemfin.functions import frames
 from gemfin.functions.frames import bounded_broadcast
 from gemfin.sources.csv import read_ledger_extracts
+from gemfin.sources.ledger import current_ledger
 from tests import builders as b
 
 
@@ -27,10 +28,14 @@ def test_amounts_are_read_once(spark, tiny, job):
     assert amount_scans(getattr(jobs, job)(spark, tiny)) == 1
 
 
-@pytest.mark.parametrize("job", ["task_group_totals", "detail_exact_labels", "wide_category_ledger"])
+@pytest.mark.parametrize("job", ["task_group_totals", "detail_exact_labels", "wide_category_ledger", "ledger_by_file"])
 def test_lines_travel_once(spark, tiny, job):
     """Lines are dealt out by delivery; no later exchange is keyed by category and so moves them all again."""
-    result = getattr(jobs, job)(spark, tiny)
+    if job == "ledger_by_file":
+        t = jobs._tables(spark, tiny)
+        result = current_ledger(t.iv3_lines, t.document_types, by_file=True)
+    else:
+        result = getattr(jobs, job)(spark, tiny)
     exchanges = [line for line in plan_of(result).splitlines() if "Exchange " in line]
     assert sum("REPARTITION_BY_COL" in line for line in exchanges) == 1
     assert not [line for line in exchanges if "Categorie" in line]
