@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from gemfin.functions.frames import bounded_broadcast
 from gemfin.operators.measures import task_measures_cte
 from gemfin.operators.position import positive_ratio
 from gemfin.operators.restatement import restated_cte
@@ -43,28 +44,36 @@ def merger_effects(expense: DataFrame, deliveries: DataFrame, boundary_changes:
     years = comparable_years(expense, deliveries, boundary_changes)
     merged = (
         years.groupBy("rule_no", F.col("Gemeenten").alias("target"), "last_year", "Taakveld")
-        .agg(F.count_if(~later).alias("n_before"), F.count_if(later).alias("n_after"), *means)
+        .agg(F.count_if(~later).alias("n_before"), F.count_if(later).alias("n_after"), F.sort_array(F.collect_set("Jaar")).alias("years"), *means)
         .where((F.col("n_before") > 0) & (F.col("n_after") > 0))
     )
+    # Mergers of one size class that compare the same years have the same controls. There are few such
+    # spans however many municipalities merge, so each control is compared with spans and not with mergers.
+    span = ["Grootteklasse", "Taakveld", "last_year", "years"]
+    merged = merged.join(sized.withColumnRenamed("Gemeenten", "target"), "target", "left")
+    spans = bounded_broadcast(merged.select(*span).distinct())
     names = boundary_changes.select(F.explode(F.array("source", "target")).alias("Gemeenten")).distinct()
-    unmerged = expense.join(names, "Gemeenten", "left_anti").join(sized, "Gemeenten").withColumnRenamed("Gemeenten", "control")
-    compared = years.join(sized, "Gemeenten").select("rule_no", "last_year", "Taakveld", "Jaar", "Grootteklasse")
-    per_control = (
-        compared.join(unmerged, ["Grootteklasse", "Taakveld", "Jaar"])
-        .groupBy("rule_no", "Taakveld", "control")
-        .agg(F.count(F.lit(1)).alias("n_years"), *means)
-        .withColumnsRenamed({"before": "control_before", "after": "control_after"})
+    unmerged = expense.join(names, "Gemeenten", "left_anti").join(sized, "Gemeenten")
+    series = unmerged.groupBy("Gemeenten", "Grootteklasse", "Taakveld").agg(
+        F.map_from_entries(F.collect_list(F.struct("Jaar", "Lasten"))).alias("by_year")
     )
+
+    def mean(chosen):
+        values = F.array_compact(F.transform(F.filter("years", chosen), lambda year: F.col("by_year")[year]))
+        return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
+
     controls = (
-        per_control.join(merged.select("rule_no", "Taakveld", (F.col("n_before") + F.col("n_after")).alias("n_years")), ["rule_no", "Taakveld", "n_years"])
-        .groupBy("rule_no", "Taakveld")
-        .agg(F.count(F.lit(1)).alias("n_controls"), F.sum("control_before").alias("controls_before"), F.sum("control_after").alias("controls_after"))
+        series.join(spans, ["Grootteklasse", "Taakveld"])
+        .where(F.forall("years", lambda year: F.map_contains_key("by_year", year)))
+        .select(*span, mean(lambda year: year <= F.col("last_year")).alias("before"), mean(lambda year: year > F.col("last_year")).alias("after"))
+        .groupBy(*span)
+        .agg(F.count(F.lit(1)).alias("n_controls"), F.sum("before").alias("controls_before"), F.sum("after").alias("controls_after"))
     )
 
     def grown(after: str, before: str):
         return F.when(F.col(after) > 0, positive_ratio(F.col(after), F.col(before)))
 
-    result = merged.join(controls, ["rule_no", "Taakveld"], "left").withColumns(
+    result = merged.join(controls, span, "left").withColumns(
         {"growth": grown("after", "before"), "control_growth": grown("controls_after", "controls_before")}
     )
     return result.select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gemfin import jobs
 from gemfin.functions import frames
 from gemfin.functions.frames import bounded_broadcast
+from gemfin.operators import mergers
 from gemfin.sources.csv import read_ledger_extracts
 from gemfin.sources.ledger import current_ledger
 from tests import builders as b
@@ -41,6 +42,21 @@ def test_lines_travel_once(spark, tiny, job):
     assert not [line for line in exchanges if "Categorie" in line]
 
 
+def test_mergers_over_the_same_years_share_their_controls(spark, monkeypatch):
+    """Five mergers double their spending while two others of their size spend the same: one comparison serves all."""
+    compared = []
+    monkeypatch.setattr(mergers, "bounded_broadcast", lambda df: compared.append(df) or bounded_broadcast(df))
+    rules = b.crosswalk(spark, [(k, f"T{k}", 2018, k, f"S{k}", 1.0) for k in range(5)])
+    figures = [(f"T{k}", year, "Roads", amount) for k in range(5) for year, amount in ((2018, 10), (2019, 20))]
+    figures += [(name, year, "Roads", 5) for name in ("C1", "C2") for year in (2018, 2019)] + [("C3", 2018, "Roads", 9)]
+    expense = spark.createDataFrame(figures, "Gemeenten string, Jaar int, Taakveld string, Lasten int")
+    delivered = spark.createDataFrame([(f"S{k}", 2018) for k in range(5)], "Gemeenten string, Jaar int")
+    classes = spark.createDataFrame([(name, "small") for name in ("T0", "T1", "T2", "T3", "T4", "C1", "C2", "C3")], "Gemeenten string, Grootteklasse string")
+    got = mergers.merger_effects(expense, delivered, rules, classes).select("target", "growth", "n_controls", "control_growth", "effect").collect()
+    assert sorted(map(tuple, got)) == [(f"T{k}", 2.0, 2, 1.0, 2.0) for k in range(5)]
+    assert compared[0].count() == 1
+
+
 def test_restatement_modes_worked_by_hand(spark):
     """Aa gives 0.7 to Cc and 0.2 to Dd up to 2022: the split keeps 0.9 of it, or its first edge alone."""
     from gemfin.operators.restatement import conservation, kept_shares
