@@ -2,8 +2,9 @@
 
 Within a current extract a (task, category) holds one row, so each cell is that
 row's amount; absent cells are null. The category codes are discovered with
-one small distinct (partially aggregated, a few dozen values) and passed to
-``pivot`` explicitly, so the pivot itself is a single hash aggregation.
+one small distinct (partially aggregated, a few dozen values). Each becomes a
+conditional value of one aggregation: ``pivot`` would first group by category too
+and so move every ledger row once more.
 """
 
 from __future__ import annotations
@@ -21,4 +22,5 @@ def category_codes(ledger: DataFrame) -> list[str]:
 def category_pivot(ledger: DataFrame, amount: str = "k_2ePlaatsing_2", codes: list[str] | None = None) -> DataFrame:
     """Pivot ``amount`` on ``Categorie`` per (Jaar, Document, Gemeenten, TaakveldBalanspost)."""
     values = codes if codes is not None else category_codes(ledger)
-    return ledger.groupBy(*WIDE_KEY).pivot("Categorie", values).agg(F.first(amount))
+    cells = [F.max(F.when(F.col("Categorie") == code, F.col(amount))).alias(code) for code in values]
+    return ledger.groupBy(*WIDE_KEY).agg(*cells)
