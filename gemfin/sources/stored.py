@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
@@ -66,19 +67,29 @@ class StoredTables:
         folders = [f"{self.root}/{table['parts'][key]}" for key in keys]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def stage(self, rows: DataFrame, partition_by: list[str]) -> dict:
+    def stage(self, rows: DataFrame, partition_by: list[str], arranged: bool = False) -> dict:
         """Write ``rows`` unseen by readers, one folder per value of ``partition_by``; the result goes to ``commit``.
 
         Rows are rebalanced on the partition columns, so the number of files follows the amount of
-        data and not that of tasks.
+        data and not that of tasks. Rows that are ``arranged`` in ranges of these columns stay where they are.
         """
         folder = f"data/{uuid.uuid4().hex}"
         copies = {f"_{name}": F.col(name) for name in partition_by}
-        rows.hint("rebalance", *partition_by).withColumns(copies).write.partitionBy(*copies).parquet(f"{self.root}/{folder}")
+        placed = rows if arranged else rows.hint("rebalance", *partition_by)
+        placed.withColumns(copies).write.partitionBy(*copies).parquet(f"{self.root}/{folder}")
         found = self._files.globStatus(self._paths(f"{self.root}/{folder}{'/*=*' * len(partition_by)}")) or []
         keys = ["/".join(part.getPath().toString().split("/")[-len(partition_by) :]) for part in found]
         return {"schema": rows.schema.jsonValue(), "parts": {key: f"{folder}/{key}" for key in keys}}
 
+    @contextmanager
+    def scratch_folder(self) -> Iterator[str]:
+        """A new folder beside the tables, removed with what was written to it."""
+        folder = f"{self.root}/scratch/{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._paths(folder), True)
+
     def read_staged(self, staged: dict) -> DataFrame:
         """Rows that ``stage`` has written."""
         return self._frame(staged)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gemfin.operators.measures import finish_measures, task_measures_exact
 from gemfin.operators.taxonomy import group_totals_exact
+from gemfin.plans import store as store_module
 from gemfin.plans.grouped import grouped_dataset
 from gemfin.plans.refresh import refresh_grouped_dataset
 from gemfin.plans.store import CurrentLedgerStore, upsert_in_arrival_order
@@ -66,6 +67,29 @@ def test_upsert_is_idempotent_and_ignores_older_deliveries(spark, folder):
     assert rows(store.read()) == rows(current_ledger(lines, docs))
 
 
+def test_a_merge_writes_only_what_it_brings_in(spark, folder, monkeypatch):
+    """Late lines join their delivery's stored rows; after enough merges a file's rows are written together again."""
+    docs = b.document_types(spark)
+    store = CurrentLedgerStore(spark, os.path.join(folder, "ledger"), docs)
+    every = sample_lines(spark).where("source_file = '2023000.csv'")
+    store.merge(every)
+    first = store.tables.state()["tables"]["ledger"]["parts"]
+    added = b.lines(spark, [("2023000.csv", "Zz", "0.1 Bestuur", "B1.1", 7)]).withColumn("delivery_id", F.lit(99).cast("bigint"))
+    late = added.withColumn("Categorie", F.lit("L1.1"))
+    store.merge(added)
+    parts = store.tables.state()["tables"]["ledger"]["parts"]
+    assert first.items() < parts.items()
+    new = store.tables.read("ledger", only=parts.keys() - first.keys())
+    assert new.count() == 1
+    store.merge(late)
+    whole = rows(current_ledger(every.unionByName(added).unionByName(late), docs))
+    assert rows(store.read()) == whole
+    monkeypatch.setattr(store_module, "MERGES_KEPT", 2)
+    store.merge(late)
+    assert rows(store.read()) == whole
+    assert len(store.tables.state()["tables"]["ledger"]["parts"]) == 1
+
+
 def test_upsert_resumes_after_the_last_watermark(spark, folder):
     lines = sample_lines(spark)
     docs = b.document_types(spark)
