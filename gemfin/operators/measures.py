@@ -20,6 +20,8 @@ from gemfin.functions import EXPENSE_PREFIX, INCOME_PREFIX, conditional_sum, is_
 MEASURES = ["Baten", "Lasten", "Saldo"]
 DEFAULT_AMOUNT = "k_2ePlaatsing_2"
 FILE_KEY = ["Jaar", "Document"]
+# Current rows lie together by delivery. Summed per task with the delivery among the keys, they stay there.
+DELIVERY_TASK_KEY = ("delivery_id", "Jaar", "Document", "Gemeenten", "TaakveldBalanspost")
 
 
 def task_measures_exact(

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from gemfin.operators.enrich import attach_static_classes, with_bases
-from gemfin.operators.measures import task_measures_exact, unpivot_measures, with_balance, DEFAULT_AMOUNT
+from gemfin.operators.measures import DEFAULT_AMOUNT, DELIVERY_TASK_KEY, task_measures_exact, unpivot_measures, with_balance
 from gemfin.operators.restatement import APPORTION, restate
 from gemfin.operators.rollup import GROUPED_LEVELS, parallel_rollups
 from gemfin.operators.taxonomy import group_totals_exact
@@ -58,10 +58,15 @@ def group_measures_exact(
     lines = restrict_years(lines, years)
     current = current_deliveries(lines, document_types)
     ledger = current_extract_rows(lines, document_types, [amount], validate, current)
-    measures = task_measures_exact(ledger, amount)
+    measures = task_measures_exact(ledger, amount, DELIVERY_TASK_KEY)
     return group_totals_exact(measures, task_groups, labels=current_file_labels(lines, current))
 
 
+def restate_groups(groups: DataFrame, boundary_changes: DataFrame, mode: str = APPORTION, validate: bool = True) -> DataFrame:
+    """Exact group measures restated onto later boundaries."""
+    return restate(groups, boundary_changes, ["Jaar", "Document", "Taakveld"], ["Baten", "Lasten"], mode, validate=validate)
+
+
 def restated_groups_exact(
     lines: DataFrame,
     document_types: DataFrame,
@@ -74,9 +79,7 @@ def restated_groups_exact(
 ) -> DataFrame:
     """Restated exact Baten and Lasten per (Jaar, Document, Gemeenten, Taakveld)."""
     groups = group_measures_exact(lines, document_types, task_groups, amount, years, validate)
-    return restate(
-        groups, boundary_changes, ["Jaar", "Document", "Taakveld"], ["Baten", "Lasten"], mode, validate=validate
-    )
+    return restate_groups(groups, boundary_changes, mode, validate)
 
 
 def grouped_year_document(
@@ -205,11 +208,14 @@ def grouped_dataset(
     Without a population column in the classes no ``Per inwoner`` rows are produced; without
     both peer-group columns no rollup (not even the country) is produced.
     """
-    entities = enriched_entities(
-        lines, document_types, task_groups, boundary_changes, classes_raw, amount, mode, years
-    )
+    restated = restated_groups_exact(lines, document_types, task_groups, boundary_changes, amount, mode, years)
+    return grouped_dataset_from_restated(restated, classes_raw)
+
+
+def grouped_dataset_from_restated(restated: DataFrame, classes_raw: DataFrame) -> DataFrame:
+    """The grouped comparison dataset of restated exact group measures."""
     return grouped_dataset_from_entities(
-        entities,
+        attach_static_classes(restated, static_classes(classes_raw)),
         with_population=population_column(classes_raw) is not None,
         with_rollups=has_class_columns(classes_raw),
     )

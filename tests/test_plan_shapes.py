@@ -42,6 +42,13 @@ def test_lines_travel_once(spark, tiny, job):
     assert not [line for line in exchanges if "Categorie" in line]
 
 
+@pytest.mark.parametrize("job", ["grouped_year_document"])
+def test_task_sums_stay_with_their_delivery(spark, tiny, job):
+    """Sums per task are grouped on where the lines were put together; only totals per group or label travel."""
+    exchanges = [line for line in plan_of(getattr(jobs, job)(spark, tiny)).splitlines() if "Exchange " in line]
+    assert exchanges and not [line for line in exchanges if "Gemeenten" in line and "TaakveldBalanspost" in line]
+
+
 def test_mergers_over_the_same_years_share_their_controls(spark, monkeypatch):
     """Five mergers double their spending while two others of their size spend the same: one comparison serves all."""
     compared = []
