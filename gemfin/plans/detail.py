@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from gemfin.functions import fail_when, is_balance_sheet
 from gemfin.operators.enrich import attach_snapshot
 from gemfin.operators.labels import PREFIX, label_totals_exact
-from gemfin.operators.measures import DEFAULT_AMOUNT, amount_for_years, task_measures_exact, unpivot_measures, with_balance
+from gemfin.operators.measures import DEFAULT_AMOUNT, DELIVERY_TASK_KEY, amount_for_years, task_measures_exact, unpivot_measures, with_balance
 from gemfin.operators.rollup import DETAIL_LEVELS, parallel_rollups
 from gemfin.plans.grouped import restrict_years
 from gemfin.sources.classes import snapshot_year
@@ -63,7 +63,7 @@ def detail_labels_exact(
     lines = restrict_years(lines, DETAIL_YEARS if limit_to_available else None)
     current = current_deliveries(lines, document_types)
     ledger = current_extract_rows(lines, document_types, stored, current=current)
-    measures = task_measures_exact(ledger, amount)
+    measures = task_measures_exact(ledger, amount, DELIVERY_TASK_KEY)
     labels = current_file_labels(lines, current).where(~is_balance_sheet())
     if limit_to_available:
         measures = measures.where(available())
@@ -108,24 +108,26 @@ def checked_snapshot_years(facts: DataFrame, snapshots: DataFrame) -> DataFrame:
     return joined.where(fail_when(F.col("_snap").isNull(), "a ledger year has no class snapshot")).drop("_snap")
 
 
-def enriched_labels(
-    lines: DataFrame, document_types: DataFrame, snapshots: DataFrame, match: str = PREFIX, amounts: dict[int, str] | None = None
-) -> DataFrame:
-    """Exact label measures joined with the snapshot of their year; names not in it drop."""
-    labels = detail_labels_exact(lines, document_types, match, amounts=amounts)
-    return attach_snapshot(checked_snapshot_years(labels, snapshots), snapshots)
-
-
 def detail_rows_exact(
     lines: DataFrame, document_types: DataFrame, snapshots: DataFrame, match: str = PREFIX, amounts: dict[int, str] | None = None
 ) -> DataFrame:
     """Entities and the four parallel rollups as rows per measure, Waarde still exact."""
-    entities = enriched_labels(lines, document_types, snapshots, match, amounts)
-    base = ["Jaar", "Document", "Taakveld"]
-    wide = parallel_rollups(
-        entities, base, DETAIL_LEVELS, ["Baten", "Lasten"], population="Inwonertal", entity_level="municipality"
+    return detail_rows_from_labels(detail_labels_exact(lines, document_types, match, amounts=amounts), snapshots)
+
+
+def detail_levels_exact(labels: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Exact label measures of the entities and the four parallel rollups, with income, expense and balance side by side."""
+    entities = attach_snapshot(checked_snapshot_years(labels, snapshots), snapshots)
+    return with_balance(
+        parallel_rollups(
+            entities, ["Jaar", "Document", "Taakveld"], DETAIL_LEVELS, ["Baten", "Lasten"], population="Inwonertal", entity_level="municipality"
+        )
     )
-    rows = unpivot_measures(with_balance(wide), ["level", "Gemeenten", *base, "Inwonertal"])
+
+
+def detail_rows_from_labels(labels: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Exact label measures of the entities and the four parallel rollups as rows per measure."""
+    rows = unpivot_measures(detail_levels_exact(labels, snapshots), ["level", "Gemeenten", "Jaar", "Document", "Taakveld", "Inwonertal"])
     return rows.select(
         "level",
         "Gemeenten",
