@@ -42,7 +42,7 @@ def test_lines_travel_once(spark, tiny, job):
     assert not [line for line in exchanges if "Categorie" in line]
 
 
-@pytest.mark.parametrize("job", ["grouped_year_document", "detail_exact_labels"])
+@pytest.mark.parametrize("job", ["grouped_year_document", "detail_exact_labels", "accounts_forecast", "forecast_accuracy", "suspect_figures"])
 def test_task_sums_stay_with_their_delivery(spark, tiny, job):
     """Sums per task are grouped on where the lines were put together; only totals per group or label travel."""
     exchanges = [line for line in plan_of(getattr(jobs, job)(spark, tiny)).splitlines() if "Exchange " in line]
