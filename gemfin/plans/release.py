@@ -6,14 +6,25 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gemfin.functions import is_balance_sheet
 from gemfin.functions.frames import bounded_broadcast
+from gemfin.operators.labels import label_totals_exact
+from gemfin.operators.measures import DEFAULT_AMOUNT, DELIVERY_TASK_KEY, task_measures_exact
 from gemfin.operators.restatement import prepared_edges, with_active_edges
 from gemfin.operators.rollup import COUNTRY, COUNTRY_NAME
-from gemfin.operators.taxonomy import label_groups
-from gemfin.plans.detail import DETAIL_COLUMNS, DETAIL_DATASET_SQL, DETAIL_YEARS, LAST_YEAR_PER_DOCUMENT, detail_dataset
-from gemfin.plans.grouped import ENTITY, GROUPED_COLUMNS, GROUPED_DATASET_SQL, GROUPED_YEARS, grouped_dataset
+from gemfin.operators.taxonomy import group_totals_exact, label_groups
+from gemfin.plans.detail import DETAIL_COLUMNS, DETAIL_DATASET_SQL, DETAIL_YEARS, LAST_YEAR_PER_DOCUMENT, available, detail_rows_from_labels
+from gemfin.plans.grouped import (
+    ENTITY,
+    GROUPED_COLUMNS,
+    GROUPED_DATASET_SQL,
+    GROUPED_YEARS,
+    grouped_dataset,
+    grouped_dataset_from_restated,
+    restate_groups,
+    restrict_years,
+)
 from gemfin.plans.refresh import lines_of_years
 from gemfin.sources.classes import SNAPSHOT_FALLBACK, static_classes
-from gemfin.sources.ledger import extract_files, latest_deliveries
+from gemfin.sources.ledger import current_extract_rows, extract_files, latest_deliveries
 from gemfin.sources.stored import StoredTables
 
 FIGURE_KEY = [c for c in GROUPED_COLUMNS if c != "Waarde"]
@@ -48,9 +59,17 @@ def publish_release(
     until = lines.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
     received = lines.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(until)))
     tables = StoredTables(spark, path)
-    grouped = grouped_dataset(received, document_types, task_groups, boundary_changes, classes_raw).select(*GROUPED_COLUMNS)
-    detail = detail_dataset(received, document_types, snapshots).select(*DETAIL_COLUMNS)
-    tables.commit({"grouped": tables.stage(grouped, ["Jaar"]), "detail": tables.stage(detail, ["Jaar"])}, details={"received_until": until})
+    current = current_extract_rows(restrict_years(received, DETAIL_YEARS), document_types, [DEFAULT_AMOUNT])
+    with tables.scratch_folder() as folder:
+        # Both datasets start from the same sums per task, so the lines are put together once.
+        task_measures_exact(current, keys=DELIVERY_TASK_KEY).write.parquet(folder)
+        measures = spark.read.parquet(folder)
+        groups = group_totals_exact(measures.where(F.col("Jaar").between(*GROUPED_YEARS)), task_groups)
+        grouped = grouped_dataset_from_restated(restate_groups(groups, boundary_changes), classes_raw).select(*GROUPED_COLUMNS)
+        detail = detail_rows_from_labels(label_totals_exact(measures.where(available())), snapshots)
+        detail = detail.withColumn("Waarde", F.col("Waarde").cast("double")).select(*DETAIL_COLUMNS)
+        staged = {"grouped": tables.stage(grouped, ["Jaar"]), "detail": tables.stage(detail, ["Jaar"])}
+    tables.commit(staged, details={"received_until": until})
     return tables
 
 

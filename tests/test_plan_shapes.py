@@ -10,8 +10,9 @@ from gemfin import jobs
 from gemfin.functions import frames
 from gemfin.functions.frames import bounded_broadcast
 from gemfin.operators import mergers
+from gemfin.plans import detail, grouped, release
 from gemfin.sources.csv import read_ledger_extracts
-from gemfin.sources.ledger import current_ledger
+from gemfin.sources.ledger import current_extract_rows, current_ledger
 from tests import builders as b
 
 
@@ -49,6 +50,20 @@ def test_task_sums_stay_with_their_delivery(spark, tiny, job):
     assert exchanges and not [line for line in exchanges if "Gemeenten" in line and "TaakveldBalanspost" in line]
 
 
+def test_a_release_puts_the_lines_together_once(spark, tiny, monkeypatch):
+    """Both datasets of a release start from the same sums per task."""
+    calls = []
+
+    def counted(*args, **kwargs):
+        calls.append(args)
+        return current_extract_rows(*args, **kwargs)
+
+    for plan in (grouped, detail, release):
+        monkeypatch.setattr(plan, "current_extract_rows", counted, raising=False)
+    assert jobs.comparison_release(spark, tiny).count() > 0
+    assert len(calls) == 1
+
+
 def test_mergers_over_the_same_years_share_their_controls(spark, monkeypatch):
     """Five mergers double their spending while two others of their size spend the same: one comparison serves all."""
     compared = []
