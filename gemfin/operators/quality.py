@@ -1,8 +1,8 @@
 """Checks on deliveries, extracts and class files, run before the datasets are built.
 
-All checks are aggregations with map-side partial aggregation (no window over
-a hot municipality or delivery), so a delivery holding a large share of the
-lines is spread over many tasks.
+All checks are aggregations (no window over a hot municipality). Repeated lines
+are found per delivery, one municipality's submission of one file, which has at
+most a few lines per task and category.
 """
 
 from __future__ import annotations
@@ -25,8 +25,11 @@ LINE_COLUMNS = [
 
 
 def row_multiplicity(lines: DataFrame) -> DataFrame:
-    """Distinct lines with how often each landed (nulls equal to each other)."""
-    return lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    """Distinct lines with how often each landed (nulls equal to each other).
+
+    Lines travel once, by delivery, and whatever is counted per delivery afterwards is counted where they are.
+    """
+    return lines.repartition("delivery_id").groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def delivery_duplicates(lines: DataFrame) -> DataFrame:

@@ -50,6 +50,10 @@ def test_task_sums_stay_with_their_delivery(spark, tiny, job):
     assert exchanges and not [line for line in exchanges if "Gemeenten" in line and "TaakveldBalanspost" in line]
 
 
+def test_repeated_lines_are_counted_where_their_delivery_is(spark, tiny):
+    assert sum("Exchange " in line for line in plan_of(jobs.delivery_duplicates(spark, tiny)).splitlines()) == 1
+
+
 def test_a_release_puts_the_lines_together_once(spark, tiny, monkeypatch):
     """Both datasets of a release start from the same sums per task."""
     calls = []
