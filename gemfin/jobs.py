@@ -353,12 +353,13 @@ def restatement_contributions(spark: SparkSession, folder: str) -> DataFrame:
 def sequential_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Amounts the one-by-one restatement drops compared with the intended one."""
     t = _tables(spark, folder)
-    measures = _task_measures_exact(t)
-    key = ["Jaar", "Document", "TaakveldBalanspost"]
-    weights = sequential_shortfall(measures, t.boundary_changes, key)
+    current = ledger_source.current_deliveries(t.iv3_lines, t.document_types)
+    measures = task_measures_exact(ledger_source.current_extract_rows(t.iv3_lines, t.document_types, ["k_2ePlaatsing_2"], current=current))
+    # The weights depend on name and year alone, so they come from the deliveries and not from the amounts.
+    weights = sequential_shortfall(current.select("Jaar", "Gemeenten").distinct(), t.boundary_changes, ["Jaar"])
     lost = (F.col("active_weight") - F.col("effective_weight")).cast("decimal(9,4)")  # narrow, so that products keep seven decimals
     return (
-        measures.join(weights, [*key, "Gemeenten"])
+        measures.join(weights, ["Jaar", "Gemeenten"])
         .where(F.col("active_weight") > F.col("effective_weight"))
         .select(
             *TASK_KEY,

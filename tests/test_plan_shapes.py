@@ -25,7 +25,7 @@ def amount_scans(df):
     return sum("FileScan" in line and "ReadSchema" in line and "k_2ePlaatsing_2" in line.split("ReadSchema")[1] for line in plan_of(df).splitlines())
 
 
-@pytest.mark.parametrize("job", ["restatement_conservation", "task_group_totals", "category_mix", "unmapped_task_codes", "wide_category_ledger"])
+@pytest.mark.parametrize("job", ["restatement_conservation", "task_group_totals", "category_mix", "unmapped_task_codes", "wide_category_ledger", "sequential_losses"])
 def test_amounts_are_read_once(spark, tiny, job):
     assert amount_scans(getattr(jobs, job)(spark, tiny)) == 1
 
