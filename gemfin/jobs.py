@@ -22,7 +22,7 @@ from gemfin.operators.enrich import (
     with_bases,
 )
 from gemfin.operators.labels import EXACT, PREFIX, label_usage, prefix_overlaps
-from gemfin.operators.measures import finish_measures, task_measures_exact, unpivot_measures, with_balance
+from gemfin.operators.measures import MEASURES, as_doubles, finish_measures, task_measures_exact, unpivot_measures, with_balance
 from gemfin.operators.multiplier import gross_up_multipliers
 from gemfin.operators import names as spelled_names
 from gemfin.operators.names import candidate_names
@@ -496,8 +496,10 @@ def budget_vs_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def budget_vs_accounts_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Detailed budget figures per task label beside annual-account figures."""
-    rows = _detail_exact(spark, folder).withColumn("Waarde", F.col("Waarde").cast("double"))
-    return compare.budget_vs_accounts(rows, ["level", "Gemeenten", "Jaar", "Taakveld", "Categorie"])
+    t = _tables(spark, folder)
+    levels = detail_plan.detail_levels_exact(detail_plan.detail_labels_exact(t.iv3_lines, t.document_types), _snapshots(t))
+    rows = as_doubles(levels).withColumn("Jaar", F.col("Jaar").cast("bigint"))
+    return compare.measures_budget_vs_accounts(rows, ["level", "Gemeenten", "Jaar", "Taakveld"], MEASURES)
 
 
 def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from gemfin.functions import safe_ratio
 
@@ -17,10 +17,21 @@ ACCOUNTS = "Jaarrekening"
 
 def budget_vs_accounts(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Budget and accounts value side by side per key, with difference and ratio."""
-    wide = rows.groupBy(*keys).agg(
-        F.max(F.when(F.col("Document") == BUDGET, F.col("Waarde"))).alias("begroting"),
-        F.max(F.when(F.col("Document") == ACCOUNTS, F.col("Waarde"))).alias("jaarrekening"),
-    )
+    return _compared(rows.groupBy(*keys).agg(*_both_documents("Waarde")), keys)
+
+
+def measures_budget_vs_accounts(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """``budget_vs_accounts`` of rows with a column per measure, which become rows only after they have met."""
+    met = rows.groupBy(*keys).agg(*[F.struct(F.lit(m).alias("Categorie"), *_both_documents(m)).alias(m) for m in measures])
+    return _compared(met.select(*keys, F.inline(F.array(*measures))), [*keys, "Categorie"])
+
+
+def _both_documents(value: str) -> list[Column]:
+    pairs = ((BUDGET, "begroting"), (ACCOUNTS, "jaarrekening"))
+    return [F.max(F.when(F.col("Document") == document, F.col(value))).alias(name) for document, name in pairs]
+
+
+def _compared(wide: DataFrame, keys: list[str]) -> DataFrame:
     return wide.select(
         *keys,
         "begroting",

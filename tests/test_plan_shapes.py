@@ -30,7 +30,7 @@ def test_amounts_are_read_once(spark, tiny, job):
     assert amount_scans(getattr(jobs, job)(spark, tiny)) == 1
 
 
-@pytest.mark.parametrize("job", ["task_group_totals", "detail_exact_labels", "wide_category_ledger", "ledger_by_file"])
+@pytest.mark.parametrize("job", ["task_group_totals", "detail_exact_labels", "wide_category_ledger", "ledger_by_file", "budget_vs_accounts_detail"])
 def test_lines_travel_once(spark, tiny, job):
     """Lines are dealt out by delivery; no later exchange is keyed by category and so moves them all again."""
     if job == "ledger_by_file":
