@@ -174,7 +174,9 @@ def write_detail_dataset(rows_exact: DataFrame, table_path: str, csv_path: str |
     if csv_path:
         rows_exact = tables.read_staged(tables.stage(rows_exact, ["Jaar"]))
         write_csv(recent_rows_as_text(rows_exact).select(*DETAIL_COLUMNS), csv_path)
-    tables.commit({"detail": tables.stage(rows_exact.withColumn("Waarde", F.col("Waarde").cast("double")), ["Jaar"])})
+    # Rows read back from there already lie together by year.
+    rows = rows_exact.withColumn("Waarde", F.col("Waarde").cast("double"))
+    tables.commit({"detail": tables.stage(rows, ["Jaar"], arranged=csv_path is not None)})
 
 
 def read_detail_table(spark, path: str) -> DataFrame:

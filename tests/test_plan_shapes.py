@@ -13,6 +13,7 @@ from gemfin.operators import mergers
 from gemfin.plans import detail, grouped, release
 from gemfin.sources.csv import read_ledger_extracts
 from gemfin.sources.ledger import current_extract_rows, current_ledger
+from gemfin.sources.stored import StoredTables
 from tests import builders as b
 
 
@@ -68,6 +69,20 @@ def test_a_release_puts_the_lines_together_once(spark, tiny, monkeypatch):
     assert len(calls) == 1
 
 
+def test_detail_rows_are_arranged_by_year_once(spark, tiny, monkeypatch):
+    """With a CSV beside it, the stored table is written from rows that already lie together by year."""
+    arranged = []
+    stage = StoredTables.stage
+
+    def noted(self, rows, partition_by, arranged_before=False, **options):
+        arranged.append(options.get("arranged", arranged_before))
+        return stage(self, rows, partition_by, arranged[-1])
+
+    monkeypatch.setattr(StoredTables, "stage", noted)
+    assert jobs.detail_dataset(spark, tiny).count() > 0
+    assert arranged == [False, True]
+
+
 def test_mergers_over_the_same_years_share_their_controls(spark, monkeypatch):
     """Five mergers double their spending while two others of their size spend the same: one comparison serves all."""
     compared = []
