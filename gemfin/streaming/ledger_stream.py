@@ -65,12 +65,10 @@ def maintain_current_ledger(
     store = CurrentLedgerStore(spark, table_path, document_types, derived)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if not batch.isEmpty():
-                store.merge(batch)
-        finally:
-            batch.unpersist()
+        # Landed files can be read again, a few columns at a time. A kept copy of a large batch would take
+        # the memory that the merge needs, and then go to disk.
+        if not batch.isEmpty():
+            store.merge(batch)
 
     writer = (
         read_line_stream(spark, source, max_files_per_trigger)

@@ -130,6 +130,15 @@ def test_stream_in_any_arrival_order_equals_full_ingest(spark, folder):
     assert rows(again.read()) == rows(current_ledger(lines, docs))
 
 
+def test_stream_keeps_no_copy_of_a_batch(spark, folder, monkeypatch):
+    landing = os.path.join(folder, "landing")
+    sample_lines(spark).write.parquet(landing)
+    kept = []
+    monkeypatch.setattr(CurrentLedgerStore, "merge", lambda self, batch: kept.append(batch.storageLevel.useMemory or batch.storageLevel.useDisk))
+    maintain_current_ledger(spark, landing, b.document_types(spark), os.path.join(folder, "ledger"), os.path.join(folder, "checkpoint"))
+    assert kept == [False]
+
+
 def test_refresh_rebuilds_changed_years_only_and_equals_full_build(spark, folder):
     lines = sample_lines(spark)
     docs = b.document_types(spark)
