@@ -52,6 +52,8 @@ DELIVERY_KEY = ["source_file", "Gemeenten"]
 FILE_COLUMNS = ["Jaar", "Document"]
 ROW_KEY = ["TaakveldBalanspost", "Categorie"]
 AMOUNT_COLUMNS = ["k_1ePlaatsing_1", "k_2ePlaatsing_2"]
+# Lines of a task while repeats collapse. They take some 400 bytes each there, many times their size in a shuffle.
+LINES_PER_TASK = 500_000
 
 
 def parse_extract_files(files: DataFrame, document_types: DataFrame) -> DataFrame:
@@ -126,6 +128,15 @@ def current_file_labels(lines: DataFrame, current: DataFrame) -> DataFrame:
     return labels.join(current, "delivery_id").select("Jaar", "Document", "TaakveldBalanspost").distinct()
 
 
+def line_partitions(lines: DataFrame) -> list[int]:
+    """The number of partitions that keeps ``lines`` in memory, as arguments for ``repartition``; none for few lines.
+
+    Adaptive execution goes by the size of shuffled data. Lines compress so well that it would put too many together.
+    """
+    needed = -(-lines.count() // LINES_PER_TASK)
+    return [max(needed, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))] if needed > 1 else []
+
+
 def current_extract_rows(
     lines: DataFrame,
     document_types: DataFrame,
@@ -151,7 +162,7 @@ def current_extract_rows(
     if by_file:
         kept = kept.join(current.select(*arranged), "delivery_id").repartitionByRange(*arranged)
     else:
-        kept = kept.join(current.select("delivery_id"), "delivery_id", "left_semi").repartition("delivery_id")
+        kept = kept.join(current.select("delivery_id"), "delivery_id", "left_semi").repartition(*line_partitions(lines), "delivery_id")
     aggregates = []
     conflicts = []
     for a in amounts:

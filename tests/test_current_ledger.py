@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from gemfin.sources import ledger
 from gemfin.sources.ledger import current_ledger, quarantined_lines
 from tests import builders as b
 
@@ -89,3 +90,13 @@ def test_names_and_labels_are_compared_exactly(spark):
     rows = current_ledger(lines, b.document_types(spark)).collect()
     assert len({r["Gemeenten"] for r in rows}) == 2
     assert len({r["TaakveldBalanspost"] for r in rows}) == 2
+
+
+@pytest.mark.parametrize("by_file", [False])
+def test_many_lines_are_spread_over_more_tasks(spark, monkeypatch, by_file):
+    """A task holds a bounded number of lines, also where the session asks for fewer partitions."""
+    monkeypatch.setattr(ledger, "LINES_PER_TASK", 2)
+    lines = b.lines(spark, [("2023000.csv", f"M{i}", "0.1 Bestuur", "B1.1", i, i) for i in range(80)])
+    rows = current_ledger(lines, b.document_types(spark), by_file=by_file)
+    assert ", 40), REPARTITION_BY_NUM" in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["delivery_id"] for r in rows.collect()) == list(range(80))
