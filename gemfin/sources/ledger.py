@@ -159,10 +159,11 @@ def current_extract_rows(
         current = current_deliveries(lines, document_types)
     arranged = [*FILE_COLUMNS, "delivery_id"] if by_file else ["delivery_id"]
     kept = lines.select("delivery_id", *ROW_KEY, *amounts)
+    partitions = line_partitions(lines)
     if by_file:
-        kept = kept.join(current.select(*arranged), "delivery_id").repartitionByRange(*arranged)
+        kept = kept.join(current.select(*arranged), "delivery_id").repartitionByRange(*partitions, *arranged)
     else:
-        kept = kept.join(current.select("delivery_id"), "delivery_id", "left_semi").repartition(*line_partitions(lines), "delivery_id")
+        kept = kept.join(current.select("delivery_id"), "delivery_id", "left_semi").repartition(*partitions, "delivery_id")
     aggregates = []
     conflicts = []
     for a in amounts:

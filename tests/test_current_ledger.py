@@ -92,7 +92,7 @@ def test_names_and_labels_are_compared_exactly(spark):
     assert len({r["TaakveldBalanspost"] for r in rows}) == 2
 
 
-@pytest.mark.parametrize("by_file", [False])
+@pytest.mark.parametrize("by_file", [False, True])
 def test_many_lines_are_spread_over_more_tasks(spark, monkeypatch, by_file):
     """A task holds a bounded number of lines, also where the session asks for fewer partitions."""
     monkeypatch.setattr(ledger, "LINES_PER_TASK", 2)
